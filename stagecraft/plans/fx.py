@@ -8,14 +8,15 @@ split with no shuffle; only the published single file is written by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_timestamp
+from ..functions.dates import iso_date_prefix, parse_timestamp
 from ..functions.text import is_blank, parse_decimal
 from ..operators.calendar import DEFAULT_CALENDAR, Calendar
 from ..sources import files
 from ..sources import tables as T
+from ..sources.http import date_windows, read_period, read_windows
 from .warehouse import EmptyStagingError
 
 FX_RAW_COLUMNS = ("cotacaoCompra", "cotacaoVenda", "dataHoraCotacao")
@@ -23,7 +24,7 @@ FX_RAW_SCHEMA = "cotacaoCompra string, cotacaoVenda string, dataHoraCotacao stri
 FX_REFINED_SCHEMA = "buy_rate decimal(18,4), sell_rate decimal(18,4), quoted_at timestamp_ntz"
 
 
-def parse_rate(c) -> "F.Column":
+def parse_rate(c) -> Column:
     """A rate from comma (or point) decimal text, rounded to 4 places; otherwise NULL."""
     return parse_decimal(c, 18, 4)
 
@@ -120,3 +121,69 @@ def quote_date_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_fact_from_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_fact_from_feed(_raw(spark, source_dir))
+
+
+# ---------------------------------------------------------------- quote service staging
+
+
+def quotes_in_period(raw: DataFrame, start, end) -> DataFrame:
+    """Raw quotes whose time text starts with a real ISO date inside ``[start, end]``."""
+    day = iso_date_prefix("dataHoraCotacao")
+    return raw.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def stage_from_service(spark: SparkSession, fetch, start, end, window_days: int,
+                       staging_table: str, top: int = 9000,
+                       max_parallel: int | None = None) -> DataFrame:
+    """Fetch ``[start, end]`` from the quote service in windows and overwrite the FX staging
+    table with the three text columns exactly as delivered. Returns the staging table."""
+    quotes = read_period(spark, fetch, start, end, window_days, FX_RAW_SCHEMA, top, max_parallel)
+    T.replace(quotes.select(*FX_RAW_COLUMNS), staging_table)
+    return spark.table(staging_table)
+
+
+def stage_from_service_resumable(spark: SparkSession, fetch, start, end, window_days: int,
+                                 staging_path: str, manifest_table: str, top: int = 9000,
+                                 max_windows: int | None = None,
+                                 max_parallel: int | None = None) -> DataFrame:
+    """Windowed staging that can stop and resume without fetching or staging a window twice.
+
+    Rows are written under one partition per window (``window_start``) with dynamic
+    partition overwrite, so re-staging a window replaces it instead of adding to it. A
+    window is recorded in ``manifest_table`` only after its rows are written; a run fetches
+    only windows not yet recorded (at most ``max_windows`` of them). Returns the staged rows.
+    """
+    windows = date_windows(start, end, window_days)
+    done: set[str] = set()
+    if spark.catalog.tableExists(manifest_table):
+        done = {r[0] for r in spark.table(manifest_table).select("window_start").collect()}
+    todo = [w for w in windows if w[0].isoformat() not in done]
+    if max_windows is not None:
+        todo = todo[:max_windows]
+    if todo:
+        rows = read_windows(spark, fetch, todo, FX_RAW_SCHEMA, top, max_parallel, with_window=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_start").parquet(staging_path))
+        finished = spark.createDataFrame(
+            [(lo.isoformat(), hi.isoformat()) for lo, hi in todo],
+            "window_start string, window_end string")
+        if spark.catalog.tableExists(manifest_table):
+            T.append(finished, manifest_table)
+        else:
+            T.replace(finished, manifest_table)
+    return staged_quotes(spark, staging_path)
+
+
+def staged_quotes(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The three text columns of a windowed staging folder."""
+    schema = f"{FX_RAW_SCHEMA}, window_start string"
+    return spark.read.schema(schema).parquet(staging_path).select(*FX_RAW_COLUMNS)
+
+
+def windows_left(spark: SparkSession, start, end, window_days: int, manifest_table: str) -> int:
+    """How many windows of the period the manifest does not record yet."""
+    windows = date_windows(start, end, window_days)
+    if not spark.catalog.tableExists(manifest_table):
+        return len(windows)
+    done = {r[0] for r in spark.table(manifest_table).select("window_start").collect()}
+    return sum(1 for w in windows if w[0].isoformat() not in done)

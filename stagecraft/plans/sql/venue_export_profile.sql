@@ -2,14 +2,14 @@
 WITH v AS (
     SELECT CAST(id AS VARCHAR) AS venue_id, name AS venue_name, shortDescription AS summary,
            En_Estado AS state, geoEstado AS geo_state, endereco AS address,
-           array_to_string(terms.mus_area, ', ') AS areas,
+           CASE WHEN terms.mus_area IS NOT NULL THEN coalesce(array_to_string(terms.mus_area, ', '), '') END AS areas,
            location.latitude AS latitude, location.longitude AS longitude,
            terms.mus_area[1] AS area_1, terms.mus_area[2] AS area_2, terms.mus_area[3] AS area_3
     FROM venue_docs_raw
 ), e AS (
     SELECT CAST(occurrences[1].space.id AS VARCHAR) AS venue_id,
            occurrences[1].rule.startsOn AS starts_on,
-           array_to_string(list_transform(occurrences, lambda o: o.rule.description), ', ') AS schedule,
+           CASE WHEN occurrences IS NOT NULL THEN coalesce(array_to_string(list_transform(occurrences, lambda o: o.rule.description), ', '), '') END AS schedule,
            shortDescription AS summary, occurrences[1].space.En_Estado AS state,
            owner.name AS owner_name
     FROM venue_events_raw

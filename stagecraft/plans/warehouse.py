@@ -262,6 +262,12 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
     return spark.createDataFrame(rows, "table_name string, staged_rows bigint, loaded_rows bigint")
 
 
+def drain_report(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
+    """Per staging table: its row count now (0 after a drain) and its number of columns."""
+    rows = [(name, spark.table(t).count(), len(spark.table(t).columns)) for name, t in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+
+
 def warehouse_counts(spark: SparkSession, target_db: str) -> DataFrame:
     """Row count of each of the six targets."""
     rows = [(t, spark.table(f"{target_db}.{t}").count()) for t in TARGETS]

@@ -29,6 +29,9 @@ def small_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Python workers import the package from the repository root.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
     session = (SparkSession.builder.master("local[8]")
                .appName("stagecraft-tests")
                .config("spark.sql.shuffle.partitions", "8")
