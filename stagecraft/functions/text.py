@@ -34,9 +34,13 @@ def _guard(valid: Column, value: Column, raw: Column, on_error: str, what: str)
     raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
 
 
+# White space removed around values: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_space(c) -> Column:
     """Remove white space (space, tab, line breaks) at both ends of a string."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:
