@@ -35,6 +35,12 @@ class Calendar:
     def days(self) -> int:
         return max(0, (self.end - self.start).days)
 
+    def contains(self, c) -> Column:
+        """True for days inside the calendar. On a date column this is a plain range test
+        that the Parquet scan receives as pushed filters (skipping row groups outside)."""
+        day = F.col(c) if isinstance(c, str) else c
+        return (day >= F.lit(self.start)) & (day < F.lit(self.end))
+
     def date_id(self, c) -> Column:
         """The id of the day containing ``c`` (a date or timestamp); NULL outside the calendar."""
         day = F.to_date(F.col(c) if isinstance(c, str) else c)

@@ -103,12 +103,14 @@ def enrich_events(events: DataFrame, venues: DataFrame, venue_rows: int | None =
     """Attach the name and state of each event's first venue; unknown venues give NULLs.
 
     Venue documents delivered more than once count once. The venues are broadcast when
-    their measured count is within the bound; otherwise the join shuffles and adaptive
+    their measured count (``venue_rows``, at least the number of distinct venues) is within
+    the bound; otherwise the join shuffles and adaptive
     execution splits the partitions of popular venues.
     """
     one_each = distinct_documents(venues.select("id", "name", "En_Estado"))
     if venue_rows is None:
-        venue_rows = one_each.count()
+        # The raw row count bounds the distinct count and is read from file metadata.
+        venue_rows = venues.count()
     right = sized(one_each.select(F.col("id").alias("__vid"), F.col("name").alias("venue_name"),
                                   F.col("En_Estado").alias("venue_state")),
                   venue_rows, max_broadcast_rows)

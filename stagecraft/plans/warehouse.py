@@ -90,13 +90,13 @@ def market_fact(market: DataFrame, assets: DataFrame, asset_rows: int,
                 name_key: Callable[[Column], Column] = exact_name,
                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Market fact at staging grain: asset id, date id, eight measures; unresolved rows drop."""
-    staged = market.select(
+    staged = market.where(calendar.contains("Data")).select(
         name_key(F.col("Criptomoeda")).alias("__name"),
         calendar.date_id("Data").alias("date_id"),
         *[F.col(src).alias(dst) for src, dst in MARKET_MEASURES.items()],
         parse_count("QtdeTransacoes").alias("trade_count"),
         F.col("PrecoMedio").alias("avg_price"),
-    ).where(F.col("date_id").isNotNull())
+    )
     resolved = lookup(staged, assets, "__name", "asset", "asset_id", asset_rows, max_broadcast_rows)
     return resolved.select("asset_id", "date_id", *MARKET_MEASURES.values(), "trade_count", "avg_price")
 
@@ -105,11 +105,11 @@ def activity_fact(activity: DataFrame, assets: DataFrame, asset_rows: int,
                   calendar: Calendar = DEFAULT_CALENDAR,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Activity fact: date id, asset id, tweets, transactions, trend score, average price."""
-    staged = activity.select(
+    staged = activity.where(calendar.contains("Data")).select(
         F.col("Criptomoeda").alias("__name"),
         calendar.date_id("Data").alias("date_id"),
         *[F.col(src).alias(dst) for src, dst in ACTIVITY_MEASURES.items()],
-    ).where(F.col("date_id").isNotNull())
+    )
     resolved = lookup(staged, assets, "__name", "asset", "asset_id", asset_rows, max_broadcast_rows)
     return resolved.select("date_id", "asset_id", *ACTIVITY_MEASURES.values())
 
@@ -118,21 +118,21 @@ def news_fact(news: DataFrame, assets: DataFrame, asset_rows: int,
               calendar: Calendar = DEFAULT_CALENDAR,
               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """News fact: asset id, date id and the text, for known assets inside the calendar."""
-    staged = news.select(
+    staged = news.where(calendar.contains("Data")).select(
         F.col("Criptomoeda").alias("__name"),
         calendar.date_id("Data").alias("date_id"),
         F.col("Noticia").alias("news_text"),
-    ).where(F.col("date_id").isNotNull())
+    )
     resolved = lookup(staged, assets, "__name", "asset", "asset_id", asset_rows, max_broadcast_rows)
     return resolved.select("asset_id", "date_id", "news_text")
 
 
 def fx_fact(fx: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """FX fact: date id with buy and sell rates; several rows per date are all kept."""
-    return (fx.select(calendar.date_id("Data").alias("date_id"),
-                      F.col("CotacaoCompra").alias("buy_rate"),
-                      F.col("CotacaoVenda").alias("sell_rate"))
-            .where(F.col("date_id").isNotNull()))
+    return fx.where(calendar.contains("Data")).select(
+        calendar.date_id("Data").alias("date_id"),
+        F.col("CotacaoCompra").alias("buy_rate"),
+        F.col("CotacaoVenda").alias("sell_rate"))
 
 
 def append_missing(batch: DataFrame, table: str, keys: list[str], work_table: str) -> DataFrame:

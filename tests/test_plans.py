@@ -6,7 +6,8 @@ from stagecraft.plans import fx, sales, venues, warehouse
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_cleaning_is_narrow_and_jvm_only(spark, sf_dir):
@@ -24,7 +25,8 @@ def test_fact_join_broadcasts_small_dimension_and_prunes(spark, sf_dir):
     fact = warehouse.news_fact(job.staging("stg_news"), assets, n)
     p = plan(fact)
     assert "BroadcastHashJoin" in p and "CartesianProduct" not in p and "NestedLoop" not in p
-    assert "PushedFilters: [IsNotNull(Criptomoeda)" in p or "IsNotNull(Criptomoeda)" in p
+    assert "GreaterThanOrEqual(Data,2009-01-01), LessThan(Data,2025-01-01)" in p
+    assert "ReadSchema: struct<Criptomoeda:string,Data:date,Noticia:string>" in p
     big = warehouse.news_fact(job.staging("stg_news"), assets, n, max_broadcast_rows=0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -35,12 +37,13 @@ def test_fact_join_broadcasts_small_dimension_and_prunes(spark, sf_dir):
 
 def test_date_filter_reaches_scan(spark, sf_dir):
     df = warehouse.fx_fact(spark.read.parquet(f"{sf_dir}/stg_fx.parquet"))
-    p = plan(df)
-    assert "PushedFilters" in p and "Data" in p
+    assert "LessThan(Data,2025-01-01)" in plan(df)
 
 
 def test_profile_scans_once(spark, sf_dir):
     from stagecraft.operators import profile
 
+    import re
+
     p = plan(profile(spark.read.parquet(f"{sf_dir}/sales_orders_raw.parquet")))
-    assert p.count("FileScan") == 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", p, re.M)) == 1
