@@ -57,10 +57,16 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str,
     return df.join(distinct_keys, df[column] == distinct_keys["__k"], "left_anti")
 
 
-def new_keys_only(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_keys_only(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
+                  max_keys: int | None = None,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``batch`` whose key is not yet present in ``existing`` (left anti join).
 
-    Repeats inside the batch are kept; only keys already present are filtered.
+    Repeats inside the batch are kept; only keys already present are filtered. When the
+    number of distinct keys has a known bound ``max_keys`` (a calendar's day count, say)
+    within the broadcast limit, the distinct keys are broadcast.
     """
     present = existing.select(*keys).distinct()
+    if max_keys is not None:
+        present = sized(present, max_keys, max_broadcast_rows)
     return batch.join(present, list(keys), "left_anti")

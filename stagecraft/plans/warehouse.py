@@ -135,14 +135,15 @@ def fx_fact(fx: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
         F.col("CotacaoVenda").alias("sell_rate"))
 
 
-def append_missing(batch: DataFrame, table: str, keys: list[str], work_table: str) -> DataFrame:
+def append_missing(batch: DataFrame, table: str, keys: list[str], work_table: str,
+                   max_keys: int | None = None) -> DataFrame:
     """Append to ``table`` only the batch rows whose key the table does not hold yet.
 
     The rows to add are written to ``work_table`` first, so the comparison reads the target
     before the append and the returned frame is exactly what this call added.
     """
     spark = batch.sparkSession
-    to_add = new_keys_only(batch, spark.table(table), keys)
+    to_add = new_keys_only(batch, spark.table(table), keys, max_keys)
     T.replace(to_add, work_table)
     T.append(spark.table(work_table), table)
     return spark.table(work_table)
@@ -382,8 +383,9 @@ def fx_fact_append_job(spark: SparkSession, source_dir: str, first_new_date: str
     full = fx_fact(job.staging("stg_fx"), cal)
     job.write("fact_fx", full.where(F.col("date_id") < cutoff))
     target = f"{job.db}.fact_fx"
-    added = append_missing(full, target, ["date_id"], f"{job.db}.fact_fx_batch_1")
-    again = append_missing(full, target, ["date_id"], f"{job.db}.fact_fx_batch_2")
+    # Date ids come from the calendar, so there are at most ``cal.days`` distinct keys.
+    added = append_missing(full, target, ["date_id"], f"{job.db}.fact_fx_batch_1", cal.days)
+    again = append_missing(full, target, ["date_id"], f"{job.db}.fact_fx_batch_2", cal.days)
     if again.limit(1).count() != 0:
         raise AssertionError("a repeated append added rows")
     return added

@@ -52,6 +52,7 @@ def test_default_calendar_rows(spark):
 
 
 def test_asset_dimension_order(spark):
+    # Asset names and rows here are made up for the test.
     market = spark.createDataFrame([("ETH",), ("BTC",), ("BTC",), (None,)], "Criptomoeda string")
     activity = spark.createDataFrame([("BTC",), ("ADA",)], "Criptomoeda string")
     dim = {r.asset: r.asset_id for r in build_asset_dim(market, activity).collect()}
@@ -66,6 +67,7 @@ def test_collated_names(spark):
 
 
 def test_market_fact_resolution(spark):
+    # Made-up staging rows: a known asset, an unknown one, a date past the calendar, no date.
     market = spark.createDataFrame(
         [("BTC", dt.date(2024, 1, 2), "120.0"), ("DOGE", dt.date(2024, 1, 2), "1"),
          ("BTC", dt.date(2025, 1, 1), "1"), ("BTC", None, "1"), ("BTC", dt.date(2024, 1, 2), "10.05")],
@@ -115,3 +117,19 @@ def test_calendar_date_id_truncates_timestamps(spark):
     cal = Calendar()
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 13, 5),), (dt.datetime(2025, 1, 1, 0, 0),)], "t timestamp_ntz")
     assert [r[0] for r in df.select(cal.date_id("t")).collect()] == [5480, None]
+
+
+def test_conform_flatten_update_where(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    from stagecraft.operators import conform, flatten, update_where
+
+    df = spark.createDataFrame([("12", "x", {"a": "1"}), ("1.5", "y", None)], "n string, s string, st struct<a: string>")
+    typed = conform(df, StructType([StructField("n", IntegerType()), StructField("s", StringType())]))
+    assert typed.columns == ["n", "s"] and [r.n for r in typed.collect()] == [12, None]
+    with pytest.raises(Exception):
+        conform(df, StructType([StructField("n", IntegerType())]), on_error="raise").collect()
+    assert [r.a for r in flatten(df, {"a": "st.a"}).collect()] == ["1", None]
+    updated = update_where(df, F.col("s") == "x", {"n": F.lit("0")})
+    assert [r.n for r in updated.collect()] == ["0", "1.5"]
