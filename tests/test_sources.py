@@ -27,6 +27,16 @@ def test_csv_round_trip_keeps_text_nulls_and_empties(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(HOSTILE, key=repr)
 
 
+def test_csv_round_trip_keeps_microseconds(spark):
+    rows = [(dt.datetime(2024, 1, 2, 13, 5, 10, 123456), 1), (dt.datetime(2024, 1, 2, 13, 5, 10), 2),
+            (None, 3)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, i int")
+    folder = new_folder(spark, "t_csv_ts")
+    files.write_csv(df, folder)
+    back = files.read_csv(spark, folder, "t timestamp_ntz, i int")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
 def test_export_csv_single_named_file_replaced(spark):
     df = spark.createDataFrame(HOSTILE, "a string, b string").repartition(4)
     folder = new_folder(spark, "t_export")
