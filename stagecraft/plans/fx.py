@@ -76,6 +76,19 @@ def validate_quotes(raw: DataFrame) -> DataFrame:
         F.col("invalid").cast("bigint"))
 
 
+def daily_quote_summary(raw: DataFrame) -> DataFrame:
+    """Per quote day: number of quotes and the range of each rate, to check the feed.
+
+    Quotes without a readable time are left out; NULL rates do not count in the ranges.
+    One hash aggregation on the day, combined map-side, so a busy day costs one row per task.
+    """
+    rows = to_warehouse_rows(raw).where(F.col("quote_date").isNotNull())
+    return rows.groupBy("quote_date").agg(
+        F.count(F.lit(1)).alias("quote_count"),
+        F.min("buy_rate").alias("min_buy_rate"), F.max("buy_rate").alias("max_buy_rate"),
+        F.min("sell_rate").alias("min_sell_rate"), F.max("sell_rate").alias("max_sell_rate"))
+
+
 # ---------------------------------------------------------------- file and table jobs
 
 
@@ -123,6 +136,10 @@ def daily_fact_from_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_fact_from_feed(_raw(spark, source_dir))
 
 
+def daily_quote_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_quote_summary(_raw(spark, source_dir))
+
+
 # ---------------------------------------------------------------- quote service staging
 
 

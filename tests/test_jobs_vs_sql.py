@@ -28,6 +28,8 @@ JOBS = [
     (fx.quote_validation_job, "fx_quote_validation"),
     (fx.quote_date_key_job, "fx_quotes_with_date_id"),
     (fx.daily_fact_from_feed_job, "fx_daily_fact_from_feed"),
+    (fx.daily_quote_summary_job, "fx_daily_quote_summary"),
+    (sales.country_month_totals_job, "sales_country_month_totals"),
     (sales.quarantine_job, "sales_quarantine"),
     (sales.totals_check_job, "sales_totals_mismatch"),
     (sales.lenient_dates_job, "sales_lenient_dates"),
