@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import ensure_context_checkpoint_dir
+
 
 def with_dense_ids(df: DataFrame, order_by: Sequence[str], name: str, start: int = 1,
                    partitions: int | None = None) -> DataFrame:
@@ -20,6 +22,7 @@ def with_dense_ids(df: DataFrame, order_by: Sequence[str], name: str, start: int
     the input was partitioned.
     """
     spark = df.sparkSession
+    ensure_context_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_by)
               .sortWithinPartitions(*order_by)

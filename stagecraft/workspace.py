@@ -15,18 +15,26 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
+
+    When neither is set, a folder under the session's warehouse directory (where managed
+    tables live, so shared by the cluster) becomes the checkpoint directory.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_stagecraft_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate tables need a "
-            "shared folder (set it on the session or call sparkContext.setCheckpointDir)"
-        )
     return root.rstrip("/")
 
 
+def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write under the shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, private folder path under the shared checkpoint root."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", label)
