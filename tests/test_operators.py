@@ -133,3 +133,30 @@ def test_conform_flatten_update_where(spark):
     assert [r.a for r in flatten(df, {"a": "st.a"}).collect()] == ["1", None]
     updated = update_where(df, F.col("s") == "x", {"n": F.lit("0")})
     assert [r.n for r in updated.collect()] == ["0", "1.5"]
+
+
+def test_shuffled_lookup_with_hot_key_matches_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from stagecraft.operators import lookup
+
+    # Made-up skewed input: one key holds a third of the rows, plus unknown and NULL keys.
+    n = 30_000
+    facts = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).when(F.col("id") % 101 == 0, F.lit(None))
+         .otherwise(F.concat(F.lit("k"), (F.col("id") % 997).cast("string"))).alias("name"),
+        F.col("id").alias("v"))
+    dim = spark.range(990).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("name"),
+                                  (F.col("id") + 1).alias("key"))
+    dim = dim.unionByName(spark.createDataFrame([("hot", 5000)], "name string, key bigint"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = lookup(facts, dim, "name", "name", "key", dim_rows=991, max_broadcast_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        got = sorted((r.v, r.key) for r in shuffled.select("v", "key").collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    want = sorted((r.v, r.key) for r in lookup(facts, dim, "name", "name", "key", dim_rows=991)
+                  .select("v", "key").collect())
+    assert got == want and len(got) == sum(1 for i in range(n) if i % 3 == 0 or (i % 101 != 0 and i % 997 < 990))
