@@ -161,3 +161,30 @@ def test_http_fetch_gives_up_and_checks_header():
     with pytest.raises(HeaderMismatchError):
         HttpCsvFetch("http://x/{start}{end}{top}", cols, retries=0, backoff=0,
                      opener=FakeOpener(failures=0, header="a,b"))(dt.date(2024, 1, 1), dt.date(2024, 1, 1))
+
+
+def test_resumable_staging_stages_each_window_once(spark):
+    from stagecraft.plans import fx
+
+    db = new_database(spark, "t_resume")
+    staging, manifest = new_folder(spark, "t_resume_stage"), f"{db}.windows"
+
+    class QuoteDays:
+        """Made-up quote service: two quotes per day, one of them with a NULL rate."""
+
+        def __call__(self, start, end):
+            out, d = [], start
+            while d <= end:
+                out += [("4,1", None, f"{d.isoformat()} 10:00:00"), ("4,2", "4,3", f"{d.isoformat()}T11:00:00")]
+                d += dt.timedelta(days=1)
+            return out
+
+    part = fx.stage_from_service_resumable(spark, QuoteDays(), "2024-01-01", "2024-03-31", 10, staging, manifest,
+                                           max_windows=3)
+    assert part.count() == 2 * 30
+    assert fx.windows_left(spark, "2024-01-01", "2024-03-31", 10, manifest) == 7
+    # A repeated run over already staged windows re-stages nothing and duplicates nothing.
+    whole = fx.stage_from_service_resumable(spark, QuoteDays(), "2024-01-01", "2024-03-31", 10, staging, manifest)
+    assert whole.count() == 2 * 91
+    assert fx.windows_left(spark, "2024-01-01", "2024-03-31", 10, manifest) == 0
+    assert whole.where("cotacaoVenda is null").count() == 91

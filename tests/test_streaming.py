@@ -24,3 +24,22 @@ def test_fx_stream_restart_exactly_once(spark, small_dir):
     got = sorted(map(repr, spark.read.parquet(target).collect()))
     want = sorted(map(repr, refine_fx(raw).collect()))
     assert got == want
+
+
+def test_sales_and_event_streams_match_batch(spark, small_dir):
+    from stagecraft.plans.sales import clean_sales
+    from stagecraft.plans.venues import flatten_events
+
+    sales_raw = spark.read.parquet(f"{small_dir}/sales_orders_raw.parquet")
+    events = spark.read.parquet(f"{small_dir}/venue_events_raw.parquet")
+    base = new_folder(spark, "t_streams")
+    files.write_csv(sales_raw.repartition(3), f"{base}/sales_in")
+    events.repartition(3).write.json(f"{base}/events_in")
+    S.sales_stage_stream(spark, f"{base}/sales_in", f"{base}/sales_out", f"{base}/sales_ck",
+                         max_files_per_trigger=1).awaitTermination()
+    S.events_flatten_stream(spark, f"{base}/events_in", f"{base}/events_out", f"{base}/events_ck",
+                            max_files_per_trigger=1).awaitTermination()
+    assert sorted(map(repr, spark.read.parquet(f"{base}/sales_out").collect())) == \
+        sorted(map(repr, clean_sales(sales_raw).collect()))
+    assert sorted(map(repr, spark.read.parquet(f"{base}/events_out").collect())) == \
+        sorted(map(repr, flatten_events(events).collect()))
