@@ -243,17 +243,23 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
         if on_written is not None:
             on_written(name)
 
-    write("dim_asset", build_asset_dim(stg["stg_market"], stg["stg_activity"]))
-    write("dim_date", build_date_dim(spark, calendar))
-    assets = spark.table(new["dim_asset"])
-    n_assets = loaded["dim_asset"]
-    write("fact_market", market_fact(stg["stg_market"], assets, n_assets, calendar,
-                                     max_broadcast_rows=max_broadcast_rows))
-    write("fact_fx", fx_fact(stg["stg_fx"], calendar))
-    write("fact_activity", activity_fact(stg["stg_activity"], assets, n_assets, calendar,
+    try:
+        write("dim_asset", build_asset_dim(stg["stg_market"], stg["stg_activity"]))
+        write("dim_date", build_date_dim(spark, calendar))
+        assets = spark.table(new["dim_asset"])
+        n_assets = loaded["dim_asset"]
+        write("fact_market", market_fact(stg["stg_market"], assets, n_assets, calendar,
                                          max_broadcast_rows=max_broadcast_rows))
-    write("fact_news", news_fact(stg["stg_news"], assets, n_assets, calendar,
-                                 max_broadcast_rows=max_broadcast_rows))
+        write("fact_fx", fx_fact(stg["stg_fx"], calendar))
+        write("fact_activity", activity_fact(stg["stg_activity"], assets, n_assets, calendar,
+                                             max_broadcast_rows=max_broadcast_rows))
+        write("fact_news", news_fact(stg["stg_news"], assets, n_assets, calendar,
+                                     max_broadcast_rows=max_broadcast_rows))
+    except BaseException:
+        # Targets and staging are untouched; drop the private tables this run wrote.
+        for name in loaded:
+            spark.sql(f"DROP TABLE IF EXISTS {new[name]}")
+        raise
 
     T.swap_in(spark, {f"{target_db}.{t}": new[t] for t in TARGETS})
     if drain:

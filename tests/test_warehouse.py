@@ -37,6 +37,7 @@ def test_refresh_rerun_and_restart(spark, small_dir):
         W.refresh_warehouse(spark, staging, db, on_written=fail)
     assert {n: spark.table(t).count() for n, t in staging.items()} == before
     assert not any(spark.catalog.tableExists(f"{db}.{t}") for t in W.TARGETS)
+    assert not any(spark.catalog.tableExists(f"{db}.__new_{t}") for t in W.TARGETS)
 
     report = {r.table_name: (r.staged_rows, r.loaded_rows) for r in W.refresh_warehouse(spark, staging, db).collect()}
     assert report["dim_date"] == (None, 5844)
