@@ -188,3 +188,16 @@ def test_resumable_staging_stages_each_window_once(spark):
     assert whole.count() == 2 * 91
     assert fx.windows_left(spark, "2024-01-01", "2024-03-31", 10, manifest) == 0
     assert whole.where("cotacaoVenda is null").count() == 91
+
+
+def test_http_fetch_default_opener_reads_file_urls():
+    import pathlib
+    import tempfile
+
+    folder = pathlib.Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Made-up service answers stored as files, one per window.
+    (folder / "q_01-02-2024_01-03-2024.csv").write_text(
+        'cotacaoCompra,cotacaoVenda,dataHoraCotacao\n"4,1","4,2",2024-01-02 10:00:00\n', encoding="utf-8")
+    fetch = HttpCsvFetch(f"file://{folder}/q_{{start}}_{{end}}.csv",
+                         ["cotacaoCompra", "cotacaoVenda", "dataHoraCotacao"], retries=0, backoff=0)
+    assert fetch(dt.date(2024, 1, 2), dt.date(2024, 1, 3)) == [("4,1", "4,2", "2024-01-02 10:00:00")]
