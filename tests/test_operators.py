@@ -160,3 +160,12 @@ def test_shuffled_lookup_with_hot_key_matches_broadcast(spark):
     want = sorted((r.v, r.key) for r in lookup(facts, dim, "name", "name", "key", dim_rows=991)
                   .select("v", "key").collect())
     assert got == want and len(got) == sum(1 for i in range(n) if i % 3 == 0 or (i % 101 != 0 and i % 997 < 990))
+
+
+def test_dense_ids_on_empty_and_single_row_input(spark):
+    empty = spark.createDataFrame([], "k string")
+    assert with_dense_ids(empty, ["k"], "id").count() == 0
+    one = spark.createDataFrame([("only",)], "k string")
+    assert [tuple(r) for r in with_dense_ids(one, ["k"], "id").collect()] == [("only", 1)]
+    market = spark.createDataFrame([(None,), (None,)], "Criptomoeda string")
+    assert build_asset_dim(market, market).count() == 0

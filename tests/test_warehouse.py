@@ -70,3 +70,12 @@ def test_load_loss_reconciles(spark, small_dir):
 def test_fx_append_is_idempotent(spark, small_dir):
     added = W.fx_fact_append_job(spark, small_dir)
     assert added.where("date_id < 4749").count() == 0
+
+
+def test_refresh_with_one_empty_staging_table(spark, small_dir):
+    db = new_database(spark, "t_dw_partial")
+    staging = staging_copies(spark, small_dir, db)
+    spark.sql(f"TRUNCATE TABLE {staging['stg_news']}")
+    report = {r.table_name: (r.staged_rows, r.loaded_rows) for r in W.refresh_warehouse(spark, staging, db).collect()}
+    assert report["fact_news"] == (0, 0)
+    assert report["fact_market"][1] > 0
