@@ -43,3 +43,9 @@ def spark() -> SparkSession:
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
+
+
+@pytest.fixture(scope="module")
+def spark_session(spark) -> SparkSession:
+    """The shared session under a name hypothesis tests can take without fixture-scope warnings."""
+    return spark
