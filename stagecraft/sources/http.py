@@ -4,7 +4,7 @@ The period is cut into inclusive date windows that do not overlap and together c
 Each window is one request, made on an executor inside one read task (several windows per
 task only when the number of parallel requests is capped). The service returns at most
 ``top`` rows per request, so a window that comes back full raises instead of silently
-losing rows; use shorter windows then.
+losing rows; use shorter windows then, or let full windows be fetched again in halves.
 
 The fetch itself is a callable ``fetch(start, end) -> list of row tuples``. ``HttpCsvFetch``
 is the one for an HTTP endpoint answering CSV: timeouts, bounded retries with backoff, and
@@ -100,14 +100,29 @@ class _WindowPartition(InputPartition):
         self.windows = windows
 
 
+def fetch_window(fetch, lo: dt.date, hi: dt.date, top: int, split_full: bool = False) -> list[tuple]:
+    """Rows of one window. A window answered with ``top`` rows may be truncated: it raises,
+    or with ``split_full`` is fetched again as two halves (down to single days, which raise)."""
+    rows = fetch(lo, hi)
+    if len(rows) < top:
+        return rows
+    if not split_full or lo == hi:
+        raise WindowFullError(f"window {lo}..{hi} returned {len(rows)} rows, the cap; "
+                              "use shorter windows")
+    mid = lo + dt.timedelta(days=(hi - lo).days // 2)
+    return (fetch_window(fetch, lo, mid, top, split_full)
+            + fetch_window(fetch, mid + dt.timedelta(days=1), hi, top, split_full))
+
+
 class _WindowReader(DataSourceReader):
     def __init__(self, fetch, windows: list[Window], top: int, max_parallel: int | None,
-                 with_window: bool):
+                 with_window: bool, split_full: bool = False):
         self.fetch = fetch
         self.windows = windows
         self.top = top
         self.max_parallel = max_parallel
         self.with_window = with_window
+        self.split_full = split_full
 
     def partitions(self):
         if not self.max_parallel or len(self.windows) <= self.max_parallel:
@@ -118,22 +133,22 @@ class _WindowReader(DataSourceReader):
 
     def read(self, partition: _WindowPartition):
         for lo, hi in partition.windows:
-            rows = self.fetch(lo, hi)
-            if len(rows) >= self.top:
-                raise WindowFullError(f"window {lo}..{hi} returned {len(rows)} rows, the cap; "
-                                      "use shorter windows")
+            rows = fetch_window(self.fetch, lo, hi, self.top, self.split_full)
             for row in rows:
                 yield (lo.isoformat(),) + tuple(row) if self.with_window else tuple(row)
 
 
 def read_windows(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[tuple]],
                  windows: Sequence[Window], schema: str, top: int = 9000,
-                 max_parallel: int | None = None, with_window: bool = False) -> DataFrame:
+                 max_parallel: int | None = None, with_window: bool = False,
+                 split_full_windows: bool = False) -> DataFrame:
     """Read ``windows`` through ``fetch`` as a DataFrame with one read task per window.
 
     ``max_parallel`` caps the number of tasks (and so of concurrent requests); windows are
     then grouped, in order, into that many tasks. With ``with_window`` each row starts with
     its window's first day (``window_start`` string), for idempotent per-window staging.
+    A window answered with ``top`` rows raises, unless ``split_full_windows`` asks for it to
+    be fetched again in halves.
     """
     windows = list(windows)
     full_schema = f"window_start string, {schema}" if with_window else schema
@@ -148,7 +163,7 @@ def read_windows(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[t
             return full_schema
 
         def reader(self, schema):
-            return _WindowReader(fetch, windows, top, max_parallel, with_window)
+            return _WindowReader(fetch, windows, top, max_parallel, with_window, split_full_windows)
 
     spark.dataSource.register(_Source)
     return spark.read.format(source_name).load()
@@ -156,6 +171,7 @@ def read_windows(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[t
 
 def read_period(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[tuple]], start, end,
                 window_days: int, schema: str, top: int = 9000,
-                max_parallel: int | None = None) -> DataFrame:
+                max_parallel: int | None = None, split_full_windows: bool = False) -> DataFrame:
     """Read the whole period ``[start, end]`` (inclusive) in windows of ``window_days`` days."""
-    return read_windows(spark, fetch, date_windows(start, end, window_days), schema, top, max_parallel)
+    return read_windows(spark, fetch, date_windows(start, end, window_days), schema, top, max_parallel,
+                        split_full_windows=split_full_windows)

@@ -126,6 +126,13 @@ def test_full_window_raises(spark):
                       "a string, b string, t string", top=5)
     with pytest.raises(Exception, match="WindowFullError|cap"):
         df.collect()
+    split = read_windows(spark, DayService(), date_windows("2024-01-01", "2024-01-10", 5),
+                         "a string, b string, t string", top=5, split_full_windows=True)
+    assert split.count() == 10
+    one_day_full = read_windows(spark, DayService(), date_windows("2024-01-01", "2024-01-10", 5),
+                                "a string, b string, t string", top=1, split_full_windows=True)
+    with pytest.raises(Exception, match="WindowFullError|cap"):
+        one_day_full.collect()
     assert WindowFullError
 
 
