@@ -89,6 +89,20 @@ def daily_quote_summary(raw: DataFrame) -> DataFrame:
         F.min("sell_rate").alias("min_sell_rate"), F.max("sell_rate").alias("max_sell_rate"))
 
 
+def daily_close(raw: DataFrame) -> DataFrame:
+    """The closing quote of each day: the latest quote time, ties broken by the higher buy
+    rate, then the higher sell rate (a missing rate ranks lowest).
+
+    A grouped ``max`` over ``(time, buy, sell)`` is one hash aggregation that keeps a single
+    candidate per day and task before the shuffle, instead of a window over every quote.
+    """
+    refined = refine_fx(raw).where(F.col("quoted_at").isNotNull())
+    best = F.max(F.struct("quoted_at", "buy_rate", "sell_rate")).alias("close")
+    return (refined.groupBy(F.to_date("quoted_at").alias("quote_date")).agg(best)
+            .select("quote_date", F.col("close.quoted_at").alias("closed_at"),
+                    F.col("close.buy_rate").alias("buy_rate"), F.col("close.sell_rate").alias("sell_rate")))
+
+
 # ---------------------------------------------------------------- file and table jobs
 
 
@@ -136,6 +150,10 @@ def daily_fact_from_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_fact_from_feed(_raw(spark, source_dir))
 
 
+def daily_close_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return daily_close(_raw(spark, source_dir))
+
+
 def daily_quote_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_quote_summary(_raw(spark, source_dir))
 

@@ -29,6 +29,7 @@ JOBS = [
     (fx.quote_date_key_job, "fx_quotes_with_date_id"),
     (fx.daily_fact_from_feed_job, "fx_daily_fact_from_feed"),
     (fx.daily_quote_summary_job, "fx_daily_quote_summary"),
+    (fx.daily_close_job, "fx_daily_close"),
     (sales.country_month_totals_job, "sales_country_month_totals"),
     (sales.quarantine_job, "sales_quarantine"),
     (sales.totals_check_job, "sales_totals_mismatch"),
