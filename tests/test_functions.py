@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from stagecraft.functions import (array_text, char_length, iso_date_prefix, parse_count, parse_date,
                                   parse_decimal, parse_timestamp, parse_whole, split_item, spread,
@@ -109,4 +108,3 @@ def test_functions_stay_in_codegen(spark):
     df = spark.createDataFrame([("4,1",)], "s string").select(parse_decimal("s"), parse_count("s"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
