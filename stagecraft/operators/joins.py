@@ -21,14 +21,59 @@ def sized(dim: DataFrame, rows: int, max_broadcast_rows: int = DEFAULT_BROADCAST
     return F.broadcast(dim) if rows <= max_broadcast_rows else dim
 
 
+def adaptive_skew_join(spark) -> bool:
+    """Whether adaptive execution will split skewed shuffle-join partitions in this session."""
+    conf = spark.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true") == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true")
+
+
+def hot_keys(df: DataFrame, column: str, top: int = 16, min_share: float = 0.01) -> list:
+    """The (at most ``top``) most frequent non-NULL values holding at least ``min_share`` of
+    the rows: one partial aggregation, and only the short top list reaches the driver."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
+    total = df.count()
+    best = counts.orderBy(F.desc("count")).limit(top).collect()
+    return [r[column] for r in best if r["count"] >= min_share * max(total, 1)]
+
+
+def salted_lookup(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, key: str | list[str],
+                  hot: list, buckets: int = 16, how: str = "inner") -> DataFrame:
+    """A shuffled key lookup that spreads each hot key over ``buckets`` tasks.
+
+    Fact rows of a hot key get a bucket from a hash of the whole row; the dimension rows of
+    the hot keys (and only those) are repeated once per bucket with ``explode``. Other keys
+    keep bucket 0, so the join result is exactly that of the plain lookup (inner or left).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    is_hot = F.col(natural).isin(hot) if hot else F.lit(False)
+    left = df.withColumn("__salt", F.when(is_hot, F.pmod(F.xxhash64(*df.columns), F.lit(buckets)))
+                         .otherwise(F.lit(0)).cast("int"))
+    dim_hot = F.col("__nk").isin(hot) if hot else F.lit(False)
+    right = (dim.select(F.col(dim_natural).alias("__nk"), *[F.col(k) for k in keys])
+             .withColumn("__salt", F.explode(F.when(dim_hot, F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                             .otherwise(F.array(F.lit(0))))))
+    cond = (left[natural] == right["__nk"]) & (left["__salt"] == right["__salt"])
+    return left.join(right, cond, how).drop("__nk", "__salt")
+
+
 def lookup(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, key: str,
-           dim_rows: int | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+           dim_rows: int | None = None, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+           salt_hot_keys: bool | None = None) -> DataFrame:
     """Replace ``natural`` by the dimension's surrogate ``key``; rows without a match drop.
 
-    ``dim_rows`` is the dimension's measured size; it is counted here when not given.
+    ``dim_rows`` is the dimension's measured size; it is counted here when not given. Within
+    the broadcast bound the dimension is broadcast, and skew does not matter. Beyond it the
+    join shuffles on the key: adaptive execution splits a hot key's partition, and when its
+    skew handling is off (or ``salt_hot_keys`` is true) the hot keys are salted explicitly.
     """
     if dim_rows is None:
         dim_rows = dim.count()
+    if dim_rows > max_broadcast_rows:
+        if salt_hot_keys is None:
+            salt_hot_keys = not adaptive_skew_join(df.sparkSession)
+        if salt_hot_keys:
+            return salted_lookup(df, dim, natural, dim_natural, key, hot_keys(df, natural))
     right = sized(dim.select(F.col(dim_natural).alias("__nk"), F.col(key)), dim_rows, max_broadcast_rows)
     return (df.join(right, df[natural] == right["__nk"], "inner")
             .drop("__nk"))

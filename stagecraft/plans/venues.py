@@ -15,7 +15,8 @@ from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, Str
 
 from ..functions.arrays import array_text, bracketed_text, first_element, pluck, spread
 from ..functions.text import split_item, strip_chars
-from ..operators.joins import DEFAULT_BROADCAST_ROWS, sized
+from ..operators.joins import (DEFAULT_BROADCAST_ROWS, adaptive_skew_join, hot_keys, salted_lookup,
+                               sized)
 from ..operators.profiling import profile_tables
 from ..sources import files
 from ..workspace import new_folder
@@ -111,11 +112,15 @@ def enrich_events(events: DataFrame, venues: DataFrame, venue_rows: int | None =
     if venue_rows is None:
         # The raw row count bounds the distinct count and is read from file metadata.
         venue_rows = venues.count()
-    right = sized(one_each.select(F.col("id").alias("__vid"), F.col("name").alias("venue_name"),
-                                  F.col("En_Estado").alias("venue_state")),
-                  venue_rows, max_broadcast_rows)
+    named = one_each.select(F.col("id").alias("__vid"), F.col("name").alias("venue_name"),
+                            F.col("En_Estado").alias("venue_state"))
     left = events.select(F.col("id").alias("event_id"),
                          first_element("occurrences").getField("space").getField("id").alias("venue_id"))
+    if venue_rows > max_broadcast_rows and not adaptive_skew_join(events.sparkSession):
+        joined = salted_lookup(left, named, "venue_id", "__vid", ["venue_name", "venue_state"],
+                               hot_keys(left, "venue_id"), how="left")
+        return joined.select("event_id", "venue_id", "venue_name", "venue_state")
+    right = sized(named, venue_rows, max_broadcast_rows)
     return (left.join(right, left["venue_id"] == right["__vid"], "left")
             .select("event_id", "venue_id", "venue_name", "venue_state"))
 

@@ -160,6 +160,17 @@ def test_shuffled_lookup_with_hot_key_matches_broadcast(spark):
     want = sorted((r.v, r.key) for r in lookup(facts, dim, "name", "name", "key", dim_rows=991)
                   .select("v", "key").collect())
     assert got == want and len(got) == sum(1 for i in range(n) if i % 3 == 0 or (i % 101 != 0 and i % 997 < 990))
+    from stagecraft.operators import hot_keys
+
+    assert hot_keys(facts, "name") == ["hot"]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = lookup(facts, dim, "name", "name", "key", dim_rows=991, max_broadcast_rows=0, salt_hot_keys=True)
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "Generate" in plan and "BroadcastHashJoin" not in plan
+        assert sorted((r.v, r.key) for r in salted.select("v", "key").collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_dense_ids_on_empty_and_single_row_input(spark):
