@@ -190,10 +190,3 @@ def json_round_trip_job(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_folder(spark, "venues_json")
     files.write_json(_docs(spark, source_dir), folder)
     return files.read_json(spark, folder, VENUE_SCHEMA)
-
-
-def news_csv_round_trip_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the news staging rows as CSV in parallel and read them back."""
-    folder = new_folder(spark, "news_csv")
-    files.write_csv(spark.read.parquet(f"{source_dir}/stg_news.parquet"), folder)
-    return files.read_csv(spark, folder, "Criptomoeda string, Data date, Noticia string")

@@ -27,8 +27,9 @@ from ..functions.text import parse_count
 from ..operators.calendar import DEFAULT_CALENDAR, Calendar, build_calendar
 from ..operators.joins import DEFAULT_BROADCAST_ROWS, lookup, new_keys_only, not_in, sized
 from ..operators.keys import union_members, with_dense_ids
+from ..sources import files
 from ..sources import tables as T
-from ..workspace import new_database
+from ..workspace import new_database, new_folder
 
 # Staging column names -> fact column names.
 MARKET_MEASURES = {"Abertura": "open", "Fechamento": "close", "MinDia": "low", "MaxDia": "high",
@@ -443,3 +444,10 @@ def load_loss_job(spark: SparkSession, source_dir: str) -> DataFrame:
     assets, n = job.assets()
     staging = {name: job.staging(name) for name in STAGING_TABLES}
     return load_loss(staging, assets, n, job.calendar, job.max_broadcast_rows)
+
+
+def news_csv_round_trip_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the news staging rows as CSV in parallel and read them back."""
+    folder = new_folder(spark, "news_csv")
+    files.write_csv(read_staging(spark, source_dir, "stg_news"), folder)
+    return files.read_csv(spark, folder, "Criptomoeda string, Data date, Noticia string")

@@ -44,7 +44,7 @@ JOBS = [
     (venues.legacy_areas_job, "legacy_areas_text"),
     (venues.distinct_documents_job, "venue_documents_once"),
     (venues.json_round_trip_job, "venue_documents"),
-    (venues.news_csv_round_trip_job, "news_rows"),
+    (warehouse.news_csv_round_trip_job, "news_rows"),
 ]
 
 
