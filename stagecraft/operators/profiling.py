@@ -46,11 +46,12 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
+def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct non-NULL values (HyperLogLog++), exact NULL count and row count per column.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.02 keeps the error well
-    below 5% while each task holds only a few kilobytes of sketch per column.
+    ``rsd`` is the relative standard deviation of the estimate; 0.015 (8,192 registers per
+    column) keeps a 5% error bound more than four deviations away, while each task holds
+    only a few kilobytes of sketch per column.
     """
     columns = list(columns or df.columns)
     aggs: list[Column] = []
