@@ -27,6 +27,15 @@ def test_csv_round_trip_keeps_text_nulls_and_empties(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(HOSTILE, key=repr)
 
 
+def test_csv_overwrite_replaces_the_folder(spark):
+    df = spark.createDataFrame(HOSTILE, "a string, b string").repartition(3)
+    folder = new_folder(spark, "t_csv_over")
+    files.write_csv(df, folder)
+    files.write_csv(df.limit(2).repartition(2), folder)
+    assert files.read_csv(spark, folder, "a string, b string").count() == 2
+    assert len([n for n in files.list_files(spark, folder) if n.startswith("part-")]) == 2
+
+
 def test_csv_round_trip_keeps_microseconds(spark):
     rows = [(dt.datetime(2024, 1, 2, 13, 5, 10, 123456), 1), (dt.datetime(2024, 1, 2, 13, 5, 10), 2),
             (None, 3)]
