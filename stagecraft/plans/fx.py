@@ -139,22 +139,27 @@ def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quote_validation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and unparseable values per raw quote column."""
     return validate_quotes(_raw(spark, source_dir))
 
 
 def quote_date_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refined quotes with the calendar id of their day."""
     return with_date_id(refine_fx(_raw(spark, source_dir)))
 
 
 def daily_fact_from_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """FX fact rows built straight from the raw quote feed."""
     return daily_fact_from_feed(_raw(spark, source_dir))
 
 
 def daily_close_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The closing quote of each day."""
     return daily_close(_raw(spark, source_dir))
 
 
 def daily_quote_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quote counts and rate ranges per day."""
     return daily_quote_summary(_raw(spark, source_dir))
 
 

@@ -170,18 +170,22 @@ def export_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event with the name and state of its first venue."""
     return enrich_events(_events(spark, source_dir), _docs(spark, source_dir))
 
 
 def venue_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The venue ids of every occurrence of each event, as one array."""
     return venue_ids(_events(spark, source_dir))
 
 
 def legacy_areas_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Museum areas in the legacy text form (bracketed, stripped, split on commas)."""
     return legacy_areas_text(_docs(spark, source_dir))
 
 
 def distinct_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One copy of each museum document."""
     return distinct_documents(_docs(spark, source_dir))
 
 

@@ -59,6 +59,7 @@ def collated_name(c: Column) -> Column:
 
 
 def read_staging(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A staging table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
@@ -80,6 +81,7 @@ def build_asset_dim(market: DataFrame, activity: DataFrame,
 
 
 def build_date_dim(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The calendar dimension for ``calendar`` (see ``build_calendar``)."""
     return build_calendar(spark, calendar)
 
 
@@ -359,22 +361,27 @@ def date_dimension_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def market_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the asset dimension, then the market fact; return the written fact."""
     return StarJob(spark, source_dir).market()
 
 
 def collated_market_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Market fact resolved against the case- and trailing-space-insensitive asset dimension."""
     return StarJob(spark, source_dir).market(collated=True)
 
 
 def activity_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the asset dimension, then the activity fact; return the written fact."""
     return StarJob(spark, source_dir).activity()
 
 
 def news_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the asset dimension, then the news fact; return the written fact."""
     return StarJob(spark, source_dir).news()
 
 
 def fx_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the FX fact (a full refresh); return the written fact."""
     return StarJob(spark, source_dir).fx()
 
 

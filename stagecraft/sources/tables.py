@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table by its (qualified) name."""
     return spark.table(name)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether a catalog table exists."""
     return spark.catalog.tableExists(name)
 
 
@@ -75,4 +77,5 @@ def swap_in(spark: SparkSession, staged: Mapping[str, str]) -> None:
 
 
 def row_count(spark: SparkSession, table: str) -> int:
+    """The row count of a catalog table."""
     return spark.table(table).count()

@@ -23,6 +23,7 @@ from ..sources.files import CSV_READ_OPTIONS
 
 def csv_stream(spark: SparkSession, folder: str, schema: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of arriving CSV files read with a declared schema and the round-trip options."""
     reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -31,6 +32,7 @@ def csv_stream(spark: SparkSession, folder: str, schema: str,
 
 def json_stream(spark: SparkSession, folder: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of arriving JSON-lines files read with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -39,6 +41,7 @@ def json_stream(spark: SparkSession, folder: str, schema,
 
 def parquet_stream(spark: SparkSession, folder: str, schema,
                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of arriving Parquet files read with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
