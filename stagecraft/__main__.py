@@ -1,6 +1,6 @@
 """Run one named job over a folder of Parquet tables.
 
-    spark-submit --py-files stagecraft.zip -m stagecraft JOB SOURCE_DIR --output PATH
+    spark-submit --py-files stagecraft.zip stagecraft/__main__.py JOB SOURCE_DIR --output PATH
     python -m stagecraft JOB SOURCE_DIR [--output PATH] [--format parquet|csv] [--show N]
 
 The session comes from ``spark-submit`` (or a local one when run with plain ``python``);
@@ -14,8 +14,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .jobs import JOBS
-from .sources.files import write_csv
+from stagecraft.jobs import JOBS
+from stagecraft.sources.files import write_csv
 
 
 def main(argv: list[str] | None = None) -> int:
