@@ -19,6 +19,7 @@ Scale notes
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,8 +240,10 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
 
     new = {t: f"{target_db}.__new_{t}" for t in TARGETS}
     loaded: dict[str, int] = {}
+    attempted: set[str] = set()
 
     def write(name: str, df: DataFrame) -> None:
+        attempted.add(name)
         T.replace(df, new[name])
         loaded[name] = spark.table(new[name]).count()
         if on_written is not None:
@@ -251,16 +254,24 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
         write("dim_date", build_date_dim(spark, calendar))
         assets = spark.table(new["dim_asset"])
         n_assets = loaded["dim_asset"]
-        write("fact_market", market_fact(stg["stg_market"], assets, n_assets, calendar,
-                                         max_broadcast_rows=max_broadcast_rows))
-        write("fact_fx", fx_fact(stg["stg_fx"], calendar))
-        write("fact_activity", activity_fact(stg["stg_activity"], assets, n_assets, calendar,
-                                             max_broadcast_rows=max_broadcast_rows))
-        write("fact_news", news_fact(stg["stg_news"], assets, n_assets, calendar,
-                                     max_broadcast_rows=max_broadcast_rows))
+        facts = {
+            "fact_market": market_fact(stg["stg_market"], assets, n_assets, calendar,
+                                       max_broadcast_rows=max_broadcast_rows),
+            "fact_fx": fx_fact(stg["stg_fx"], calendar),
+            "fact_activity": activity_fact(stg["stg_activity"], assets, n_assets, calendar,
+                                           max_broadcast_rows=max_broadcast_rows),
+            "fact_news": news_fact(stg["stg_news"], assets, n_assets, calendar,
+                                   max_broadcast_rows=max_broadcast_rows),
+        }
+        # The facts depend only on the written dimensions, so their writes run as concurrent
+        # Spark jobs sharing the executors; all of them finish (or fail) before going on.
+        with ThreadPoolExecutor(max_workers=len(facts)) as pool:
+            futures = [pool.submit(write, name, df) for name, df in facts.items()]
+        for f in futures:
+            f.result()
     except BaseException:
         # Targets and staging are untouched; drop the private tables this run wrote.
-        for name in loaded:
+        for name in sorted(attempted):
             spark.sql(f"DROP TABLE IF EXISTS {new[name]}")
         raise
 
