@@ -94,6 +94,15 @@ def test_jdbc_overwrite_keeps_declared_types(spark):
     assert types == {"x": ("VARCHAR", 20), "y": ("VARCHAR", 40)}
 
 
+def test_jdbc_drain_keeps_the_table(spark):
+    url = embedded_database_url(f"t_{uuid.uuid4().hex[:8]}")
+    old = spark.createDataFrame([("a", "b")], "x string, y string")
+    jdbc.write_jdbc(old, url, "D", column_types="x VARCHAR(20), y VARCHAR(40)")
+    jdbc.drain_jdbc(spark, url, "D")
+    back = jdbc.read_jdbc(spark, url, "D")
+    assert back.count() == 0 and back.columns == ["x", "y"]
+
+
 def test_jdbc_partitioned_read_keeps_null_keys(spark):
     url = embedded_database_url(f"t_{uuid.uuid4().hex[:8]}")
     df = spark.createDataFrame([(i, str(i)) for i in range(100)] + [(None, "null key")], "k bigint, v string")
