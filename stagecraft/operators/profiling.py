@@ -49,16 +49,26 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct non-NULL values (HyperLogLog++), exact NULL count and row count per column.
 
+    Values are compared as text. Each row is turned into one ``(column, value)`` pair per
+    column and the pairs are aggregated by column: still a single scan, with one small
+    sketch per column and task before the shuffle (one sketch per aggregation buffer keeps
+    the per-row work flat, where one buffer holding every column's sketch did not).
     ``rsd`` is the relative standard deviation of the estimate; 0.015 (8,192 registers per
-    column) keeps a 5% error bound more than four deviations away, while each task holds
-    only a few kilobytes of sketch per column.
+    column) keeps a 5% error bound more than four deviations away.
     """
+    spark = df.sparkSession
     columns = list(columns or df.columns)
-    aggs: list[Column] = []
-    for i, c in enumerate(columns):
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).cast("double").alias(f"d{i}"))
-        aggs.append((F.count(F.lit(1)) - F.count(F.col(c))).alias(f"n{i}"))
-    wide = df.agg(F.count(F.lit(1)).alias("row_count"), *aggs)
-    return _stack(wide, columns, ["d", "n"], ["approx_distinct", "null_count"]).select(
-        "column_name", F.col("approx_distinct").cast("double"),
-        F.col("null_count").cast("bigint"), F.col("row_count").cast("bigint"))
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(columns)
+    ])).alias("p")).select("p.i", "p.v")
+    stats = pairs.groupBy("i").agg(
+        F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"),
+        (F.count(F.lit(1)) - F.count("v")).cast("bigint").alias("null_count"),
+        F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    # One row per column even for an empty table: the column list drives a left join.
+    names = F.broadcast(spark.createDataFrame(list(enumerate(columns)), "i int, column_name string"))
+    return names.join(stats, "i", "left").select(
+        "column_name",
+        F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"),
+        F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))

@@ -180,3 +180,13 @@ def test_dense_ids_on_empty_and_single_row_input(spark):
     assert [tuple(r) for r in with_dense_ids(one, ["k"], "id").collect()] == [("only", 1)]
     market = spark.createDataFrame([(None,), (None,)], "Criptomoeda string")
     assert build_asset_dim(market, market).count() == 0
+
+
+def test_approx_profile_rows_per_column_even_when_empty(spark):
+    from stagecraft.operators import approx_profile
+
+    df = spark.createDataFrame([("a", None), ("a", "x"), ("b", "y")], "p string, q string")
+    got = {r.column_name: (r.approx_distinct, r.null_count, r.row_count) for r in approx_profile(df).collect()}
+    assert got == {"p": (2.0, 0, 3), "q": (2.0, 1, 3)}
+    empty = approx_profile(spark.createDataFrame([], "p string, q string")).collect()
+    assert sorted(tuple(r) for r in empty) == [("p", 0.0, 0, 0), ("q", 0.0, 0, 0)]
