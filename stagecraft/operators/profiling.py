@@ -65,9 +65,10 @@ def approx_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: flo
         F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"),
         (F.count(F.lit(1)) - F.count("v")).cast("bigint").alias("null_count"),
         F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    # One row per column even for an empty table: the column list drives a left join.
-    names = F.broadcast(spark.createDataFrame(list(enumerate(columns)), "i int, column_name string"))
-    return names.join(stats, "i", "left").select(
+    # One row per column even for an empty table: the column list drives a left join, and
+    # the statistics (at most one row per column) are broadcast.
+    names = spark.createDataFrame(list(enumerate(columns)), "i int, column_name string")
+    return names.join(F.broadcast(stats), "i", "left").select(
         "column_name",
         F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct"),
         F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
