@@ -55,7 +55,12 @@ def parse_date(c, fmt: str = "dd/MM/yyyy", lenient: bool = False, on_error: str
     raw = _col(c)
     pattern = DAY_FIRST_LENIENT if lenient else DAY_FIRST_STRICT
     value = F.try_to_date(raw, "d/M/yyyy" if lenient else fmt)
-    valid = raw.rlike(pattern) & value.isNotNull()
+    # The parsed day and month must be the written ones, so an impossible date is rejected
+    # even where a lenient (legacy) parser policy would roll it over into the next month.
+    day = F.substring_index(raw, "/", 1).try_cast("int")
+    month = F.substring_index(F.substring_index(raw, "/", 2), "/", -1).try_cast("int")
+    valid = (raw.rlike(pattern) & value.isNotNull()
+             & (F.dayofmonth(value) == day) & (F.month(value) == month))
     return _guard(valid, value, raw, on_error, "date")
 
 

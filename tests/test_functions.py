@@ -76,6 +76,19 @@ def test_parse_date_strict_and_lenient(spark):
     assert lenient == [d, None, None, d, None, None, None, None]
 
 
+def test_parse_date_under_legacy_parser_policy(spark):
+    data = ["05/03/2020", "31/02/2020", "15/13/2018", "5/3/2020"]
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        strict = values(spark, data, "s string", parse_date("s"))
+        lenient = values(spark, data, "s string", parse_date("s", lenient=True))
+    finally:
+        spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+    d = dt.date(2020, 3, 5)
+    assert strict == [d, None, None, None]
+    assert lenient == [d, None, None, d]
+
+
 def test_parse_timestamp(spark):
     data = ["2024-01-02 13:05:10.250", "2024-01-02T13:05:10", "2024-01-02 13:05", "02/01/2024 13:05",
             "2024-02-30 10:00:00", "2024-01-02 13:05:10.1234567", "", None, "2024-01-02 13:05:10\n"]
