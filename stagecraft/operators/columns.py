@@ -30,12 +30,18 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] | None = None) -> D
 def conform(df: DataFrame, schema: StructType, on_error: str = "null") -> DataFrame:
     """Cast each column named in ``schema`` to its type and drop every other column.
 
-    ``on_error="null"`` turns values that do not cast into NULL; ``"raise"`` fails the job.
+    ``on_error="null"`` turns values that do not cast into NULL; ``"raise"`` fails the job,
+    whatever the session's ANSI setting.
     """
+    if on_error not in ("null", "raise"):
+        raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        cast = c.try_cast(field.dataType) if on_error == "null" else c.cast(field.dataType)
+        cast = c.try_cast(field.dataType)
+        if on_error == "raise":
+            failure = F.raise_error(F.concat(F.lit(f"cannot cast {field.name}: "), c.cast("string")))
+            cast = F.when(c.isNotNull() & cast.isNull(), failure).otherwise(cast)
         cols.append(cast.alias(field.name))
     return df.select(*cols)
 

@@ -130,6 +130,12 @@ def test_conform_flatten_update_where(spark):
     assert typed.columns == ["n", "s"] and [r.n for r in typed.collect()] == [12, None]
     with pytest.raises(Exception):
         conform(df, StructType([StructField("n", IntegerType())]), on_error="raise").collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="cannot cast n"):
+            conform(df, StructType([StructField("n", IntegerType())]), on_error="raise").collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
     assert [r.a for r in flatten(df, {"a": "st.a"}).collect()] == ["1", None]
     updated = update_where(df, F.col("s") == "x", {"n": F.lit("0")})
     assert [r.n for r in updated.collect()] == ["0", "1.5"]
