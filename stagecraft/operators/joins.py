@@ -2,7 +2,8 @@
 
 Broadcasting is decided from a row count the caller has measured (dimensions are written
 before facts resolve against them, so their size is known). Above the bound the join falls
-back to a shuffle join, where adaptive execution splits skewed keys.
+back to a shuffle join, where adaptive execution splits skewed keys; when that is switched
+off, the hottest keys are salted over several buckets instead (``salted_lookup``).
 """
 
 from __future__ import annotations
