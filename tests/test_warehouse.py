@@ -79,3 +79,14 @@ def test_refresh_with_one_empty_staging_table(spark, small_dir):
     report = {r.table_name: (r.staged_rows, r.loaded_rows) for r in W.refresh_warehouse(spark, staging, db).collect()}
     assert report["fact_news"] == (0, 0)
     assert report["fact_market"][1] > 0
+
+
+def test_second_refresh_replaces_existing_targets(spark, small_dir):
+    db = new_database(spark, "t_dw_twice")
+    staging = staging_copies(spark, small_dir, db)
+    first = {r.table_name: r.loaded_rows for r in W.refresh_warehouse(spark, staging, db).collect()}
+    staging = staging_copies(spark, small_dir, db)
+    second = {r.table_name: r.loaded_rows for r in W.refresh_warehouse(spark, staging, db).collect()}
+    assert first == second == counts(spark, db)
+    names = [t.name for t in spark.catalog.listTables(db)]
+    assert not [n for n in names if "__old_" in n or n.startswith("__new_")]
