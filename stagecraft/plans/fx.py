@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import iso_date_prefix, parse_timestamp
 from ..functions.text import is_blank, parse_decimal
 from ..operators.calendar import DEFAULT_CALENDAR, Calendar
-from ..sources import files
+from ..sources import files, jdbc
 from ..sources import tables as T
 from ..sources.http import date_windows, read_period, read_windows
 from .warehouse import EmptyStagingError
@@ -182,6 +182,21 @@ def stage_from_service(spark: SparkSession, fetch, start, end, window_days: int,
     return spark.table(staging_table)
 
 
+def stage_from_service_jdbc(spark: SparkSession, fetch, start, end, window_days: int, url: str,
+                            table: str, top: int = 9000, max_parallel: int | None = None,
+                            properties: dict | None = None) -> DataFrame:
+    """Fetch ``[start, end]`` in windows and overwrite a database staging table with the
+    three text columns. An existing table is emptied and refilled with its declared
+    definition kept; a missing one is created. Returns the staged rows read back."""
+    quotes = read_period(spark, fetch, start, end, window_days, FX_RAW_SCHEMA, top, max_parallel)
+    quotes = quotes.select(*FX_RAW_COLUMNS)
+    if jdbc.table_exists(spark, url, table, properties):
+        jdbc.overwrite_keeping_definition(quotes, url, table, properties=properties)
+    else:
+        jdbc.write_jdbc(quotes, url, table, mode="overwrite", properties=properties)
+    return jdbc.read_jdbc(spark, url, table, properties=properties)
+
+
 def stage_from_service_resumable(spark: SparkSession, fetch, start, end, window_days: int,
                                  staging_path: str, manifest_table: str, top: int = 9000,
                                  max_windows: int | None = None,

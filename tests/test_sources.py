@@ -226,3 +226,18 @@ def test_http_fetch_default_opener_reads_file_urls():
     fetch = HttpCsvFetch(f"file://{folder}/q_{{start}}_{{end}}.csv",
                          ["cotacaoCompra", "cotacaoVenda", "dataHoraCotacao"], retries=0, backoff=0)
     assert fetch(dt.date(2024, 1, 2), dt.date(2024, 1, 3)) == [("4,1", "4,2", "2024-01-02 10:00:00")]
+
+
+def test_service_staging_over_jdbc_keeps_an_existing_definition(spark):
+    from stagecraft.plans import fx
+
+    url = embedded_database_url(f"t_{uuid.uuid4().hex[:8]}")
+    assert not jdbc.table_exists(spark, url, "FX_STAGE")
+    staged = fx.stage_from_service_jdbc(spark, DayService(), "2024-01-01", "2024-01-31", 7, url, "FX_STAGE")
+    assert staged.count() == 31 and jdbc.table_exists(spark, url, "FX_STAGE")
+    url2 = embedded_database_url(f"t_{uuid.uuid4().hex[:8]}")
+    empty = spark.createDataFrame([], fx.FX_RAW_SCHEMA)
+    jdbc.write_jdbc(empty, url2, "FX_STAGE", column_types=
+                    "cotacaoCompra VARCHAR(20), cotacaoVenda VARCHAR(20), dataHoraCotacao VARCHAR(40)")
+    again = fx.stage_from_service_jdbc(spark, DayService(), "2024-01-01", "2024-01-10", 7, url2, "FX_STAGE")
+    assert again.count() == 10
