@@ -105,8 +105,8 @@ def enrich_events(events: DataFrame, venues: DataFrame, venue_rows: int | None =
 
     Venue documents delivered more than once count once. The venues are broadcast when
     their measured count (``venue_rows``, at least the number of distinct venues) is within
-    the bound; otherwise the join shuffles and adaptive
-    execution splits the partitions of popular venues.
+    the bound; otherwise the join shuffles, and the partitions of popular venues are split
+    by adaptive execution or, when its skew handling is off, salted (``salted_lookup``).
     """
     one_each = distinct_documents(venues.select("id", "name", "En_Estado"))
     if venue_rows is None:
