@@ -23,9 +23,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def replace(df: DataFrame, table: str) -> None:
-    """Replace ``table`` with the rows of ``df`` (a full refresh)."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+def replace(df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
+    """Replace ``table`` with the rows of ``df`` (a full refresh).
+
+    ``partition_by`` lays the table out in one folder per value of those columns, so readers
+    filtering on them (a date id, say) skip the other folders; partition columns come last
+    in the table's schema. (``swap_in`` renames tables, so it is meant for unpartitioned
+    ones.)
+    """
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
 
 
 def create_empty(spark: SparkSession, table: str, schema: str) -> None:
@@ -63,7 +72,9 @@ def swap_in(spark: SparkSession, staged: Mapping[str, str]) -> None:
     """Make each staged table (value) the target (key).
 
     The earlier target is first renamed aside, so at every moment either the old or the new
-    table is present under the target name; the old copies are dropped at the end.
+    table is present under the target name; the old copies are dropped at the end. Tables are
+    renamed with their folders, so this is for unpartitioned tables: a partitioned table keeps
+    partition entries that point at its former folder.
     """
     aside = []
     for target, new in staged.items():

@@ -77,6 +77,15 @@ def test_append_names_columns_and_drain(spark):
     assert spark.table(f"{db}.t").count() == 0 and spark.table(f"{db}.t").columns == ["a", "b", "c"]
 
 
+def test_replace_with_partitions_and_again(spark):
+    db = new_database(spark, "t_part")
+    df = spark.range(100).selectExpr("id", "id % 5 as p")
+    tables.replace(df, f"{db}.t", partition_by=["p"])
+    tables.replace(df.where("id < 50"), f"{db}.t", partition_by=["p"])
+    assert spark.table(f"{db}.t").count() == 50
+    assert [c.name for c in spark.catalog.listColumns(f"{db}.t") if c.isPartition] == ["p"]
+
+
 def test_jdbc_overwrite_keeps_declared_types(spark):
     url = embedded_database_url(f"t_{uuid.uuid4().hex[:8]}")
     old = spark.createDataFrame([("old", "old")], "x string, y string")
