@@ -52,7 +52,7 @@ def test_export_csv_single_named_file_replaced(spark):
     target = f"{folder}/out.csv"
     files.export_csv(df, target)
     files.export_csv(df.limit(2), target)
-    assert [n for n in files.list_files(spark, folder) if not n.startswith(".")] == ["out.csv"]
+    assert files.list_files(spark, folder) == ["out.csv"]
     assert files.read_csv(spark, target, "a string, b string").count() == 2
 
 
