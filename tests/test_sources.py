@@ -222,6 +222,11 @@ def test_resumable_staging_stages_each_window_once(spark):
     assert whole.count() == 2 * 91
     assert fx.windows_left(spark, "2024-01-01", "2024-03-31", 10, manifest) == 0
     assert whole.where("cotacaoVenda is null").count() == 91
+    # Windows staged but never recorded (a lost manifest) are re-fetched and replace their
+    # partitions instead of adding to them.
+    again = fx.stage_from_service_resumable(spark, QuoteDays(), "2024-01-01", "2024-03-31", 10, staging,
+                                            f"{db}.windows_lost")
+    assert again.count() == 2 * 91
 
 
 def test_http_fetch_default_opener_reads_file_urls():
