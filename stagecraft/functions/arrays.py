@@ -22,15 +22,14 @@ def pluck(c, *path: str) -> Column:
     """Take one nested field from every element of an array of structs.
 
     The result has one element per input element (NULL where a struct on the path is NULL),
-    so the row count and array length never change.
+    so the row count and array length never change. Field access on an array of structs
+    is a generated-code expression, where ``transform`` with a lambda would make the whole
+    projection fall back to interpreted evaluation.
     """
-
-    def walk(x: Column) -> Column:
-        for name in path:
-            x = x.getField(name)
-        return x
-
-    return F.transform(_col(c), walk)
+    x = _col(c)
+    for name in path:
+        x = x.getField(name)
+    return x
 
 
 def spread(c, n: int = 3) -> list[Column]:

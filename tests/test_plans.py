@@ -17,6 +17,7 @@ def test_cleaning_is_narrow_and_jvm_only(spark, sf_dir):
         p = plan(df)
         assert "Exchange" not in p
         assert "EvalPython" not in p and "PythonUDF" not in p
+        assert "* Project" in p, "the projection runs inside whole-stage code generation"
 
 
 def test_fact_join_broadcasts_small_dimension_and_prunes(spark, sf_dir):
