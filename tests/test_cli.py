@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from stagecraft.__main__ import main
 from stagecraft.jobs import JOBS
 from stagecraft.workspace import new_folder
@@ -12,3 +14,9 @@ def test_cli_writes_a_job_result(spark, small_dir):
     assert main(["fx-daily-summary", small_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert "market-fact" in JOBS
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_every_named_job_runs(spark, small_dir, name):
+    df = JOBS[name](spark, small_dir)
+    assert df.count() >= 0 and df.columns
