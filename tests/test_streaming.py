@@ -43,3 +43,18 @@ def test_sales_and_event_streams_match_batch(spark, small_dir):
         sorted(map(repr, clean_sales(sales_raw).collect()))
     assert sorted(map(repr, spark.read.parquet(f"{base}/events_out").collect())) == \
         sorted(map(repr, flatten_events(events).collect()))
+
+
+def test_market_fact_stream_matches_batch(spark, small_dir):
+    from stagecraft.plans import warehouse as W
+
+    job = W.StarJob(spark, small_dir)
+    assets, n = job.assets()
+    market = job.staging("stg_market")
+    base = new_folder(spark, "t_fact_stream")
+    market.repartition(3).write.parquet(f"{base}/in")
+    S.market_fact_stream(spark, f"{base}/in", market.schema, assets, n, f"{base}/out", f"{base}/ck",
+                         max_files_per_trigger=1).awaitTermination()
+    got = sorted(map(repr, spark.read.parquet(f"{base}/out").collect()))
+    want = sorted(map(repr, W.market_fact(market, assets, n).collect()))
+    assert got == want and got
