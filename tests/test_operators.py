@@ -196,3 +196,14 @@ def test_approx_profile_rows_per_column_even_when_empty(spark):
     assert got == {"p": (2.0, 0, 3), "q": (2.0, 1, 3)}
     empty = approx_profile(spark.createDataFrame([], "p string, q string")).collect()
     assert sorted(tuple(r) for r in empty) == [("p", 0.0, 0, 0), ("q", 0.0, 0, 0)]
+
+
+def test_hot_keys_ignores_nulls_and_small_shares(spark):
+    from stagecraft.operators import hot_keys
+
+    # Made-up keys: NULL is the most frequent value, "a" holds 40%, "b" 1 row in 100.
+    rows = [(None,)] * 50 + [("a",)] * 40 + [("b",)] + [(f"k{i}",) for i in range(9)]
+    df = spark.createDataFrame(rows, "k string")
+    assert hot_keys(df, "k", min_share=0.05) == ["a"]
+    assert set(hot_keys(df, "k", min_share=0.0)) == {"a", "b", *[f"k{i}" for i in range(9)]}
+    assert len(hot_keys(df, "k", top=3, min_share=0.0)) == 3
