@@ -49,6 +49,10 @@ class EmptyStagingError(RuntimeError):
     """Raised when a load finds nothing staged, to protect already loaded targets."""
 
 
+class RepeatedAppendError(RuntimeError):
+    """Raised when appending the same batch twice added rows the second time."""
+
+
 def exact_name(c: Column) -> Column:
     """Asset names compare exactly: case, accents and trailing spaces matter."""
     return c
@@ -412,7 +416,7 @@ def fx_fact_append_job(spark: SparkSession, source_dir: str, first_new_date: str
     added = append_missing(full, target, ["date_id"], f"{job.db}.fact_fx_batch_1", cal.days)
     again = append_missing(full, target, ["date_id"], f"{job.db}.fact_fx_batch_2", cal.days)
     if again.limit(1).count() != 0:
-        raise AssertionError("a repeated append added rows")
+        raise RepeatedAppendError("a repeated append of the same batch added rows")
     return added
 
 
