@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
-from . import id_store, packing
+from . import id_store, near_copies, packing
 from .token_ids import tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -27,3 +27,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into power-of-two sequences and report each piece."""
     packed = packing.pack(_table(spark, folder, "documents"), tokenizer_path(WORD_TOKENIZER), end_id=2)
     return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that share at least 80 per cent of their word pairs."""
+    return near_copies.near_copies(_table(spark, folder, "documents"), shingle_words=2)
