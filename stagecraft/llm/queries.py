@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
-from . import id_store, near_copies, packing
+from . import id_store, language, near_copies, packing, sharding, toxicity
 from .token_ids import tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -32,3 +32,32 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents that share at least 80 per cent of their word pairs."""
     return near_copies.near_copies(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
+    learned = language.learn_dictionaries(docs.where(~F.col("held_out")), F.col("text"), F.col("lang"))
+    return language.classify(docs.select("doc_id", "held_out", "text"), learned).drop("text")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from two thirds of the labels."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where(_fold("doc_id", 3) != 1)
+    model = toxicity.learn(docs, labels)
+    scored = toxicity.score(docs, model).drop("text")
+    return scored.withColumn("held_out", _fold("doc_id", 3) == 1)
+
+
+def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
+    """Deal all documents out to shards whose row counts differ by one at most."""
+    text = F.col("text").cast("binary")
+    rows = _table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("bigint").alias("size"),
+        F.crc32(F.coalesce(text, F.lit("").cast("binary"))).alias("text_crc32"), F.lit("rows").alias("law"))
+    return sharding.assign_shards(rows, "doc_id", shards).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def _fold(column: str, folds: int) -> Column:
+    return F.crc32(F.col(column).cast("string").cast("binary")) % folds
