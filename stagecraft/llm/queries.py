@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
-from . import id_store, language, near_copies, packing, sharding, toxicity
+from . import id_store, language, main_text, near_copies, neighbours, packing, sharding, toxicity
 from .token_ids import tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -61,3 +61,15 @@ def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
 
 def _fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages, main_text.train()).select("page_id", "url", "text", "n_chars")
