@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
-from . import id_store, language, main_text, near_copies, neighbours, packing, sharding, toxicity
+from . import fingerprints, id_store, language, main_text, near_copies, neighbours, packing, pieces, sharding, toxicity
 from .token_ids import tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -73,3 +73,30 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return main_text.extract(pages, main_text.train()).select("page_id", "url", "text", "n_chars")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they are.
+
+    The edited copy of a document ends in the beginning of the document before it.
+    """
+    docs = fingerprints.with_next(_table(spark, folder, "documents"))
+    n, third = F.length("text"), F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
+    docs = docs.withColumn("edited", edited)
+    found = docs.select(
+        "doc_id", n.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.prints(F.col("marks")).alias("own"), fingerprints.prints(F.col("next_marks")).alias("next"),
+        fingerprints.prints(fingerprints.marks(F.col("edited"))).alias("changed"))
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"),
+        fingerprints.as_text(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next")).alias("near_next"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a SentencePiece vocabulary, decode them again and compare."""
+    encoded = pieces.encode_pieces(
+        _table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.col("same").alias("round_trip"))
