@@ -34,7 +34,7 @@ class PieceCodec:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
-        self._scores: dict[str, tuple[float, int]] = {}
+        scores: dict[str, tuple[float, int]] = {}
         self._bytes, self._spelled = [0] * 256, []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -44,13 +44,19 @@ class PieceCodec:
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
                 self._spelled.append(b"")
             else:
-                self._scores[piece] = (model.get_score(i), i)
+                scores[piece] = (model.get_score(i), i)
                 self._spelled.append(piece.replace(SPACE, " ").encode())
-        self._longest = max(map(len, self._scores))
-        self._starts = {p[:n] for p in self._scores for n in range(1, len(p) + 1)}
-        self._unknown = min(s for s, _ in self._scores.values()) - _UNKNOWN_PENALTY
+        # A tree by characters; the entry "" of a node holds the score and id of the piece that ends there.
+        self._tree: dict = {}
+        for piece, entry in scores.items():
+            node = self._tree
+            for letter in piece:
+                node = node.setdefault(letter, {})
+            node[""] = entry
+        self._longest = max(map(len, scores))
+        self._unknown = min(s for s, _ in scores.values()) - _UNKNOWN_PENALTY
         # Paths meet before every space after a word if no piece spans such a place.
-        self._meets = not any(SPACE in p.lstrip(SPACE) for p in self._scores)
+        self._meets = not any(SPACE in p.lstrip(SPACE) for p in scores)
         self._known: dict[str, bytes] = {}
         self._max = max_words
 
@@ -71,16 +77,16 @@ class PieceCodec:
                     done = meet
             if i not in window:
                 continue
-            base, single = window[i][0], False
+            base, single, node = window[i][0], False, self._tree
             for end in range(i + 1, min(i + self._longest, len(text)) + 1):
-                piece = text[i:end]
-                if piece not in self._starts:
+                node = node.get(text[end - 1])
+                if node is None:
                     break
-                found = self._scores.get(piece)
-                if found:
+                if "" in node:
+                    score, piece = node[""]
                     single |= end == i + 1
-                    if end not in window or base + found[0] > window[end][0]:
-                        window[end] = (base + found[0], i, found[1])
+                    if end not in window or base + score > window[end][0]:
+                        window[end] = (base + score, i, piece)
                         reach = max(reach, end)
             if not single and (i + 1 not in window or base + self._unknown > window[i + 1][0]):
                 window[i + 1] = (base + self._unknown, i, -1)
