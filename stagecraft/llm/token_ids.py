@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered per Python worker; at the bound the memory starts afresh.
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 1_200_000
 #: Characters of text split at a time, which bounds the memory of a batch.
 BATCH_CHARS = 4_000_000
 #: Words joined into one call of the library.
@@ -78,16 +78,14 @@ class WordEncoder:
         if len(self._ids) + len(words) > self._max:
             self._ids = {}
         known = self._ids
-        # A full stop or comma after letters is a token of its own.
-        tails = {w: w[:-1] for w in words if w not in known and w[-1:] in ".," and w[:-1].isalpha()}
+        # A full stop or comma after letters is a token of its own, so only the letters are remembered.
+        tails = {w: w[:-1] for w in words if w not in known and w[-1:] in (".", ",") and w[:-1].isalpha()}
         new = [w for w in {*words, *tails.values(), ".", ","} if w and w not in known and w not in tails]
         plain = [w for w in new if w.isalpha()]
         for i in range(0, len(plain), _WORDS_PER_CALL):
             self._learn_plain(plain[i:i + _WORDS_PER_CALL])
         self._learn([w for w in new if not w.isalpha()])
-        for w, stem in tails.items():
-            known[w] = known[stem] + known[w[-1]]
-        return [known[w] if w else b"" for w in words]
+        return [known[tails[w]] + known[w[-1]] if w in tails else known[w] if w else b"" for w in words]
 
     def _learn_plain(self, words: list[str]) -> None:
         """Learn words of letters alone, which all end in exactly one end-of-word token."""
