@@ -8,6 +8,8 @@ split with no shuffle; only the published single file is written by one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from ..functions.text import is_blank, parse_decimal
 from ..operators.calendar import DEFAULT_CALENDAR, Calendar
 from ..sources import files, jdbc
 from ..sources import tables as T
-from ..sources.http import date_windows, read_period, read_windows
+from ..sources.http import Window, date_windows, read_period, read_windows
 from .warehouse import EmptyStagingError
 
+#: Fetched windows that are staged and recorded together.
+WINDOWS_PER_BATCH = 100
 FX_RAW_COLUMNS = ("cotacaoCompra", "cotacaoVenda", "dataHoraCotacao")
 FX_RAW_SCHEMA = "cotacaoCompra string, cotacaoVenda string, dataHoraCotacao string"
 FX_REFINED_SCHEMA = "buy_rate decimal(18,4), sell_rate decimal(18,4), quoted_at timestamp_ntz"
@@ -112,7 +116,7 @@ def refine_file(spark: SparkSession, raw_path: str, silver_dir: str, gold_file:
     The raw file is read with a declared all-text schema. Silver is written in parallel and
     keeps its data; gold is one CSV with a header, replaced on a rerun. Returns the gold rows.
     """
-    raw = files.read_csv(spark, raw_path, FX_RAW_SCHEMA)
+    raw = files.read_csv(spark, raw_path, FX_RAW_SCHEMA, multiLine="false")
     files.write_csv(refine_fx(raw), silver_dir)
     silver = files.read_csv(spark, silver_dir, FX_REFINED_SCHEMA)
     files.export_csv(silver, gold_file)
@@ -201,44 +205,56 @@ def stage_from_service_resumable(spark: SparkSession, fetch, start, end, window_
                                  staging_path: str, manifest_table: str, top: int = 9000,
                                  max_windows: int | None = None,
                                  max_parallel: int | None = None) -> DataFrame:
-    """Windowed staging that can stop and resume without fetching or staging a window twice.
+    """Windowed staging that can stop and resume without fetching or staging a date twice.
 
-    Rows are written under one partition per window (``window_start``) with dynamic
-    partition overwrite, so re-staging a window replaces it instead of adding to it. A
-    window is recorded in ``manifest_table`` only after its rows are written; a run fetches
-    only windows not yet recorded (at most ``max_windows`` of them). Returns the staged rows.
+    Only dates that no window in ``manifest_table`` covers are cut into windows and fetched (at
+    most ``max_windows`` of them), so a run may use another window length than the one before.
+    Windows are staged in batches: each batch is written under one partition per window
+    (``window_start``) and then recorded, so a run that fails loses one batch at most. Rows of
+    windows that were never recorded are not returned. Returns the staged rows.
     """
-    windows = date_windows(start, end, window_days)
-    done: set[str] = set()
-    if spark.catalog.tableExists(manifest_table):
-        done = {r[0] for r in spark.table(manifest_table).select("window_start").collect()}
-    todo = [w for w in windows if w[0].isoformat() not in done]
-    if max_windows is not None:
-        todo = todo[:max_windows]
-    if todo:
-        rows = read_windows(spark, fetch, todo, FX_RAW_SCHEMA, top, max_parallel, with_window=True)
+    todo = _open_windows(spark, start, end, window_days, manifest_table)[:max_windows]
+    for i in range(0, len(todo), WINDOWS_PER_BATCH):
+        batch = todo[i:i + WINDOWS_PER_BATCH]
+        rows = read_windows(spark, fetch, batch, FX_RAW_SCHEMA, top, max_parallel, with_window=True)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_start").parquet(staging_path))
         finished = spark.createDataFrame(
-            [(lo.isoformat(), hi.isoformat()) for lo, hi in todo],
+            [(lo.isoformat(), hi.isoformat()) for lo, hi in batch],
             "window_start string, window_end string")
         if spark.catalog.tableExists(manifest_table):
             T.append(finished, manifest_table)
         else:
             T.replace(finished, manifest_table)
-    return staged_quotes(spark, staging_path)
+    return staged_quotes(spark, staging_path, manifest_table)
 
 
-def staged_quotes(spark: SparkSession, staging_path: str) -> DataFrame:
-    """The three text columns of a windowed staging folder."""
+def _open_windows(spark: SparkSession, start, end, window_days: int, manifest_table: str) -> list[Window]:
+    """Windows of at most ``window_days`` days over the dates that the manifest does not cover."""
+    covered: list[Window] = []
+    if spark.catalog.tableExists(manifest_table):
+        covered = sorted((dt.date.fromisoformat(r[0]), dt.date.fromisoformat(r[1]))
+                         for r in spark.table(manifest_table).select("window_start", "window_end").collect())
+    period = date_windows(start, end, window_days)
+    if not period:
+        return []
+    first, last = period[0][0], period[-1][1]
+    windows, day = [], dt.timedelta(days=1)
+    for lo, hi in covered:
+        if lo > first:
+            windows += date_windows(first, min(lo - day, last), window_days)
+        first = max(first, hi + day)
+    return windows + date_windows(first, last, window_days)
+
+
+def staged_quotes(spark: SparkSession, staging_path: str, manifest_table: str) -> DataFrame:
+    """The three text columns of the recorded windows in a staging folder."""
     schema = f"{FX_RAW_SCHEMA}, window_start string"
-    return spark.read.schema(schema).parquet(staging_path).select(*FX_RAW_COLUMNS)
+    recorded = spark.table(manifest_table).select("window_start").distinct()  # one row for each window
+    return spark.read.schema(schema).parquet(staging_path).join(
+        F.broadcast(recorded), "window_start", "left_semi").select(*FX_RAW_COLUMNS)
 
 
 def windows_left(spark: SparkSession, start, end, window_days: int, manifest_table: str) -> int:
-    """How many windows of the period the manifest does not record yet."""
-    windows = date_windows(start, end, window_days)
-    if not spark.catalog.tableExists(manifest_table):
-        return len(windows)
-    done = {r[0] for r in spark.table(manifest_table).select("window_start").collect()}
-    return sum(1 for w in windows if w[0].isoformat() not in done)
+    """How many windows are needed for the dates of the period not recorded yet."""
+    return len(_open_windows(spark, start, end, window_days, manifest_table))

@@ -60,7 +60,7 @@ def exact_name(c: Column) -> Column:
 
 def collated_name(c: Column) -> Column:
     """Asset names compare without regard to case or trailing spaces (leading spaces count)."""
-    return F.regexp_replace(F.lower(c), " +$", "")
+    return F.rtrim(F.lower(c))
 
 
 def read_staging(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ import csv
 import datetime as dt
 import io
 import time
+import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Sequence
@@ -54,7 +55,8 @@ class HttpCsvFetch:
 
     ``url_template`` is formatted with ``start``, ``end`` (as ``date_format``) and ``top``.
     Each request has a ``timeout``; failures are retried up to ``retries`` times with
-    exponential backoff. The first line must equal ``columns``.
+    exponential backoff, except for answers that say the request itself is wrong. The first line
+    must equal ``columns``. An empty field is NULL, a quoted one an empty text.
     """
 
     def __init__(self, url_template: str, columns: Sequence[str], top: int = 9000,
@@ -81,6 +83,8 @@ class HttpCsvFetch:
                 with open_url(url, timeout=self.timeout) as resp:
                     return resp.read().decode("utf-8")
             except Exception as exc:  # network errors and timeouts are retried
+                if isinstance(exc, urllib.error.HTTPError) and exc.code < 500 and exc.code not in (408, 429):
+                    raise  # the same request will fail again
                 last = exc
                 if attempt < self.retries:
                     time.sleep(self.backoff * (2 ** attempt))
@@ -88,8 +92,8 @@ class HttpCsvFetch:
 
     def __call__(self, start: dt.date, end: dt.date) -> list[tuple]:
         url = self.url(start, end)
-        rows = list(csv.reader(io.StringIO(self._get(url))))
-        if not rows or [c.strip() for c in rows[0]] != self.columns:
+        rows = list(csv.reader(io.StringIO(self._get(url)), quoting=csv.QUOTE_NOTNULL))
+        if not rows or [(c or "").strip() for c in rows[0]] != self.columns:
             raise HeaderMismatchError(f"{url}: header {rows[:1]} is not {self.columns}")
         return [tuple(r) for r in rows[1:]]
 

@@ -23,8 +23,11 @@ from ..sources.files import CSV_READ_OPTIONS
 
 def csv_stream(spark: SparkSession, folder: str, schema: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of arriving CSV files read with a declared schema and the round-trip options."""
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema)
+    """A stream of arriving CSV files read with a declared schema and the round-trip options.
+
+    Fields must not hold line breaks, so that several tasks can share a large file.
+    """
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).option("multiLine", "false").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(folder)

@@ -48,3 +48,23 @@ def test_profile_scans_once(spark, sf_dir):
 
     p = plan(profile(spark.read.parquet(f"{sf_dir}/sales_orders_raw.parquet")))
     assert len(re.findall(r"^\(\d+\) Scan parquet", p, re.M)) == 1
+
+
+def test_totals_check_reports_differences_beyond_the_column_type(spark):
+    from stagecraft.plans.sales import totals_check
+
+    row = spark.range(1).selectExpr(
+        "1L AS order_id", "DATE'2024-01-01' AS order_date", "CAST(9999999999 AS BIGINT) AS units_sold",
+        "CAST(9999999999999999 AS DECIMAL(18,2)) AS unit_price", "CAST(0 AS DECIMAL(18,2)) AS unit_cost",
+        "CAST(1 AS DECIMAL(18,2)) AS total_revenue", "CAST(0 AS DECIMAL(18,2)) AS total_cost",
+        "CAST(1 AS DECIMAL(18,2)) AS total_profit")
+    assert [tuple(r)[2:] for r in totals_check(row).collect()] == [(None, 0, 0)]
+
+
+def test_collated_names_lose_trailing_spaces_only(spark):
+    from pyspark.sql import functions as F
+
+    from stagecraft.plans.warehouse import collated_name
+
+    found = spark.range(1).select(collated_name(F.lit(" A \n")), collated_name(F.lit("B  "))).first()
+    assert tuple(found) == (" a \n", "b")

@@ -229,6 +229,47 @@ def test_resumable_staging_stages_each_window_once(spark):
     assert again.count() == 2 * 91
 
 
+@pytest.mark.parametrize("first,then", [(10, 30), (30, 10)])
+def test_resuming_with_another_window_length_keeps_every_day_once(spark, first, then):
+    from stagecraft.plans import fx
+
+    class OneADay:
+        """Made-up quote service with one quote a day; it can be told to fail from a date on."""
+
+        def __init__(self, broken_from=None):
+            self.broken_from = broken_from
+
+        def __call__(self, start, end):
+            if self.broken_from and end >= self.broken_from:
+                raise RuntimeError("made-up outage")
+            days = (end - start).days + 1
+            return [("4,1", "4,2", f"{start + dt.timedelta(days=i)} 10:00:00") for i in range(days)]
+
+    db = new_database(spark, "t_resume_length")
+    staging, manifest = new_folder(spark, "t_resume_length"), f"{db}.windows"
+    period = ("2024-01-01", "2024-03-30")
+    fx.stage_from_service_resumable(spark, OneADay(), *period, first, staging, manifest, max_windows=2)
+    with pytest.raises(Exception, match="made-up outage"):
+        fx.stage_from_service_resumable(spark, OneADay(dt.date(2024, 3, 1)), *period, 1, staging, manifest)
+    whole = fx.stage_from_service_resumable(spark, OneADay(), *period, then, staging, manifest)
+    assert whole.count() == whole.distinct().count() == 90
+    assert fx.windows_left(spark, *period, 1, manifest) == 0
+
+
+def test_fetched_nulls_stay_apart_from_empty_text():
+    import io
+
+    # A made-up answer with a missing and an empty field.
+    answer = b'a,b\n,""\n'
+    fetch = HttpCsvFetch("made-up://{start}", ["a", "b"], opener=lambda url, timeout: io.BytesIO(answer))
+    assert fetch(dt.date(2024, 1, 1), dt.date(2024, 1, 1)) == [(None, "")]
+
+
+def test_failed_connection_is_not_a_missing_table(spark):
+    with pytest.raises(Exception):
+        jdbc.table_exists(spark, "jdbc:derby:memory:never_created_here", "ANY")
+
+
 def test_http_fetch_default_opener_reads_file_urls():
     import pathlib
     import tempfile
