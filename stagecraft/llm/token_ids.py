@@ -20,8 +20,10 @@ import pyarrow.compute as pc
 MAX_REMEMBERED_WORDS = 1_200_000
 #: Characters of text split at a time, which bounds the memory of a batch.
 BATCH_CHARS = 4_000_000
-#: Words joined into one call of the library.
+#: Words joined into one text for the library.
 _WORDS_PER_CALL = 200
+#: Marks that are split from the letters before them.
+_MARKS = (".", ",")
 #: Characters whose lower case depends on their neighbours or takes more than one character.
 _CASE_EXCEPTIONS = re.compile("[Σİ]")
 
@@ -78,26 +80,34 @@ class WordEncoder:
         if len(self._ids) + len(words) > self._max:
             self._ids = {}
         known = self._ids
+        if "" not in known:
+            self._learn(["", *_MARKS])
+        found = list(map(known.get, words))
         # A full stop or comma after letters is a token of its own, so only the letters are remembered.
-        tails = {w: w[:-1] for w in words if w not in known and w[-1:] in (".", ",") and w[:-1].isalpha()}
-        new = [w for w in {*words, *tails.values(), ".", ","} if w and w not in known and w not in tails]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        parts = [(w[:-1], w[-1]) if w[-1] in _MARKS and w[:-1].isalpha() else (w, "")
+                 for w in map(words.__getitem__, missing)]
+        new = {w for w, _ in parts if w not in known}
         plain = [w for w in new if w.isalpha()]
-        for i in range(0, len(plain), _WORDS_PER_CALL):
-            self._learn_plain(plain[i:i + _WORDS_PER_CALL])
+        self._learn_plain([plain[i:i + _WORDS_PER_CALL] for i in range(0, len(plain), _WORDS_PER_CALL)])
         self._learn([w for w in new if not w.isalpha()])
-        return [known[tails[w]] + known[w[-1]] if w in tails else known[w] if w else b"" for w in words]
+        for i, (word, mark) in zip(missing, parts, strict=True):
+            found[i] = known[word] + known[mark]
+        return found
 
-    def _learn_plain(self, words: list[str]) -> None:
+    def _learn_plain(self, groups: list[list[str]]) -> None:
         """Learn words of letters alone, which all end in exactly one end-of-word token."""
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            self._learn(words)
-            return
-        raw, start = ids.tobytes(), 0
-        for w, end in zip(words, (ends * 4).tolist(), strict=True):
-            self._ids[w] = raw[start:end]
-            start = end
+        encoded = self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for words, e in zip(groups, encoded, strict=True):
+            ids = np.array(e.ids, dtype="<u4")
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) != len(words):
+                self._learn(words)
+                continue
+            raw, start = ids.tobytes(), 0
+            for w, end in zip(words, (ends * 4).tolist(), strict=True):
+                self._ids[w] = raw[start:end]
+                start = end
 
     def _learn(self, words: list[str]) -> None:
         for w, e in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
