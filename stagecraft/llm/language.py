@@ -52,21 +52,37 @@ def _compressor(raw: bytes) -> zstandard.ZstdCompressor:
 def learn_dictionaries(docs: DataFrame, text: Column, lang: Column) -> dict[str, bytes]:
     """A dictionary for each value of ``lang`` from at most SAMPLE_TEXTS texts each.
 
-    Rows with a null text or language teach nothing. The choice of texts depends on their
-    content alone. The result is bounded by the number of languages.
+    Rows with a null text or language teach nothing, and copies of a text count once. The choice
+    of texts depends on their content alone. The result is bounded by the number of languages.
     """
-    order = Window.partitionBy("lang").orderBy(F.length("text") > _SHORT, F.xxhash64("text"))
-    sample = docs.select(text.alias("text"), lang.alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = sample.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= SAMPLE_TEXTS)
+    known = docs.select(text.alias("text"), lang.alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    known = known.withColumn("_key", F.xxhash64("text"))
+    chosen = _sample(known.select("lang", (F.length("text") > _SHORT).alias("_long"), "_key").distinct())
+    texts = known.join(F.broadcast(chosen), ["lang", "_key"]).groupBy("lang", "_place").agg(F.min("text").alias("text"))
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
         joined = b" ".join(_plain(t) for t in rows.sort_values("_place").text)
         return pd.DataFrame({"lang": rows.lang.iloc[:1], "raw": [joined[:DICTIONARY_BYTES]]})
 
-    found = sample.groupBy("lang").applyInPandas(gather, "lang string, raw binary").collect()
+    found = texts.groupBy("lang").applyInPandas(gather, "lang string, raw binary").collect()
     return {r.lang: bytes(r.raw) for r in sorted(found, key=lambda r: r.lang)}
 
 
+def _sample(keys: DataFrame) -> DataFrame:
+    """The first SAMPLE_TEXTS distinct ``keys`` (lang, _long, _key) of each language, short texts first.
+
+    Hashes are spread evenly, so a key's place can be foretold from the counts. Only keys
+    foretold within twice the sample are sorted, however many there are.
+    """
+    counts = keys.groupBy("lang").agg(F.count_if(~F.col("_long")).alias("_shorts"), F.count_if("_long").alias("_longs"))
+    share = F.col("_key") / F.lit(2.0 ** 64) + 0.5
+    foretold = F.when(F.col("_long"), F.col("_shorts") + share * F.col("_longs")).otherwise(share * F.col("_shorts"))
+    near = keys.join(F.broadcast(counts), "lang").where(foretold <= 2 * SAMPLE_TEXTS)
+    order = Window.partitionBy("lang").orderBy("_long", "_key")
+    return near.select("lang", "_key", F.row_number().over(order).alias("_place")).where(
+        F.col("_place") <= SAMPLE_TEXTS)
+
+
 def classify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text",
              min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to ``docs``.
