@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import ensure_context_checkpoint_dir
+
 # Dimensions up to this many rows are broadcast to every task; larger ones are shuffle-joined.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -22,6 +24,19 @@ def sized(dim: DataFrame, rows: int, max_broadcast_rows: int = DEFAULT_BROADCAST
     return F.broadcast(dim) if rows <= max_broadcast_rows else dim
 
 
+def settled(keys: DataFrame, rows: int, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """The aggregated side of a join, of ``rows`` rows at most, made ready so that skew does no harm.
+
+    Within the bound it is broadcast. Beyond it, it is written to the shared checkpoint folder
+    first: adaptive execution splits a hot key of the other side only if both sides come
+    straight from a shuffle on the join key.
+    """
+    if rows <= max_broadcast_rows:
+        return F.broadcast(keys)
+    ensure_context_checkpoint_dir(keys.sparkSession)
+    return keys.checkpoint()
+
+
 def adaptive_skew_join(spark) -> bool:
     """Whether adaptive execution will split skewed shuffle-join partitions in this session."""
     conf = spark.conf
@@ -47,7 +62,8 @@ def salted_lookup(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str,
     keep bucket 0, so the join result is exactly that of the plain lookup (inner or left).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    is_hot = F.col(natural).isin(hot) if hot else F.lit(False)
+    # Rows without a key match nothing, so they are spread as well.
+    is_hot = F.col(natural).isNull() | (F.col(natural).isin(hot) if hot else F.lit(False))
     left = df.withColumn("__salt", F.when(is_hot, F.pmod(F.xxhash64(*df.columns), F.lit(buckets)))
                          .otherwise(F.lit(0)).cast("int"))
     dim_hot = F.col("__nk").isin(hot) if hot else F.lit(False)
@@ -81,7 +97,7 @@ def lookup(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, key: s
 
 
 def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str,
-           null_aware: bool = True) -> DataFrame:
+           null_aware: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``df`` whose ``column`` is NOT IN ``other.other_column``.
 
     With ``null_aware`` (SQL rules): against an empty set every row is kept; if the set holds a
@@ -92,14 +108,14 @@ def not_in(df: DataFrame, column: str, other: DataFrame, other_column: str,
     With ``null_aware=False`` it is a plain left anti join: NULL keys are kept.
     """
     keys = other.select(F.col(other_column).alias("__k"))
+    stats = keys.agg(F.count(F.lit(1)).alias("n"), F.count("__k").alias("nn")).first()
     if null_aware:
-        stats = keys.agg(F.count(F.lit(1)).alias("n"), F.count("__k").alias("nn")).first()
         if stats["n"] == 0:
             return df
         if stats["nn"] < stats["n"]:
             return df.limit(0)
         df = df.where(F.col(column).isNotNull())
-    distinct_keys = keys.where(F.col("__k").isNotNull()).distinct()
+    distinct_keys = settled(keys.where(F.col("__k").isNotNull()).distinct(), stats["nn"], max_broadcast_rows)
     return df.join(distinct_keys, df[column] == distinct_keys["__k"], "left_anti")
 
 
@@ -110,9 +126,9 @@ def new_keys_only(batch: DataFrame, existing: DataFrame, keys: Sequence[str],
 
     Repeats inside the batch are kept; only keys already present are filtered. When the
     number of distinct keys has a known bound ``max_keys`` (a calendar's day count, say)
-    within the broadcast limit, the distinct keys are broadcast.
+    within the broadcast limit, the distinct keys are broadcast. Without one, the rows of
+    ``existing`` are counted as the bound.
     """
     present = existing.select(*keys).distinct()
-    if max_keys is not None:
-        present = sized(present, max_keys, max_broadcast_rows)
+    present = settled(present, existing.count() if max_keys is None else max_keys, max_broadcast_rows)
     return batch.join(present, list(keys), "left_anti")

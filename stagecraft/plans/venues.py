@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType)
 
 from ..functions.arrays import array_text, bracketed_text, first_element, pluck, spread
+from ..functions.dates import as_date
 from ..functions.text import split_item, strip_chars
 from ..operators.joins import (DEFAULT_BROADCAST_ROWS, adaptive_skew_join, hot_keys, salted_lookup,
-                               sized)
+                               settled)
 from ..operators.profiling import profile_tables
 from ..sources import files
 from ..workspace import new_folder
@@ -108,23 +109,46 @@ def enrich_events(events: DataFrame, venues: DataFrame, venue_rows: int | None =
     the bound; otherwise the join shuffles, and the partitions of popular venues are split
     by adaptive execution or, when its skew handling is off, salted (``salted_lookup``).
     """
-    one_each = distinct_documents(venues.select("id", "name", "En_Estado"))
     if venue_rows is None:
-        # The raw row count bounds the distinct count and is read from file metadata.
         venue_rows = venues.count()
-    named = one_each.select(F.col("id").alias("__vid"), F.col("name").alias("venue_name"),
-                            F.col("En_Estado").alias("venue_state"))
+    named = _one_name_each(venues, {"name": "venue_name", "En_Estado": "venue_state"}, venue_rows, max_broadcast_rows)
     left = events.select(F.col("id").alias("event_id"),
                          first_element("occurrences").getField("space").getField("id").alias("venue_id"))
     if venue_rows > max_broadcast_rows and not adaptive_skew_join(events.sparkSession):
         joined = salted_lookup(left, named, "venue_id", "__vid", ["venue_name", "venue_state"],
                                hot_keys(left, "venue_id"), how="left")
         return joined.select("event_id", "venue_id", "venue_name", "venue_state")
-    right = sized(named, venue_rows, max_broadcast_rows)
-    return (left.join(right, left["venue_id"] == right["__vid"], "left")
+    return (left.join(named, left["venue_id"] == named["__vid"], "left")
             .select("event_id", "venue_id", "venue_name", "venue_state"))
 
 
+def agenda(events: DataFrame, venues: DataFrame, venue_rows: int | None = None,
+           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Every occurrence of every event with its day, venue and owner, numbered from 1.
+
+    Documents delivered more than once count once. Events without occurrences give no row.
+    """
+    once = distinct_documents(events.select("id", "occurrences", "owner"))
+    o = F.col("_occurrence")
+    listed = once.select("id", F.col("owner.name").alias("owner_name"),
+                         F.posexplode("occurrences").alias("_place", "_occurrence")).select(
+        F.col("id").alias("event_id"), (F.col("_place") + 1).alias("occurrence_no"),
+        as_date(o["rule"]["startsOn"]).alias("starts_on"), o["space"]["id"].alias("venue_id"),
+        o["space"]["En_Estado"].alias("state"), o["rule"]["description"].alias("schedule"), "owner_name")
+    named = _one_name_each(venues, {"name": "venue_name"}, venue_rows, max_broadcast_rows)
+    return listed.join(named, listed["venue_id"] == named["__vid"], "left").select(
+        "event_id", "occurrence_no", "starts_on", "venue_id", "venue_name", "state", "schedule", "owner_name")
+
+
+def _one_name_each(venues: DataFrame, columns: dict[str, str], venue_rows: int | None,
+                   max_broadcast_rows: int) -> DataFrame:
+    """One row for each venue id (``__vid``), to be joined on the right."""
+    named = distinct_documents(venues.select("id", *columns)).select(
+        F.col("id").alias("__vid"), *[F.col(c).alias(name) for c, name in columns.items()])
+    # The raw row count bounds the distinct count and is read from file metadata.
+    return settled(named, venues.count() if venue_rows is None else venue_rows, max_broadcast_rows)
+
+
 def legacy_areas_text(docs: DataFrame) -> DataFrame:
     """The legacy text handling of areas: render ``[a, b]``, strip brackets, split on commas.
 
@@ -174,6 +198,11 @@ def enrich_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich_events(_events(spark, source_dir), _docs(spark, source_dir))
 
 
+def agenda_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every occurrence of every event with its day and venue."""
+    return agenda(_events(spark, source_dir), _docs(spark, source_dir))
+
+
 def venue_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The venue ids of every occurrence of each event, as one array."""
     return venue_ids(_events(spark, source_dir))

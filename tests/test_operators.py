@@ -207,3 +207,22 @@ def test_hot_keys_ignores_nulls_and_small_shares(spark):
     assert hot_keys(df, "k", min_share=0.05) == ["a"]
     assert set(hot_keys(df, "k", min_share=0.0)) == {"a", "b", *[f"k{i}" for i in range(9)]}
     assert len(hot_keys(df, "k", top=3, min_share=0.0)) == 3
+
+
+def test_hot_key_is_split_beyond_the_broadcast_bound(spark):
+    """A key with most of the rows is split over tasks, though the other side is aggregated."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    rows = spark.range(0, 80_000, 1, 8).selectExpr("if(id % 10 < 7, 0, id) AS k", "uuid() AS payload")
+    known = spark.range(1, 40_000).selectExpr("id AS k")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        kept = not_in(rows, "k", known, "k", max_broadcast_rows=0)
+        assert len(kept.collect()) == 56_000 + 12_000
+        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
