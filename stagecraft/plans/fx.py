@@ -9,6 +9,7 @@ split with no shuffle; only the published single file is written by one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,13 +129,21 @@ def load_warehouse(spark: SparkSession, staging_table: str, target_table: str,
     """Replace the warehouse FX table with converted staged quotes, then empty staging.
 
     Wholly empty staging is refused with ``EmptyStagingError`` before the target changes.
-    Staging is drained only after the write succeeded. Returns the target's rows.
+    The rows are written under a private name and swapped in, so a failed write leaves the target
+    as it was. Staging is drained last, unless rows arrived meanwhile. Returns the target's rows.
     """
     staged = spark.table(staging_table)
-    if not allow_empty and staged.limit(1).count() == 0:
+    staged_rows = staged.count()
+    if not allow_empty and staged_rows == 0:
         raise EmptyStagingError(f"{staging_table} is empty; refusing to replace {target_table}")
-    T.replace(to_warehouse_rows(staged), target_table)
-    T.drain(spark, [staging_table])
+    new = f"{target_table}__new_{uuid.uuid4().hex[:8]}"
+    try:
+        T.replace(to_warehouse_rows(staged), new)
+        T.swap_in(spark, {target_table: new})
+    except BaseException:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    T.drain_loaded(spark, {staging_table: staged_rows})
     return spark.table(target_table)
 
 

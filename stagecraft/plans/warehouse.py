@@ -231,7 +231,8 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
     ``staging`` maps ``stg_market``, ``stg_activity``, ``stg_fx`` and ``stg_news`` to table
     names. Every output is first written as ``<target_db>.__new_<name>``; only when all six
     writes succeeded are they swapped in and staging drained. Wholly empty staging is
-    refused before anything changes (unless ``allow_empty``). ``on_written`` is called with
+    refused before anything changes (unless ``allow_empty``). Staging that received rows during
+    the load is left as it is, for the next refresh. ``on_written`` is called with
     each output name after it is written.
 
     Returns ``(table_name, staged_rows, loaded_rows)``: the staged count read before
@@ -273,15 +274,15 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
             futures = [pool.submit(write, name, df) for name, df in facts.items()]
         for f in futures:
             f.result()
+        T.swap_in(spark, {f"{target_db}.{t}": new[t] for t in TARGETS})
     except BaseException:
         # Targets and staging are untouched; drop the private tables this run wrote.
         for name in sorted(attempted):
             spark.sql(f"DROP TABLE IF EXISTS {new[name]}")
         raise
 
-    T.swap_in(spark, {f"{target_db}.{t}": new[t] for t in TARGETS})
     if drain:
-        T.drain(spark, staging.values())
+        T.drain_loaded(spark, {staging[k]: n for k, n in staged_rows.items()})
 
     rows = [(t, staged_rows.get(FACT_SOURCES.get(t, ""), None), loaded[t]) for t in TARGETS]
     return spark.createDataFrame(rows, "table_name string, staged_rows bigint, loaded_rows bigint")

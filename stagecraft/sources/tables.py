@@ -68,21 +68,46 @@ def drain(spark: SparkSession, tables: Iterable[str]) -> None:
         spark.sql(f"TRUNCATE TABLE {t}")
 
 
+def drain_loaded(spark: SparkSession, loaded: Mapping[str, int]) -> bool:
+    """Empty staging tables after a full load, unless rows arrived since they were counted.
+
+    ``loaded`` maps each table to the rows the load found. If any table holds another number
+    now, none is emptied, so the next full load finds the new rows beside the old; returns
+    whether the tables were emptied. Writers should still pause for the emptying itself.
+    """
+    for table in loaded:
+        spark.catalog.refreshTable(table)
+    if any(row_count(spark, table) != rows for table, rows in loaded.items()):
+        return False
+    drain(spark, loaded)
+    return True
+
+
 def swap_in(spark: SparkSession, staged: Mapping[str, str]) -> None:
     """Make each staged table (value) the target (key).
 
-    The earlier target is first renamed aside, so at every moment either the old or the new
-    table is present under the target name; the old copies are dropped at the end. Tables are
-    renamed with their folders, so this is for unpartitioned tables: a partitioned table keeps
-    partition entries that point at its former folder.
+    The earlier target is first renamed aside and dropped only when all tables are in place. If
+    any rename fails, those already done are undone, so every target is back as it was. Tables
+    are renamed with their folders, so this is for unpartitioned tables: a partitioned table
+    keeps partition entries that point at its former folder.
     """
+    done: list[tuple[str, str]] = []
+
+    def rename(table: str, name: str) -> None:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {name}")
+        done.append((table, name))
+
     aside = []
-    for target, new in staged.items():
-        if spark.catalog.tableExists(target):
-            old = f"{target}__old_{uuid.uuid4().hex[:8]}"
-            spark.sql(f"ALTER TABLE {target} RENAME TO {old}")
-            aside.append(old)
-        spark.sql(f"ALTER TABLE {new} RENAME TO {target}")
+    try:
+        for target, new in staged.items():
+            if spark.catalog.tableExists(target):
+                aside.append(f"{target}__old_{uuid.uuid4().hex[:8]}")
+                rename(target, aside[-1])
+            rename(new, target)
+    except BaseException:
+        for table, name in reversed(done):
+            spark.sql(f"ALTER TABLE {name} RENAME TO {table}")
+        raise
     for old in aside:
         spark.sql(f"DROP TABLE {old}")
 

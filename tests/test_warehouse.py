@@ -90,3 +90,23 @@ def test_second_refresh_replaces_existing_targets(spark, small_dir):
     assert first == second == counts(spark, db)
     names = [t.name for t in spark.catalog.listTables(db)]
     assert not [n for n in names if "__old_" in n or n.startswith("__new_")]
+
+
+def test_failed_swap_restores_every_target(spark):
+    db = new_database(spark, "swap")
+    for name, value in {"a": 1, "b": 2, "new_a": 10}.items():
+        T.replace(spark.range(value, value + 1), f"{db}.{name}")
+    with pytest.raises(Exception, match="new_b"):
+        T.swap_in(spark, {f"{db}.a": f"{db}.new_a", f"{db}.b": f"{db}.new_b"})
+    assert {t.name: spark.table(f"{db}.{t.name}").first().id for t in spark.catalog.listTables(db)} == {
+        "a": 1, "b": 2, "new_a": 10}
+
+
+def test_rows_that_arrive_during_a_load_are_not_drained(spark):
+    table = f"{new_database(spark, 'arrivals')}.t"
+    T.replace(spark.range(5), table)
+    T.append(spark.range(5, 6), table)
+    assert not T.drain_loaded(spark, {table: 5})
+    assert spark.table(table).count() == 6
+    assert T.drain_loaded(spark, {table: 6})
+    assert spark.table(table).count() == 0
