@@ -34,8 +34,10 @@ def parse_timestamp(c, on_error: str = "null") -> Column:
 
 
 def as_date(c) -> Column:
-    """The calendar day of a timestamp (the time of day is dropped)."""
-    return F.to_date(_col(c))
+    """The calendar day of a timestamp, or of ISO text with or without a time; other text gives NULL."""
+    text = _col(c).cast("string")
+    return F.coalesce(F.when(text.rlike(ISO_DATE_PREFIX + r"\z"), text.try_cast("date")),
+                      F.to_date(parse_timestamp(text)))
 
 
 def iso_date_prefix(c) -> Column:

@@ -121,3 +121,12 @@ def test_functions_stay_in_codegen(spark):
     df = spark.createDataFrame([("4,1",)], "s string").select(parse_decimal("s"), parse_count("s"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_day_of_text_and_timestamps(spark):
+    from stagecraft.functions.dates import as_date
+
+    texts = ["2024-02-29", "2024-02-29T23:59:59", "2024-02-29 00:00:00.5", "2023-02-29", "2024-02-29x", "n/a", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [str(r[0]) for r in df.select(as_date("t")).collect()] == ["2024-02-29"] * 3 + ["None"] * 5
+    assert str(spark.sql("SELECT TIMESTAMP '2024-02-29 23:30:00' AS t").select(as_date("t")).first()[0]) == "2024-02-29"

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from stagecraft.plans import fx, reference_sql, sales, venues, warehouse
+from stagecraft.plans import fx, reference_sql, reports, sales, venues, warehouse
 from tests.oracle import assert_same
 
 JOBS = [
@@ -38,6 +38,11 @@ JOBS = [
     (sales.max_length_profile_job, "sales_max_length"),
     (sales.csv_round_trip_job, "sales_raw_rows"),
     (sales.jdbc_round_trip_job, "sales_staged"),
+    (sales.order_conflicts_job, "sales_order_conflicts"),
+    (reports.volume_by_calendar_job, "market_volume_by_calendar"),
+    (reports.prices_in_reais_job, "market_prices_in_reais"),
+    (reports.monthly_overview_job, "asset_monthly_overview"),
+    (venues.agenda_job, "venue_agenda"),
     (venues.export_profile_job, "venue_export_profile"),
     (venues.enrich_job, "venue_events_enriched"),
     (venues.venue_ids_job, "event_venue_ids"),
