@@ -1,8 +1,13 @@
-"""SentencePiece vocabularies applied as a unigram model, by Viterbi search over a moving window.
+"""SentencePiece vocabularies applied by Viterbi search over a moving window.
 
 The best segmentation of a text is searched from left to right. Only the states that a piece
 can still reach are kept. As soon as all paths that survive pass through one boundary, the ids
 before it are final and leave the window, so memory does not grow with the text.
+
+Unigram vocabularies take the path with the highest sum of scores. Byte-pair vocabularies, whose
+scores are ranks of merges, take the path on which merging any two neighbours' letters gives
+just these two pieces again. Exactly one path to each boundary does, and it is the one that
+merging the whole text would give.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ SPACE = "▁"
 MAX_REMEMBERED_WORDS = 600_000
 #: Characters of text handled at a time.
 BATCH_CHARS = 4_000_000
+#: Pairs of neighbours remembered per Python worker; at the bound the memory starts afresh.
+MAX_REMEMBERED_PAIRS = 2_000_000
 #: How much worse than the worst piece an unknown character is.
 _UNKNOWN_PENALTY = 10.0
 _CUT = "\0"
@@ -53,47 +60,79 @@ class PieceCodec:
             for letter in piece:
                 node = node.setdefault(letter, {})
             node[""] = entry
+        self._ranks = {p: s for p, (s, _) in scores.items()} if all(s.is_integer() for s, _ in scores.values()) else None
+        self._pairs: dict[tuple[str, str], bool] = {}
         self._longest = max(map(len, scores))
         self._unknown = min(s for s, _ in scores.values()) - _UNKNOWN_PENALTY
         # Paths meet before every space after a word if no piece spans such a place.
         self._meets = not any(SPACE in p.lstrip(SPACE) for p in scores)
+        self._meets_at_lines = not any("\n" in p for p in scores)
         self._known: dict[str, bytes] = {}
         self._max = max_words
 
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of ``text`` (spaces already replaced) in runs, each as soon as it is final."""
         # For each boundary of the window: score, boundary before it, id (-1: unknown character).
-        window: dict[int, tuple[float, int, int]] = {0: (0.0, -1, 0)}
+        window: dict[int, tuple[float, int, int]] = {0: (0.0, 0, 0)}
         done = reach = 0
         for i in range(len(text)):
-            if i == reach and i > done:
-                yield self._path(window, text, done, i)
-                window, done = {i: (0.0, -1, 0)}, i
-            elif i - done >= 4 * self._longest and (i - done) % self._longest == 0:
-                meet = self._meeting(window, i, done)
-                if meet > done:
-                    yield self._path(window, text, done, meet)
-                    window = {at: s for at, s in window.items() if at >= meet}
-                    done = meet
+            if i - done >= self._longest:
+                if i == reach:
+                    yield self._path(window, text, done, i)
+                    window, done = {i: window[i]}, i
+                elif i - done >= 4 * self._longest and (i - done) % self._longest == 0:
+                    meet = self._meeting(window, i, done)
+                    if meet > done:
+                        yield self._path(window, text, done, meet)
+                        window = {at: s for at, s in window.items() if at >= meet}
+                        done = meet
             if i not in window:
                 continue
-            base, single, node = window[i][0], False, self._tree
+            base, before, _ = window[i]
+            last, single, node = text[before:i], False, self._tree
             for end in range(i + 1, min(i + self._longest, len(text)) + 1):
                 node = node.get(text[end - 1])
                 if node is None:
                     break
-                if "" in node:
-                    score, piece = node[""]
-                    single |= end == i + 1
-                    if end not in window or base + score > window[end][0]:
-                        window[end] = (base + score, i, piece)
-                        reach = max(reach, end)
+                if "" not in node:
+                    continue
+                if end == i + 1:
+                    single = True
+                score, piece = node[""]
+                if end not in window:
+                    better = self._ranks is None or self._stay_apart(last, text[i:end])
+                else:
+                    better = self._ranks is None and base + score > window[end][0]
+                if better:
+                    window[end] = (base + score, i, piece)
+                    if end > reach:
+                        reach = end
             if not single and (i + 1 not in window or base + self._unknown > window[i + 1][0]):
                 window[i + 1] = (base + self._unknown, i, -1)
                 reach = max(reach, i + 1)
         if len(text) > done:
             yield self._path(window, text, done, len(text))
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the letters of both pieces gives just these two (``left`` may be empty)."""
+        known = self._pairs.get((left, right))
+        if known is None:
+            if len(self._pairs) >= MAX_REMEMBERED_PAIRS:
+                self._pairs = {}
+            known = self._pairs[left, right] = self._merged(left + right) == [p for p in (left, right) if p]
+        return known
+
+    def _merged(self, letters: str) -> list[str]:
+        """The pieces left when the best-ranked neighbours, leftmost first, are merged until none can be."""
+        parts = list(letters)
+        while True:
+            ranked = [(self._ranks[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
+                      if a + b in self._ranks]
+            if not ranked:
+                return parts
+            i = -max(ranked)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+
     def _path(self, window: dict, text: str, start: int, end: int) -> list[int]:
         ids: list[int] = []
         while end > start:
@@ -151,7 +190,7 @@ class PieceCodec:
         text = text[0] + text[1:].replace(SPACE, _CUT + SPACE)
         while SPACE + _CUT + SPACE in text:
             text = text.replace(SPACE + _CUT + SPACE, SPACE + SPACE)
-        return text
+        return text.replace("\n", f"{_CUT}\n{_CUT}") if self._meets_at_lines else text
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` spell, without the space put in front."""

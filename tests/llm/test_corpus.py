@@ -66,6 +66,15 @@ def test_pieces_decode_to_the_text_and_match_a_whole_search(spark):
     assert pieces.encode_pieces(_docs(spark, TEXTS), tokenizer_path("piece_bpe_32k.model")).where("same").count() == len(TEXTS)
 
 
+def test_byte_pair_pieces_equal_the_library_ids():
+    from sentencepiece import SentencePieceProcessor
+
+    path, rng = tokenizer_path("piece_bpe_32k.model"), random.Random(11)
+    texts = [t for t in TEXTS if t] + ["".join(rng.choices("aexthn  0=-\n\té日🙂", k=rng.randint(1, 60))) for _ in range(2000)]
+    found = pieces.PieceCodec(path).encode(texts)
+    assert [ids.tolist() for ids in found] == SentencePieceProcessor(model_file=path).encode(texts)
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
