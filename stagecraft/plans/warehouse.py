@@ -18,7 +18,7 @@ Scale notes
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -225,7 +225,8 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
                       calendar: Calendar = DEFAULT_CALENDAR, drain: bool = True,
                       allow_empty: bool = False,
                       on_written: Callable[[str], None] | None = None,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                      partition_by_date: Collection[str] = ()) -> DataFrame:
     """Rebuild both dimensions and all four facts from the staging tables, then drain them.
 
     ``staging`` maps ``stg_market``, ``stg_activity``, ``stg_fx`` and ``stg_news`` to table
@@ -235,6 +236,9 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
     the load is left as it is, for the next refresh. ``on_written`` is called with
     each output name after it is written.
 
+    The facts named in ``partition_by_date`` are laid out in one folder per date id. Each version
+    of them has its own folder under the database's, and earlier versions' files stay there.
+
     Returns ``(table_name, staged_rows, loaded_rows)``: the staged count read before
     draining (NULL for dimensions) and the loaded count of the written table.
     """
@@ -249,7 +253,12 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
 
     def write(name: str, df: DataFrame) -> None:
         attempted.add(name)
-        T.replace(df, new[name])
+        if name in partition_by_date:
+            # Rebalancing puts each date into few files and still splits a date that has most rows.
+            T.replace(df.hint("rebalance", F.col("date_id")), new[name], ["date_id"],
+                      T.run_folder(spark, f"{target_db}.{name}"))
+        else:
+            T.replace(df, new[name])
         loaded[name] = spark.table(new[name]).count()
         if on_written is not None:
             on_written(name)

@@ -23,15 +23,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def replace(df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> None:
+def replace(df: DataFrame, table: str, partition_by: Sequence[str] | None = None,
+            path: str | None = None) -> None:
     """Replace ``table`` with the rows of ``df`` (a full refresh).
 
     ``partition_by`` lays the table out in one folder per value of those columns, so readers
     filtering on them (a date id, say) skip the other folders; partition columns come last
-    in the table's schema. (``swap_in`` renames tables, so it is meant for unpartitioned
-    ones.)
+    in the table's schema. With ``path`` the files lie in that folder whatever the table is
+    called, as ``swap_in`` needs for partitioned tables; dropping the table keeps them.
     """
     writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
@@ -87,9 +90,9 @@ def swap_in(spark: SparkSession, staged: Mapping[str, str]) -> None:
     """Make each staged table (value) the target (key).
 
     The earlier target is first renamed aside and dropped only when all tables are in place. If
-    any rename fails, those already done are undone, so every target is back as it was. Tables
-    are renamed with their folders, so this is for unpartitioned tables: a partitioned table
-    keeps partition entries that point at its former folder.
+    any rename fails, those already done are undone, so every target is back as it was. A
+    managed table's folder is renamed with it, but its partition entries still point at the former
+    one, so a partitioned table must have a folder of its own (``replace`` with ``path``).
     """
     done: list[tuple[str, str]] = []
 
@@ -112,6 +115,12 @@ def swap_in(spark: SparkSession, staged: Mapping[str, str]) -> None:
         spark.sql(f"DROP TABLE {old}")
 
 
+def run_folder(spark: SparkSession, table: str) -> str:
+    """A fresh folder for one version of ``table`` (``database.name``), inside its database's folder."""
+    database, name = table.rsplit(".", 1)
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/versions/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def row_count(spark: SparkSession, table: str) -> int:
     """The row count of a catalog table."""
     return spark.table(table).count()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from stagecraft.plans import incremental
 from stagecraft.plans import warehouse as W
 from stagecraft.sources import tables as T
 from stagecraft.workspace import new_database
@@ -110,3 +111,47 @@ def test_rows_that_arrive_during_a_load_are_not_drained(spark):
     assert spark.table(table).count() == 6
     assert T.drain_loaded(spark, {table: 6})
     assert spark.table(table).count() == 0
+
+
+def test_partitioned_facts_are_replaced_and_read_by_range(spark, small_dir):
+    db = new_database(spark, "t_dw_parts")
+    plain = new_database(spark, "t_dw_plain")
+    W.refresh_warehouse(spark, staging_copies(spark, small_dir, plain), plain)
+    for _ in range(2):
+        W.refresh_warehouse(spark, staging_copies(spark, small_dir, db), db, partition_by_date=["fact_market"])
+        found, wanted = spark.table(f"{db}.fact_market"), spark.table(f"{plain}.fact_market")
+        assert found.count() == wanted.count() and found.select(wanted.columns).exceptAll(wanted).count() == 0
+    inside = found.where("date_id BETWEEN 4018 AND 4383")
+    assert inside.count() == wanted.where("date_id BETWEEN 4018 AND 4383").count() > 0
+    assert "PartitionFilters: [isnotnull(date_id" in inside._jdf.queryExecution().toString()
+
+
+def test_batch_that_failed_part_way_is_loaded_again_without_repeats(spark, small_dir):
+    db = new_database(spark, "t_batches")
+    staging = staging_copies(spark, small_dir, db)
+
+    def fail(name):
+        if name == "fact_activity":
+            raise RuntimeError("made-up failure")
+
+    with pytest.raises(RuntimeError, match="made-up"):
+        incremental.load_batch(spark, staging, db, 1, on_written=fail)
+    incremental.load_batch(spark, staging, db, 1)
+    plain = new_database(spark, "t_batches_plain")
+    W.refresh_warehouse(spark, staging_copies(spark, small_dir, plain), plain)
+    tables = ["dim_asset", *W.FACT_SOURCES]
+    first = {t: spark.table(f"{db}.{t}").count() for t in tables}
+    assert first == {t: spark.table(f"{plain}.{t}").count() for t in tables}
+    assert all(spark.table(t).count() == 0 for t in staging.values())
+
+    incremental.load_batch(spark, staging, db, 1)  # already loaded and drained: nothing to do
+    with pytest.raises(W.EmptyStagingError):
+        incremental.load_batch(spark, staging, db, 2)
+    staging = staging_copies(spark, small_dir, db)
+    incremental.load_batch(spark, staging, db, 2)
+    second = {t: spark.table(f"{db}.{t}").count() for t in tables}
+    assert second == {t: n if t in ("dim_asset", "fact_fx") else 2 * n for t, n in first.items()}
+    staging = staging_copies(spark, small_dir, db)
+    T.append(spark.read.parquet(f"{small_dir}/stg_fx.parquet").limit(1), staging["stg_fx"])
+    with pytest.raises(ValueError, match="already loaded"):  # other rows than those of that batch
+        incremental.load_batch(spark, staging, db, 1)
