@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .labelled_pages import MARK, labelled_pages
 
 #: Elements whose content is never text of the page.
-_HIDDEN = "script|style|head|template|noscript|svg|iframe|object|textarea|title"
+_HIDDEN = "script|style|template|noscript|svg|iframe|object|textarea|title"
 #: Elements that stand within a line of text.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr".split())
@@ -31,8 +31,9 @@ _ENDS = {"p": {"p"}, "li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "t
          "option": {"option"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}}
 #: Elements across which such an end does not reach.
 _HOLDS = frozenset("table ul ol dl select div section article main aside nav header footer form blockquote".split())
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^>"'])*"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}(?<=/)>|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")

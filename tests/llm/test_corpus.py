@@ -140,6 +140,15 @@ def test_main_text_on_held_out_pages():
     assert right >= 0.85 * len(pages)
 
 
+def test_open_head_and_self_closed_drawing_hide_no_text():
+    page = ('<html><head><meta charset="utf-8"><title>Name</title><style>p {}</style>'
+            '<body><p>One <svg viewBox="0 0 1 1"/> two.</p><svg><text>drawn</text></svg><p>Three.</p></body></html>')
+    assert [text for _, text, _ in main_text.blocks(page)] == ["One two.", "Three."]
+    labeller = main_text.train()
+    for full in (p.replace(MARK, "") for p in labelled_pages(2, seed=9)):
+        assert labeller.main_blocks(full.replace("</head>", "")) == labeller.main_blocks(full) != []
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     points = np.random.default_rng(1).normal(size=(3000, 8))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(3000, None), (3001, [0.0] * 8), (3002, [float("nan")] * 8)]
