@@ -1,10 +1,11 @@
 """Document fingerprints that tell which passages differ: invertible Bloom lookup sketches.
 
-A text is cut into passages where its own words say so, so an edit changes only passages near it.
+A text is cut into short paragraphs where its own words say so, so an edit changes only passages near it.
 Each passage's digest goes to one cell in each of three tables; a cell keeps the signed number
 of its digests and their exclusive or. Subtracting two sketches leaves only digests that
 one text has and the other lacks. Peeling takes them out: a cell with one digest shows it, and
-removing it from its other cells lays more of them bare. If cells remain, larger tables are tried.
+removing it from its other cells lays more of them bare. The tables grow with the number of
+passages. If cells remain after peeling, larger tables are tried.
 
 Everything is built from Spark's own functions and stays within the row.
 """
@@ -16,15 +17,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Cells of each of the three tables: in the fingerprint, then for the retries.
-TABLE_CELLS = (16, 32, 64, 512)
-#: A text is cut into 6 to 12 passages on average.
-_LEAST_PASSAGES = 6
+#: Passages have about ``2 ** _PARAGRAPH`` words, however long the text is.
+_PARAGRAPH = 5
+#: Texts too short for so many paragraphs are cut finer.
+_LEAST_PASSAGES = 8
 _WORD_CHARS = 6
+#: Longer words are taken letter by letter, as in scripts without spaces.
+_LONGEST_WORD = 30
+#: Passages of more than so many times the usual length are cut again.
+_TOO_LONG = 4
+#: Growth of the tables for the retries.
+_GROWTH = (1, 4, 16)
+_LEAST_CELLS = 16
 _KEY_BITS = 40
 _KEY = (1 << _KEY_BITS) - 1
 #: Rounds of peeling; each takes out all digests that lie bare.
-_ROUNDS = 12
+_ROUNDS = 30
 #: Rows of a run of neighbouring documents, and runs at most.
 _RUN_ROWS, _RUNS = 2000, 4096
 
@@ -43,117 +51,158 @@ def _confirmed(key: Column) -> Column:
     return F.shiftleft(F.xxhash64(key).bitwiseAND(F.lit((1 << 23) - 1)), _KEY_BITS).bitwiseOR(key)
 
 
-def passages(text: Column, level: Column) -> Column:
-    """Distinct digests of the passages of ``text``, of about ``2 ** level`` words each.
+def _words(text: Column) -> Column:
+    """The words of a text; very long ones letter by letter."""
+    return _let(F.split(text, r"\s+"), lambda words: F.when(
+        F.exists(words, lambda w: F.length(w) > _LONGEST_WORD), F.flatten(F.transform(words, lambda w: F.when(
+            F.length(w) > _LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))).otherwise(words))
 
-    A passage ends at a pair of neighbouring words whose hash ends in ``level`` zero bits.
+
+def _stretches(ends: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of the place before each stretch and of its last place, from the sorted last places."""
+    return F.transform(ends, lambda end, j: use(F.coalesce(F.get(ends, j - 1), F.lit(0)), end))
+
+
+def _passages(words: Column, pairs: Column, level: Column) -> Column:
+    """Distinct digests of the passages of about ``2 ** level`` words each.
+
+    A passage ends at a pair of neighbouring words whose hash ends in ``level`` zero bits. One
+    that gets too long, as in repeated text, also ends at pairs with the least hash around.
     """
-    def cut(words: Column) -> Column:
+    def least(size: Column, i: Column) -> Column:
+        half = F.floor(size / 2).cast("int")
+        return F.get(pairs, i - 1) == F.array_min(F.slice(pairs, F.greatest(F.lit(1), i - half), size + 1))
+
+    def cut(size: Column) -> Column:
         last = F.size(words)
-        ends = _let(F.pow(F.lit(2.0), level).cast("bigint") - 1, lambda mask: F.filter(
-            F.sequence(F.lit(1), last), lambda i: (i == last) | (F.xxhash64(
-                F.get(words, i - 1), F.get(words, i)).bitwiseAND(mask) == 0)))
-        return _let(ends, lambda e: F.array_distinct(F.transform(e, lambda end, j: _let(
-            F.coalesce(F.get(e, j - 1), F.lit(0)), lambda start: _digest(F.slice(words, start + 1, end - start))))))
+        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (i == last) | (
+            F.get(pairs, i - 1).bitwiseAND((size - 1).cast("bigint")) == 0))
+        return _let(ends, lambda e: F.flatten(_stretches(e, lambda start, end: F.when(
+            end - start <= _TOO_LONG * size, F.array(end)).otherwise(F.filter(
+                F.sequence(start + 1, end), lambda i: (i == end) | least(size, i))))))
 
-    return F.when(F.length(text) == 0, F.array().cast("array<bigint>")).otherwise(
-        _let(F.split(text, r"\s+"), cut))
+    return _let(_let(F.pow(F.lit(2.0), level).cast("int"), cut), lambda e: F.array_distinct(_stretches(
+        e, lambda start, end: _digest(F.slice(words, start + 1, end - start)))))
 
 
-def _cell(digest: Column, table: int, cells: int) -> Column:
-    """The cell of a digest in a table."""
-    return F.shiftright(digest, 13 * table).bitwiseAND(F.lit(cells - 1)).cast("int")
+def _level(text: Column) -> Column:
+    """Doublings of the passage length for a text's length."""
+    return F.least(F.lit(_PARAGRAPH), F.greatest(F.lit(0), F.floor(F.log2(
+        F.greatest(F.length(text), F.lit(1)) / (_WORD_CHARS * _LEAST_PASSAGES))).cast("int")))
 
 
-def sketch(digests: Column, cells: int) -> Column:
-    """Cells ``n`` (number) and ``x`` (exclusive or) of three tables, one after the other."""
-    def fill(table: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda c: _let(
-            F.filter(digests, lambda d: _cell(d, table, cells) == c),
-            lambda own: F.struct(F.size(own).alias("n"), F.aggregate(
-                own, F.lit(0).cast("bigint"), lambda a, d: a.bitwiseXOR(d)).alias("x"))))
+def marks(text: Column) -> Column:
+    """Passage digests of a text at the level of its length and at all above, up to paragraphs.
 
-    return F.concat(*(fill(t) for t in range(3)))
+    So any two texts have a level in common.
+    """
+    def at_levels(words: Column, pairs: Column) -> Column:
+        return F.transform(F.sequence(_level(text), F.lit(_PARAGRAPH)), lambda level: F.when(
+            F.length(text) == 0, F.array().cast("array<bigint>")).otherwise(_passages(words, pairs, level)))
 
+    return F.struct(_level(text).alias("level"), _let(_words(text), lambda words: _let(
+        F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))),
+        lambda pairs: at_levels(words, pairs))).alias("parts"))
 
-def differing(one: Column, other: Column, cells: int) -> Column:
-    """Digests that only one of two sketches holds; null if peeling leaves cells over."""
-    left = F.zip_with(one, other, lambda a, b: F.struct(
-        (a["n"] - b["n"]).alias("n"), a["x"].bitwiseXOR(b["x"]).alias("x")))
 
-    def bare(sketched: Column) -> Column:
-        return F.array_distinct(F.filter(sketched, lambda c: (F.abs(c["n"]) == 1) & (
-            c["x"] == _confirmed(c["x"].bitwiseAND(F.lit(_KEY))))))
+def _entries(digests: Column, cells: Column) -> Column:
+    """What signed digests (n, x) add to their cells of three tables, numbered one after the other."""
+    return F.flatten(F.transform(digests, lambda d: F.array(*(F.struct(
+        (F.xxhash64(d["x"], F.lit(t)).bitwiseAND((cells - 1).cast("bigint")) + t * cells).alias("c"),
+        d["n"].alias("n"), d["x"].alias("x")) for t in range(3)))))
 
-    def remove(sketched: Column, taken: Column) -> Column:
-        def from_table(table: int) -> Column:
-            return F.transform(F.slice(sketched, table * cells + 1, cells), lambda cell, place: F.aggregate(
-                F.filter(taken, lambda d: _cell(d["x"], table, cells) == place), cell, lambda c, d: F.struct(
-                    (c["n"] - d["n"]).alias("n"), c["x"].bitwiseXOR(d["x"]).alias("x"))))
-        return F.concat(*(from_table(t) for t in range(3)))
 
-    none = F.array().cast("array<bigint>")
-    start = F.struct(left.alias("cells"), none.alias("found"))
+def _summed(entries: Column) -> Column:
+    """One entry for each cell that is not empty, in order."""
+    def add(one: Column, other: Column) -> Column:
+        return F.struct(one["c"].alias("c"), (one["n"] + other["n"]).alias("n"), one["x"].bitwiseXOR(other["x"]).alias("x"))
 
-    def step(state: Column, _: Column) -> Column:
-        return _let(bare(state["cells"]), lambda taken: F.when(F.size(taken) == 0, state).otherwise(F.struct(
-            remove(state["cells"], taken).alias("cells"),
-            F.concat(state["found"], F.transform(taken, lambda d: d["x"])).alias("found"))))
+    def by_cell(entries: Column) -> Column:
+        ends = F.filter(F.transform(entries, lambda _, i: i + 1), lambda i: ~F.get(entries, i)["c"].eqNullSafe(
+            F.get(entries, i - 1)["c"]))
+        return _let(ends, lambda e: _stretches(e, lambda start, end: F.when(
+            end - start == 1, F.get(entries, start)).otherwise(F.aggregate(
+                F.slice(entries, start + 2, end - start - 1), F.get(entries, start), add))))
 
-    peeled = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step)
-    return _let(peeled, lambda p: F.when(~F.exists(p["cells"], lambda c: (c["n"] != 0) | (c["x"] != 0)), p["found"]))
+    return F.filter(_let(F.sort_array(entries), by_cell), lambda c: (c["n"] != 0) | (c["x"] != 0))
 
 
-def _level(text: Column) -> Column:
-    """Doublings of the passage length for a text's length."""
-    return F.greatest(F.lit(0), F.floor(F.log2(
-        F.greatest(F.length(text), F.lit(1)) / (_WORD_CHARS * _LEAST_PASSAGES)))).cast("int")
+def _signed(digests: Column) -> Column:
+    return F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("x")))
 
 
-def marks(text: Column) -> Column:
-    """Passage digests of a text at the level of its length and at the next.
+def sketch(digests: Column, cells: Column) -> Column:
+    """The filled cells of three tables of ``cells`` cells: place ``c``, number ``n`` and exclusive or ``x``."""
+    return _summed(_entries(_signed(digests), cells))
 
-    With two levels, texts whose lengths lie on either side of a step can be compared.
-    """
-    return _let(_level(text), lambda level: F.struct(
-        level.alias("level"), passages(text, level).alias("fine"), passages(text, level + 1).alias("coarse")))
+
+def _minus(entries: Column) -> Column:
+    return F.transform(entries, lambda e: e.withField("n", -e["n"]))
+
+
+def differing(one: Column, other: Column, cells: Column) -> Column:
+    """Digests that only one of two sketches holds; null if peeling leaves cells over."""
+    def bare(sketched: Column) -> Column:
+        return F.array_distinct(F.transform(F.filter(sketched, lambda c: (F.abs(c["n"]) == 1) & (
+            c["x"] == _confirmed(c["x"].bitwiseAND(F.lit(_KEY))))), lambda c: F.struct(c["n"].alias("n"), c["x"].alias("x"))))
+
+    start = F.struct(_summed(F.concat(one, _minus(other))).alias("cells"), F.array().cast("array<bigint>").alias("found"))
+
+    def step(state: Column, _: Column) -> Column:
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(_let(bare(state["cells"]), lambda taken: F.when(
+            F.size(taken) == 0, state).otherwise(F.struct(
+            _summed(F.concat(state["cells"], _minus(_entries(taken, cells)))).alias("cells"),
+            F.concat(state["found"], F.transform(taken, lambda d: d["x"])).alias("found")))))
+
+    peeled = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, step)
+    return _let(peeled, lambda p: F.when(F.size(p["cells"]) == 0, p["found"]))
+
+
+def _table_cells(digests: Column) -> Column:
+    """Cells of a table: a power of two, no less than the digests."""
+    return F.greatest(F.lit(_LEAST_CELLS), F.pow(F.lit(2.0), F.ceil(F.log2(
+        F.greatest(F.size(digests), F.lit(1)).cast("double")))).cast("int"))
 
 
 def prints(marked: Column) -> Column:
-    """The fingerprint of a text from its ``marks``: the digests and a sketch of them at both levels."""
+    """The fingerprint of a text from its ``marks``: the digests and a sketch of them at each level."""
     def at(digests: Column) -> Column:
-        return F.struct(digests.alias("digests"), sketch(digests, TABLE_CELLS[0]).alias("cells"))
-    return _let(marked, lambda m: F.struct(
-        m["level"].alias("level"), at(m["fine"]).alias("fine"), at(m["coarse"]).alias("coarse")))
+        return _let(_table_cells(digests), lambda n: F.struct(
+            digests.alias("digests"), n.alias("size"), sketch(digests, n).alias("cells")))
+    return _let(marked, lambda m: F.struct(m["level"].alias("level"), F.transform(m["parts"], at).alias("parts")))
 
 
 def as_text(found: Column) -> Column:
-    """A fingerprint in letters: level, then for both sketches the passages and the filled cells."""
+    """A fingerprint in letters: level, then for each sketch the passages, the table size and the filled cells."""
     def cells(part: Column) -> Column:
-        filled = F.transform(part["cells"], lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(
-            F.concat(c["n"].cast("string"), F.lit("."), F.lower(F.hex(c["x"])))))
-        return F.concat(F.size(part["digests"]).cast("string"), F.lit(":"), F.array_join(filled, ","))
-    return F.concat_ws("/", found["level"].cast("string"), cells(found["fine"]), cells(found["coarse"]))
+        filled = F.transform(part["cells"], lambda c: F.concat_ws(
+            ".", c["c"].cast("string"), c["n"].cast("string"), F.lower(F.hex(c["x"]))))
+        return F.concat_ws(":", F.size(part["digests"]).cast("string"), part["size"].cast("string"), F.array_join(filled, ","))
+    return F.concat_ws("/", found["level"].cast("string"), F.transform(found["parts"], cells))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of passages that two fingerprints have in common, 0 to 1.
+    """Share of passages that two fingerprints have in common, 0 to 1, at the coarser of their levels.
 
-    The sketches are subtracted and peeled; if that fails, larger ones are made. Fingerprints two
-    levels apart (texts of very different length) have nothing in common. Two empty texts are alike.
+    The sketches are subtracted and peeled; if that fails, larger ones are made, and at last the
+    digests themselves are compared. Two empty texts are alike.
     """
+    def sized(part: Column, size: Column) -> Column:
+        return F.when(part["size"] == size, part["cells"]).otherwise(sketch(part["digests"], size))
+
     def compare(a: Column, b: Column) -> Column:
         total = F.size(a["digests"]) + F.size(b["digests"])
-        tries = [differing(a["cells"], b["cells"], TABLE_CELLS[0])]
-        tries += [differing(sketch(a["digests"], n), sketch(b["digests"], n), n) for n in TABLE_CELLS[1:]]
-        lost = F.coalesce(*(_let(t, lambda d: F.when(d.isNotNull(), F.size(d))) for t in tries), total)
+        tries = [_let(F.greatest(a["size"], b["size"]) * n, lambda size: differing(
+            sized(a, size), sized(b, size), size)) for n in _GROWTH]
+        lost = F.size(F.coalesce(*tries, F.concat(
+            F.array_except(a["digests"], b["digests"]), F.array_except(b["digests"], a["digests"]))))
         return F.when(total == 0, F.lit(1.0)).otherwise(1 - lost / total)
 
-    apart = one["level"] - other["level"]
-    pair = F.when(apart == 0, F.struct(one["fine"].alias("a"), other["fine"].alias("b"))).when(
-        apart == 1, F.struct(one["fine"].alias("a"), other["coarse"].alias("b"))).when(
-        apart == -1, F.struct(one["coarse"].alias("a"), other["fine"].alias("b")))
-    return F.coalesce(_let(pair, lambda p: F.when(p.isNotNull(), compare(p["a"], p["b"]))), F.lit(0.0))
+    def part(found: Column, level: Column) -> Column:
+        return F.get(found["parts"], level - found["level"])
+
+    level = F.greatest(one["level"], other["level"])
+    return _let(F.struct(part(one, level).alias("a"), part(other, level).alias("b")), lambda p: compare(p["a"], p["b"]))
 
 
 def _bounds_below(value: Column, bounds: list[int]) -> Column:

@@ -176,6 +176,22 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert all(r.edited > 0.5 and r.next < 0.3 for r in found[1:40])
 
 
+def test_small_edits_leave_most_of_a_text_alike(spark):
+    rng = random.Random(4)
+    long = [f"w{rng.randrange(5000)}" for _ in range(8000)]
+    letters = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(3000))
+    periodic = "the same words again and again " * 200
+    pairs = [(" ".join(long), " ".join("edited" if i % 500 == 250 else w for i, w in enumerate(long)), 0.85),
+             (letters, letters[:1500] + "x" + letters[1500:], 0.9),
+             ("again " * 3000, "again " * 2000 + "and now for something else", 0.2),
+             (periodic, "but " + periodic, 0.3),
+             (" ".join(long[:60]), " ".join(long[:1000]), 0.01)]
+    rows = spark.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(pairs)], "i int, a string, b string")
+    found = rows.select("i", fingerprints.likeness(*(
+        fingerprints.prints(fingerprints.marks(F.col(c))) for c in "ab")).alias("alike")).orderBy("i").collect()
+    assert all(r.alike >= least for r, (_, _, least) in zip(found, pairs, strict=True)), found
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = sharding.assign_shards(spark.range(1003), "id", 7, points=16).toPandas()
     counts = rows.groupby("shard").slot.agg(["count", "max", "nunique"])
