@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
-from . import fingerprints, id_store, language, main_text, near_copies, neighbours, packing, pieces, sharding, toxicity
+from . import (centroids, filter_audit, fingerprints, id_store, language, main_text, mixture, near_copies, neighbours,
+               packing, pieces, sharding, toxicity)
+from .tables import saved
 from .token_ids import tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -100,3 +104,28 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     encoded = pieces.encode_pieces(
         _table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("piece_bpe_32k.model"))
     return encoded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), F.col("same").alias("round_trip"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove for each language, in each of their 120 orders."""
+    return filter_audit.audit(filter_audit.count_by_faults(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels")))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents so that sources weigh 1, 2, 3 in turn, none at more than three times its size."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    docs = saved(_table(spark, folder, "documents").select("doc_id", "source", words.alias("size")), "sizes")
+    return mixture.mix(docs, mixture.source_targets(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all vectors in 16 clusters, with the sums of squared distances and each centroid's checksum."""
+    found, means = centroids.cluster(_table(spark, folder, "embeddings"))
+    sums = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())  # a row for each cluster
+    clusters = spark.createDataFrame(
+        [(c, n, sum(sums.values()), hashlib.sha256(",".join(map(str, means[c].tolist())).encode()).hexdigest())
+         for c, n in sums.items()], "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
