@@ -24,7 +24,7 @@ from ..operators.keys import with_dense_ids
 from .tables import saved
 
 #: Documents that are rounded in one group.
-BLOCK = 50_000
+BLOCK = 4_000
 #: A source of few documents draws again, so many times at most, until its words are this near to its target.
 TRIES, NEAR = 50, 0.001
 
