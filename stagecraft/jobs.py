@@ -40,6 +40,10 @@ JOBS: dict[str, Job] = {
     "market-volume-by-calendar": reports.volume_by_calendar_job,
     "market-prices-in-reais": reports.prices_in_reais_job,
     "asset-monthly-overview": reports.monthly_overview_job,
+    "asset-price-sources": reports.price_sources_job,
+    "active-assets": reports.active_assets_job,
+    "venue-places": venues.typed_places_job,
+    "venue-document-structure": venues.document_structure_job,
     "venue-agenda": venues.agenda_job,
     "venue-export-profile": venues.export_profile_job,
     "venue-events-enrich": venues.enrich_job,

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date_prefix, parse_timestamp
 from ..functions.text import is_blank, parse_decimal
-from ..operators.calendar import DEFAULT_CALENDAR, Calendar
+from ..operators.calendar import DEFAULT_CALENDAR, Calendar, date_spine
 from ..sources import files, jdbc
 from ..sources import tables as T
 from ..sources.http import Window, date_windows, read_period, read_windows
@@ -115,13 +116,14 @@ def refine_file(spark: SparkSession, raw_path: str, silver_dir: str, gold_file:
     """Raw quote CSV -> refined CSV part files in ``silver_dir`` -> one published ``gold_file``.
 
     The raw file is read with a declared all-text schema. Silver is written in parallel and
-    keeps its data; gold is one CSV with a header, replaced on a rerun. Returns the gold rows.
+    keeps its data; gold is one CSV with a header and the same rows, replaced on a rerun.
+    Returns the silver rows, which many tasks can read.
     """
-    raw = files.read_csv(spark, raw_path, FX_RAW_SCHEMA, multiLine="false")
+    raw = files.read_csv(spark, raw_path, FX_RAW_SCHEMA)
     files.write_csv(refine_fx(raw), silver_dir)
     silver = files.read_csv(spark, silver_dir, FX_REFINED_SCHEMA)
     files.export_csv(silver, gold_file)
-    return files.read_csv(spark, gold_file, FX_REFINED_SCHEMA)
+    return silver
 
 
 def load_warehouse(spark: SparkSession, staging_table: str, target_table: str,
@@ -147,6 +149,38 @@ def load_warehouse(spark: SparkSession, staging_table: str, target_table: str,
     return spark.table(target_table)
 
 
+def load_arrived(spark: SparkSession, staging_table: str, target_table: str,
+                 on_claimed: Callable[[], None] | None = None) -> int | None:
+    """Append what is staged now to the warehouse FX table, while new quotes keep arriving.
+
+    The staged rows are set aside first (``tables.claim``), and only they are converted, written
+    and removed; later arrivals wait for the next call. Every load has a number, ``load_no``, and
+    a partition of its own in the target. A load that failed left its rows aside: the next call
+    writes the same partition again and goes no further, so no quote is lost or repeated.
+
+    Returns the number of the load, or None if nothing was staged. ``on_claimed`` is called
+    after the rows were set aside.
+    """
+    aside = f"{staging_table}__load_"
+    T.restore(spark, staging_table)
+    claimed = T.tables_named(spark, aside)
+    if not claimed:
+        if spark.table(staging_table).isEmpty():
+            return None
+        last = spark.table(target_table).agg(F.max("load_no")).first()[0] if T.table_exists(spark, target_table) else 0
+        claimed = [f"{aside}{(last or 0) + 1}"]
+        T.claim(spark, staging_table, claimed[0])
+    if on_claimed is not None:
+        on_claimed()
+    load_no = int(claimed[0][len(aside):])
+    rows = to_warehouse_rows(spark.table(claimed[0]))
+    if not T.table_exists(spark, target_table):
+        T.replace(rows.limit(0).withColumn("load_no", F.lit(load_no)), target_table, ["load_no"])
+    T.replace_partitions(rows.withColumn("load_no", F.lit(load_no)), target_table)
+    spark.sql(f"DROP TABLE {claimed[0]}")
+    return load_no
+
+
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/fx_quotes_raw.parquet")
 
@@ -264,6 +298,31 @@ def staged_quotes(spark: SparkSession, staging_path: str, manifest_table: str) -
         F.broadcast(recorded), "window_start", "left_semi").select(*FX_RAW_COLUMNS)
 
 
+def fill_missing_days(spark: SparkSession, fetch, fact_table: str, start, end, window_days: int = 31,
+                      top: int = 9000, max_parallel: int | None = None, calendar: Calendar = DEFAULT_CALENDAR) -> int:
+    """Append the quotes of days in ``[start, end]`` that the FX fact has no row for.
+
+    Only those days are requested from the service. Appended rows say 'service' in ``origin``.
+    A day without quotes stays missing, and is asked for again the next time. Returns the
+    number of rows appended.
+    """
+    days = date_spine(spark, start, dt.date.fromisoformat(str(end)) + dt.timedelta(days=1))
+    known = spark.table(fact_table).select("date_id").distinct()
+    missing = days.withColumn("date_id", calendar.date_id("date")).join(known, "date_id", "left_anti")
+    windows: list[Window] = []
+    for (day,) in missing.select("date").orderBy("date").collect():  # days of the period at most
+        if windows and day - windows[-1][1] == dt.timedelta(days=1) and (day - windows[-1][0]).days < window_days:
+            windows[-1] = (windows[-1][0], day)
+        else:
+            windows.append((day, day))
+    if not windows:
+        return 0
+    rows = daily_fact_from_feed(read_windows(spark, fetch, windows, FX_RAW_SCHEMA, top, max_parallel), calendar)
+    seen = Observation()
+    T.append(rows.withColumn("origin", F.lit("service")).observe(seen, F.count(F.lit(1)).alias("rows")), fact_table)
+    return seen.get["rows"]
+
+
 def windows_left(spark: SparkSession, start, end, window_days: int, manifest_table: str) -> int:
     """How many windows are needed for the dates of the period not recorded yet."""
     return len(_open_windows(spark, start, end, window_days, manifest_table))

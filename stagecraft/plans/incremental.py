@@ -33,21 +33,22 @@ def load_batch(spark: SparkSession, staging: Mapping[str, str], target_db: str,
     ``staging`` maps ``stg_market``, ``stg_activity``, ``stg_fx`` and ``stg_news`` to table names.
     Known assets keep their ids; new names get the next ones, market names first. FX rows are added
     only for dates that no earlier batch brought. Batches are loaded in ascending order. If a batch
-    is already listed as loaded, only its staging is drained, provided it still holds that batch.
+    is already listed as loaded, only its staging is drained, provided it still holds that batch:
+    ``loads`` keeps the number of rows and a checksum of each staging table.
     ``on_written`` is called with each table name after it is written.
     """
     stg = {k: spark.table(v) for k, v in staging.items()}
-    staged = {k: df.count() for k, df in stg.items()}
+    staged = {k: T.content(df) for k, df in stg.items()}
     loads = f"{target_db}.loads"
     if not T.table_exists(spark, loads):
-        T.create_empty(spark, loads, "load_id int, " + ", ".join(f"{k} bigint" for k in sorted(staging)))
+        T.create_empty(spark, loads, "load_id int, " + ", ".join(f"{k} string" for k in sorted(staging)))
     earlier = spark.table(loads).where(F.col("load_id") >= load_id).orderBy("load_id").collect()
     if earlier:
-        if earlier[0].load_id != load_id or any(staged[k] not in (0, earlier[0][k]) for k in staging):
+        if earlier[0].load_id != load_id or any(staged[k] not in (T.NOTHING, earlier[0][k]) for k in staging):
             raise ValueError(f"batch {load_id} or a later one is already loaded")
         T.drain(spark, staging.values())
         return
-    if not any(staged.values()):
+    if set(staged.values()) == {T.NOTHING}:
         raise EmptyStagingError("all staging tables are empty; there is no batch to load")
 
     def write(name: str, df: DataFrame) -> None:
@@ -85,7 +86,7 @@ def load_batch(spark: SparkSession, staging: Mapping[str, str], target_db: str,
 
     for table in staging.values():
         spark.catalog.refreshTable(table)
-    if any(T.row_count(spark, staging[k]) != rows for k, rows in staged.items()):
+    if any(T.content(spark.table(staging[k])) != rows for k, rows in staged.items()):
         raise StagingChangedError(f"staging received rows while batch {load_id} was loaded; load it again")
     T.append(spark.createDataFrame([(load_id, *[staged[k] for k in sorted(staging)])], spark.table(loads).schema), loads)
     T.drain(spark, staging.values())

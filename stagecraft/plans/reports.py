@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from ..operators.calendar import DEFAULT_CALENDAR, Calendar
 from ..operators.joins import DEFAULT_BROADCAST_ROWS, sized
+from ..sources import tables as T
+from ..workspace import new_database
 from .warehouse import StarJob, read_staging
 
 
+#: Size of a day's sketch, as a power of two; days with few assets take only what they need.
+SKETCH_SIZE = 14
+
+
 def volume_by_calendar(market: DataFrame, dates: DataFrame) -> DataFrame:
     """Market rows, volume and trades for each year, quarter and weekday label of ``dates``.
 
@@ -84,6 +90,52 @@ def monthly_overview(market: DataFrame, activity: DataFrame, news: DataFrame, as
         "tweet_count", F.coalesce("news_count", F.lit(0)).cast("bigint").alias("news_count"))
 
 
+def daily_assets(market: DataFrame) -> DataFrame:
+    """One small summary a day: its rows, and a sketch of the names traded, which can be merged.
+
+    Rows without a name or a day are left out.
+    """
+    named = market.where("Criptomoeda IS NOT NULL AND Data IS NOT NULL")
+    return named.groupBy(F.col("Data").alias("day")).agg(
+        F.count("*").alias("market_rows"), F.hll_sketch_agg("Criptomoeda", F.lit(SKETCH_SIZE)).alias("assets"))
+
+
+def active_assets(days: DataFrame, months: int = 12) -> DataFrame:
+    """For each month with rows: rows and distinct assets of the ``months`` months that end with it.
+
+    ``days`` are summaries by ``daily_assets``; the market rows are not read again. Counts of assets
+    are estimates with a standard error of 0.8 per cent.
+    """
+    monthly = days.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.sum("market_rows").alias("market_rows"), F.hll_union_agg("assets").alias("assets"))
+    spread = monthly.select(F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("later"), "*")
+    periods = spread.groupBy(F.add_months("month", F.col("later")).alias("_end")).agg(
+        F.sum("market_rows").alias("market_rows"), F.hll_sketch_estimate(F.hll_union_agg("assets")).alias("n"),
+        F.min("later").alias("nearest"))
+    return periods.where("nearest = 0").select(
+        F.date_format("_end", "yyyy").alias("year"), F.date_format("_end", "MM").alias("month"), "market_rows",
+        F.col("n").cast("double").alias("active_assets"))
+
+
+def price_sources(market: DataFrame, activity: DataFrame, assets: DataFrame, asset_rows: int,
+                  calendar: Calendar = DEFAULT_CALENDAR, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mean price of each asset and day in the market and in the activity fact, and their ratio.
+
+    The facts are averaged apart, so rows of one never multiply another's.
+    """
+
+    def daily(fact: DataFrame, name: str) -> DataFrame:
+        return fact.groupBy("asset_id", "date_id").agg(
+            F.count("*").alias(f"{name}_rows"), F.avg(F.col("avg_price").cast("double")).alias(f"{name}_price"))
+
+    both = daily(market, "market").join(daily(activity, "activity"), ["asset_id", "date_id"], "full")
+    names = sized(assets.select("asset_id", "asset"), asset_rows, max_broadcast_rows)
+    return both.join(names, "asset_id").select(
+        "asset", F.date_add(F.lit(calendar.start), (F.col("date_id") - 1).cast("int")).alias("date"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("market_rows", "activity_rows")),
+        "market_price", "activity_price", F.try_divide("market_price", "activity_price").alias("price_ratio"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -102,3 +154,16 @@ def monthly_overview_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the market, activity and news facts and set their monthly totals side by side."""
     star = StarJob(spark, source_dir)
     return monthly_overview(star.market(), star.activity(), star.news(), *star.assets())
+
+
+def active_assets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one summary a day, then estimate every month's assets of the trailing year from those."""
+    table = f"{new_database(spark, 'summaries')}.daily_assets"
+    T.replace(daily_assets(read_staging(spark, source_dir, "stg_market")), table)
+    return active_assets(spark.table(table))
+
+
+def price_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the market and activity facts and compare their prices by asset and day."""
+    star = StarJob(spark, source_dir)
+    return price_sources(star.market(), star.activity(), *star.assets())

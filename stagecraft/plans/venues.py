@@ -9,13 +9,15 @@ small), the second on the document id with map-side de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, DecimalType, LongType, StringType, StructField, StructType)
 
 from ..functions.arrays import array_text, bracketed_text, first_element, pluck, spread
 from ..functions.dates import as_date
-from ..functions.text import split_item, strip_chars
+from ..functions.text import parse_decimal, split_item, strip_chars
+from ..operators.columns import conform
+from ..operators.documents import json_structure
 from ..operators.joins import (DEFAULT_BROADCAST_ROWS, adaptive_skew_join, hot_keys, salted_lookup,
                                settled)
 from ..operators.profiling import profile_tables
@@ -46,6 +48,14 @@ EVENT_SCHEMA = StructType([
     StructField("owner", StructType([StructField("name", StringType())])),
 ])
 
+PLACE_SCHEMA = StructType([
+    StructField("venue_id", LongType()),
+    StructField("venue_name", StringType()),
+    StructField("state", StringType()),
+    StructField("latitude", DecimalType(9, 6)),
+    StructField("longitude", DecimalType(9, 6)),
+])
+
 VENUE_COLUMNS = ("venue_id", "venue_name", "summary", "state", "geo_state", "address", "areas",
                  "latitude", "longitude", "area_1", "area_2", "area_3")
 EVENT_COLUMNS = ("venue_id", "starts_on", "schedule", "summary", "state", "owner_name")
@@ -161,22 +171,39 @@ def legacy_areas_text(docs: DataFrame) -> DataFrame:
                        *[split_item(text, i).alias(f"area_{i + 1}") for i in range(3)])
 
 
+def place_coordinate(c: str, limit: int) -> Column:
+    """Degrees from text with a decimal comma or point; NULL beyond ``limit`` either way."""
+    degrees = parse_decimal(c, 38, 20)
+    return F.when(F.abs(degrees) <= limit, degrees)
+
+
+def typed_places(docs: DataFrame) -> DataFrame:
+    """One row per museum with numeric coordinates, in the types and order of ``PLACE_SCHEMA``."""
+    named = distinct_documents(docs.select("id", "name", "En_Estado", "location")).select(
+        F.col("id").alias("venue_id"), F.col("name").alias("venue_name"), F.col("En_Estado").alias("state"),
+        place_coordinate("location.latitude", 90).alias("latitude"),
+        place_coordinate("location.longitude", 180).alias("longitude"))
+    return conform(named, PLACE_SCHEMA)
+
+
 # ---------------------------------------------------------------- jobs
 
 
 def publish_flat(spark: SparkSession, json_path: str, target_file: str, kind: str = "venues") -> DataFrame:
     """Read JSON documents with the declared nested schema, flatten them and publish one CSV.
 
-    Returns the rows read back from the published file.
+    The flat rows are written in parallel first, and the named file is made from those.
+    Returns them, so that readers do not depend on the single file.
     """
     if kind == "venues":
-        flat = flatten_venues(files.read_json(spark, json_path, VENUE_SCHEMA))
-        text_schema = VENUE_TEXT_SCHEMA
+        flat, schema = flatten_venues(files.read_json(spark, json_path, VENUE_SCHEMA)), VENUE_TEXT_SCHEMA
     else:
-        flat = flatten_events(files.read_json(spark, json_path, EVENT_SCHEMA))
-        text_schema = EVENT_TEXT_SCHEMA
-    files.export_csv(flat, target_file)
-    return files.read_csv(spark, target_file, text_schema)
+        flat, schema = flatten_events(files.read_json(spark, json_path, EVENT_SCHEMA)), EVENT_TEXT_SCHEMA
+    folder = new_folder(spark, f"flat_{kind}")
+    flat.write.parquet(folder)
+    rows = spark.read.schema(schema).parquet(folder)
+    files.export_csv(rows, target_file)
+    return rows
 
 
 def _docs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,6 +240,19 @@ def legacy_areas_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return legacy_areas_text(_docs(spark, source_dir))
 
 
+def typed_places_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Museums with numeric coordinates, for maps and distances."""
+    return typed_places(_docs(spark, source_dir))
+
+
+def document_structure_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every path and type that occurs in the museum and event documents."""
+    sources = {"venues": _docs(spark, source_dir), "events": _events(spark, source_dir)}
+    found = [json_structure(docs.select(F.to_variant_object(F.struct("*")).alias("document")), "document")
+             .select(F.lit(name).alias("source"), "*") for name, docs in sources.items()]
+    return found[0].unionByName(found[1])
+
+
 def distinct_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """One copy of each museum document."""
     return distinct_documents(_docs(spark, source_dir))

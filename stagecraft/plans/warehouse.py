@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ STAGING_TABLES = ("stg_market", "stg_activity", "stg_fx", "stg_news")
 # Which staging table each target reads (dimensions read two, so they report no staged count).
 FACT_SOURCES = {"fact_market": "stg_market", "fact_fx": "stg_fx",
                 "fact_activity": "stg_activity", "fact_news": "stg_news"}
+#: Rows of one date that are written to one file, about.
+FILE_ROWS = 1_000_000
 TARGETS = ("dim_asset", "dim_date", "fact_market", "fact_fx", "fact_activity", "fact_news")
 
 
@@ -248,18 +251,17 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
         raise EmptyStagingError("all staging tables are empty; refusing to replace the warehouse")
 
     new = {t: f"{target_db}.__new_{t}" for t in TARGETS}
+    folders = {t: T.run_folder(spark, f"{target_db}.{t}") for t in partition_by_date}
     loaded: dict[str, int] = {}
     attempted: set[str] = set()
 
     def write(name: str, df: DataFrame) -> None:
         attempted.add(name)
-        if name in partition_by_date:
-            # Rebalancing puts each date into few files and still splits a date that has most rows.
-            T.replace(df.hint("rebalance", F.col("date_id")), new[name], ["date_id"],
-                      T.run_folder(spark, f"{target_db}.{name}"))
+        if name in folders:
+            days = stg[FACT_SOURCES[name]].groupBy(calendar.date_id("Data").alias("date_id")).count()
+            loaded[name] = T.replace_counted(dealt_by_date(df, days), new[name], ["date_id"], folders[name])
         else:
-            T.replace(df, new[name])
-        loaded[name] = spark.table(new[name]).count()
+            loaded[name] = T.replace_counted(df, new[name])
         if on_written is not None:
             on_written(name)
 
@@ -297,6 +299,39 @@ def refresh_warehouse(spark: SparkSession, staging: Mapping[str, str], target_db
     return spark.createDataFrame(rows, "table_name string, staged_rows bigint, loaded_rows bigint")
 
 
+def dealt_by_date(fact: DataFrame, days: DataFrame, file_rows: int = FILE_ROWS) -> DataFrame:
+    """Deal the rows of ``fact`` out to writers by date, so each date is in few files.
+
+    ``days`` holds the rows of each ``date_id`` (``count``), or more. There are as many writers as
+    the cluster runs tasks, or more for large facts; a date of more than ``file_rows`` rows is
+    split over several.
+    """
+    spark = fact.sparkSession
+    rows, busiest = days.agg(F.sum("count"), F.max("count")).first()
+    writers = max(spark.sparkContext.defaultParallelism, -(-(rows or 0) // file_rows))
+    if (busiest or 0) <= file_rows:
+        return fact.repartition(writers, "date_id")
+    # One row for each day of the calendar at most. Equal rows stay together, whatever their number.
+    slices = days.where("date_id IS NOT NULL").select("date_id", F.ceil(F.col("count") / file_rows).alias("__slices"))
+    dealt = fact.join(F.broadcast(slices), "date_id", "left")
+    part = F.pmod(F.xxhash64(*fact.columns), F.coalesce("__slices", F.lit(1)))
+    return dealt.repartition(writers, F.col("date_id"), part).select(*fact.columns)
+
+
+def facts_in_range(spark: SparkSession, target_db: str, start, end, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """For each fact its rows and days dated from ``start`` to ``end``, both inclusive.
+
+    A fact partitioned by date is read from those dates' folders only.
+    """
+    first, last = spark.range(1).select(*(calendar.date_id(F.lit(str(day)).cast("date")) for day in (start, end))).first()
+    parts = []
+    for name in FACT_SOURCES:
+        inside = spark.table(f"{target_db}.{name}").where(F.col("date_id").between(first, last)).agg(
+            F.count(F.lit(1)).alias("range_rows"), F.countDistinct("date_id").alias("range_days"))
+        parts.append(inside.select(F.lit(name).alias("fact_name"), "range_rows", "range_days"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def drain_report(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """Per staging table: its row count now (0 after a drain) and its number of columns."""
     rows = [(name, spark.table(t).count(), len(spark.table(t).columns)) for name, t in tables.items()]

@@ -23,7 +23,8 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, Filter, GreaterThan,
+                                    GreaterThanOrEqual, In, InputPartition, LessThan, LessThanOrEqual)
 
 Window = tuple[dt.date, dt.date]
 
@@ -118,34 +119,85 @@ def fetch_window(fetch, lo: dt.date, hi: dt.date, top: int, split_full: bool = F
             + fetch_window(fetch, mid + dt.timedelta(days=1), hi, top, split_full))
 
 
+def windows_within(windows: Sequence[Window], condition: Filter) -> list[Window]:
+    """The parts of ``windows`` whose days can meet a condition on the day; all of them if it says nothing."""
+    day, value = dt.timedelta(days=1), getattr(condition, "value", None)
+    if isinstance(condition, In):
+        return [(d, d) for d in sorted({d for d in condition.value if d}) if any(lo <= d <= hi for lo, hi in windows)]
+    if not isinstance(value, dt.date):
+        return list(windows)
+    first, last = {
+        EqualTo: (value, value), GreaterThanOrEqual: (value, dt.date.max), LessThanOrEqual: (dt.date.min, value),
+        GreaterThan: (min(value, dt.date.max - day) + day, dt.date.max),
+        LessThan: (dt.date.min, max(value, dt.date.min + day) - day)}.get(type(condition), (dt.date.min, dt.date.max))
+    return [(max(lo, first), min(hi, last)) for lo, hi in windows if lo <= last and hi >= first]
+
+
+def _grouped(windows: list[Window], tasks: int | None) -> list[_WindowPartition]:
+    """Windows in order, dealt out to one task each or to ``tasks`` tasks at most; no windows give an idle task."""
+    size = -(-len(windows) // tasks) if tasks and windows else 1
+    return [_WindowPartition(windows[i:i + size]) for i in range(0, len(windows), size)] or [_WindowPartition([])]
+
+
 class _WindowReader(DataSourceReader):
     def __init__(self, fetch, windows: list[Window], top: int, max_parallel: int | None,
-                 with_window: bool, split_full: bool = False):
+                 with_window: bool, split_full: bool = False, day_of=None):
         self.fetch = fetch
         self.windows = windows
         self.top = top
         self.max_parallel = max_parallel
         self.with_window = with_window
         self.split_full = split_full
+        self.day_of = day_of
 
     def partitions(self):
-        if not self.max_parallel or len(self.windows) <= self.max_parallel:
-            return [_WindowPartition([w]) for w in self.windows]
-        n = self.max_parallel
-        size = -(-len(self.windows) // n)
-        return [_WindowPartition(self.windows[i:i + size]) for i in range(0, len(self.windows), size)]
+        return _grouped(self.windows, self.max_parallel)
 
     def read(self, partition: _WindowPartition):
         for lo, hi in partition.windows:
             rows = fetch_window(self.fetch, lo, hi, self.top, self.split_full)
             for row in rows:
-                yield (lo.isoformat(),) + tuple(row) if self.with_window else tuple(row)
+                head = (self.day_of(row),) if self.day_of else (lo.isoformat(),) if self.with_window else ()
+                yield head + tuple(row)
+
+
+class _DayWindowReader(_WindowReader):
+    """Fetches only the days that conditions on ``day`` admit."""
+
+    def pushFilters(self, filters):
+        for condition in filters:
+            if getattr(condition, "attribute", None) == ("day",):
+                self.windows = windows_within(self.windows, condition)
+        return filters  # Spark still applies them to the rows
+
+
+class _DayStreamReader(DataSourceStreamReader):
+    """Days of the service as a stream; its offset is the last day taken."""
+
+    def __init__(self, fetch, latest_day, start: dt.date, window_days: int, top: int, max_parallel: int | None):
+        self.fetch, self.latest_day, self.start = fetch, latest_day, start
+        self.window_days, self.top, self.max_parallel = window_days, top, max_parallel
+
+    def initialOffset(self):
+        return {"day": (self.start - dt.timedelta(days=1)).isoformat()}
+
+    def latestOffset(self):
+        return max(self.initialOffset(), {"day": self.latest_day().isoformat()}, key=lambda offset: offset["day"])
+
+    def partitions(self, start, end):
+        first = dt.date.fromisoformat(start["day"]) + dt.timedelta(days=1)
+        return _grouped(date_windows(first, end["day"], self.window_days), self.max_parallel)
+
+    def read(self, partition: _WindowPartition):
+        for lo, hi in partition.windows:
+            yield from map(tuple, fetch_window(self.fetch, lo, hi, self.top))
 
 
 def read_windows(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[tuple]],
                  windows: Sequence[Window], schema: str, top: int = 9000,
                  max_parallel: int | None = None, with_window: bool = False,
-                 split_full_windows: bool = False) -> DataFrame:
+                 split_full_windows: bool = False,
+                 day_of: Callable[[tuple], dt.date | None] | None = None) -> DataFrame:
     """Read ``windows`` through ``fetch`` as a DataFrame with one read task per window.
 
     ``max_parallel`` caps the number of tasks (and so of concurrent requests); windows are
@@ -153,9 +205,16 @@ def read_windows(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[t
     its window's first day (``window_start`` string), for idempotent per-window staging.
     A window answered with ``top`` rows raises, unless ``split_full_windows`` asks for it to
     be fetched again in halves.
+
+    With ``day_of``, which gives the day of a row, rows start with a ``day`` column instead. Conditions
+    on it reach the service: only the days they admit are fetched, provided the session has
+    ``spark.sql.python.filterPushdown.enabled`` set when this is called.
     """
     windows = list(windows)
-    full_schema = f"window_start string, {schema}" if with_window else schema
+    head = "day date, " if day_of else "window_start string, " if with_window else ""
+    full_schema = head + schema
+    pushes = day_of is not None and spark.conf.get("spark.sql.python.filterPushdown.enabled") == "true"
+    reader_class = _DayWindowReader if pushes else _WindowReader
     source_name = f"quote_windows_{uuid.uuid4().hex[:12]}"
 
     class _Source(DataSource):
@@ -167,12 +226,38 @@ def read_windows(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[t
             return full_schema
 
         def reader(self, schema):
-            return _WindowReader(fetch, windows, top, max_parallel, with_window, split_full_windows)
+            return reader_class(fetch, windows, top, max_parallel, with_window, split_full_windows, day_of)
 
     spark.dataSource.register(_Source)
     return spark.read.format(source_name).load()
 
 
+def follow_days(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[tuple]],
+                latest_day: Callable[[], dt.date], start, schema: str, window_days: int = 1, top: int = 9000,
+                max_parallel: int | None = None) -> DataFrame:
+    """Follow the service as a stream of whole days, from ``start`` to ``latest_day()`` and on.
+
+    The stream's checkpoint keeps the last day taken, so a restarted query fetches only later
+    days. ``latest_day`` must name a day that is complete, as no day is fetched twice.
+    """
+    source_name = f"quote_days_{uuid.uuid4().hex[:12]}"
+    first = dt.date.fromisoformat(str(start))
+
+    class _Source(DataSource):
+        @classmethod
+        def name(cls):
+            return source_name
+
+        def schema(self):
+            return schema
+
+        def streamReader(self, schema):
+            return _DayStreamReader(fetch, latest_day, first, window_days, top, max_parallel)
+
+    spark.dataSource.register(_Source)
+    return spark.readStream.format(source_name).load()
+
+
 def read_period(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[tuple]], start, end,
                 window_days: int, schema: str, top: int = 9000,
                 max_parallel: int | None = None, split_full_windows: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,14 @@ def replace(df: DataFrame, table: str, partition_by: Sequence[str] | None = None
     writer.saveAsTable(table)
 
 
+def replace_counted(df: DataFrame, table: str, partition_by: Sequence[str] | None = None,
+                    path: str | None = None) -> int:
+    """``replace`` that also returns the number of rows, counted while they are written."""
+    seen = Observation()
+    replace(df.observe(seen, F.count(F.lit(1)).alias("rows")), table, partition_by, path)
+    return seen.get["rows"]
+
+
 def create_empty(spark: SparkSession, table: str, schema: str) -> None:
     """Create an empty managed table with a declared schema (``"a bigint, b string"``)."""
     spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet")
@@ -86,6 +94,46 @@ def drain_loaded(spark: SparkSession, loaded: Mapping[str, int]) -> bool:
     return True
 
 
+def claim(spark: SparkSession, table: str, claimed: str) -> None:
+    """Set the present rows of a managed staging table aside as table ``claimed``.
+
+    An empty table of the same schema takes its place, so rows that arrive from now on wait for
+    the next load. Two renames do it; an append that runs into them fails and must be repeated.
+    If an earlier call stopped between them, ``restore`` puts the staging table back.
+    """
+    restore(spark, table)
+    spark.sql(f"CREATE TABLE {table}__next LIKE {table}")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {claimed}")
+    restore(spark, table)
+
+
+def restore(spark: SparkSession, table: str) -> None:
+    """Finish a ``claim`` of ``table`` that stopped half way; otherwise change nothing."""
+    if table_exists(spark, f"{table}__next"):
+        if table_exists(spark, table):
+            spark.sql(f"DROP TABLE {table}__next")
+        else:
+            spark.sql(f"ALTER TABLE {table}__next RENAME TO {table}")
+
+
+def tables_named(spark: SparkSession, prefix: str) -> list[str]:
+    """Qualified names of the tables whose qualified name starts with ``prefix``, in order."""
+    database, start = prefix.rsplit(".", 1)
+    names = [t.name for t in spark.catalog.listTables(database)]
+    return sorted(f"{database}.{name}" for name in names if name.startswith(start.lower()))
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Overwrite the partitions of ``table`` that ``df`` has rows for; the others keep their files."""
+    conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+    earlier = conf.get(mode)
+    conf.set(mode, "dynamic")
+    try:
+        df.select(*df.sparkSession.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        conf.set(mode, earlier)
+
+
 def swap_in(spark: SparkSession, staged: Mapping[str, str]) -> None:
     """Make each staged table (value) the target (key).
 
@@ -121,6 +169,17 @@ def run_folder(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/versions/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: The ``content`` of a table without rows.
+NOTHING = "0 rows, 0"
+
+
+def content(df: DataFrame) -> str:
+    """Row count and checksum of ``df``, equal for the same rows in any order."""
+    rows, total = df.agg(F.count("*"), F.sum(
+        F.xxhash64(*df.columns, *map(F.isnull, df.columns)).cast("decimal(38,0)"))).first()
+    return f"{rows} rows, {total or 0}"
+
+
 def row_count(spark: SparkSession, table: str) -> int:
     """The row count of a catalog table."""
     return spark.table(table).count()

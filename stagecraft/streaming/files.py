@@ -1,4 +1,4 @@
-"""File-stream versions of the refine, stage and flatten jobs, plus a streaming fact load.
+"""Stream versions of the refine, stage and flatten jobs, a streaming fact load and a followed quote service.
 
 Each stream reads arriving files with a declared schema, applies the same column rules as
 its batch job, and appends to a Parquet table through the file sink. The sink's commit
@@ -14,20 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.calendar import DEFAULT_CALENDAR, Calendar
 from ..operators.joins import DEFAULT_BROADCAST_ROWS
-from ..plans.fx import FX_RAW_SCHEMA, refine_fx
+from ..plans.fx import FX_RAW_SCHEMA, refine_fx, to_warehouse_rows
 from ..plans.sales import SALES_RAW_SCHEMA, clean_sales
 from ..plans.venues import EVENT_SCHEMA, flatten_events
 from ..plans.warehouse import market_fact
 from ..sources.files import CSV_READ_OPTIONS
+from ..sources.http import follow_days
 
 
 def csv_stream(spark: SparkSession, folder: str, schema: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of arriving CSV files read with a declared schema and the round-trip options.
-
-    Fields must not hold line breaks, so that several tasks can share a large file.
-    """
-    reader = spark.readStream.options(**CSV_READ_OPTIONS).option("multiLine", "false").schema(schema)
+    """A stream of arriving CSV files read with a declared schema and the round-trip options."""
+    reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(folder)
@@ -77,6 +75,13 @@ def fx_refine_stream(spark: SparkSession, input_folder: str, target: str, checkp
     return append_to_table(refine_fx(raw), target, checkpoint, **trigger)
 
 
+def fx_service_stream(spark: SparkSession, fetch, latest_day, start, target: str, checkpoint: str,
+                      window_days: int = 31, top: int = 9000, max_parallel: int | None = None, **trigger) -> StreamingQuery:
+    """New days of the quote service -> warehouse FX rows, appended to ``target`` once each."""
+    quotes = follow_days(spark, fetch, latest_day, start, FX_RAW_SCHEMA, window_days, top, max_parallel)
+    return append_to_table(to_warehouse_rows(quotes), target, checkpoint, **trigger)
+
+
 def sales_stage_stream(spark: SparkSession, input_folder: str, target: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Sales CSV files -> typed staging rows, appended to ``target`` (never merged by id)."""

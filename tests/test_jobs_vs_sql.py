@@ -42,6 +42,9 @@ JOBS = [
     (reports.volume_by_calendar_job, "market_volume_by_calendar"),
     (reports.prices_in_reais_job, "market_prices_in_reais"),
     (reports.monthly_overview_job, "asset_monthly_overview"),
+    (reports.price_sources_job, "asset_price_sources"),
+    (venues.typed_places_job, "museum_places"),
+    (venues.document_structure_job, "document_structure"),
     (venues.agenda_job, "venue_agenda"),
     (venues.export_profile_job, "venue_export_profile"),
     (venues.enrich_job, "venue_events_enriched"),

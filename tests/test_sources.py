@@ -296,3 +296,17 @@ def test_service_staging_over_jdbc_keeps_an_existing_definition(spark):
                     "cotacaoCompra VARCHAR(20), cotacaoVenda VARCHAR(20), dataHoraCotacao VARCHAR(40)")
     again = fx.stage_from_service_jdbc(spark, DayService(), "2024-01-01", "2024-01-10", 7, url2, "FX_STAGE")
     assert again.count() == 10
+
+
+def test_sales_rows_with_line_breaks_stay_whole(spark):
+    from stagecraft.plans import sales
+
+    # Made-up orders; one country name holds a line break.
+    rows = [tuple("Terra\nNova" if c == "country" and i == 2 else f"{c} {i}" for c in sales.SALES_COLUMNS) for i in range(5)]
+    folder = new_folder(spark, "t_orders")
+    spark.createDataFrame(rows, sales.SALES_RAW_SCHEMA).write.parquet(f"{folder}/sales_orders_raw.parquet")
+    assert sorted(map(tuple, sales.csv_round_trip_job(spark, folder).collect())) == sorted(rows)
+    files.write_csv(spark.createDataFrame(rows, sales.SALES_RAW_SCHEMA).coalesce(1), f"{folder}/csv", min_files=4)
+    assert len([n for n in files.list_files(spark, f"{folder}/csv") if n.startswith("part-")]) == 4
+    staged = sales.stage_csv(spark, f"{folder}/csv", embedded_database_url(f"breaks_{uuid.uuid4().hex[:8]}"), "ORDERS")
+    assert staged.count() == 5 and staged.where("country LIKE 'Terra%Nova'").count() == 1

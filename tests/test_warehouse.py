@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from stagecraft.plans import incremental
+from stagecraft.plans import corrections, fx, incremental
 from stagecraft.plans import warehouse as W
 from stagecraft.sources import tables as T
 from stagecraft.workspace import new_database
@@ -155,3 +156,102 @@ def test_batch_that_failed_part_way_is_loaded_again_without_repeats(spark, small
     T.append(spark.read.parquet(f"{small_dir}/stg_fx.parquet").limit(1), staging["stg_fx"])
     with pytest.raises(ValueError, match="already loaded"):  # other rows than those of that batch
         incremental.load_batch(spark, staging, db, 1)
+
+
+def test_another_batch_of_the_same_size_is_not_taken_for_a_loaded_one(spark, small_dir):
+    db = new_database(spark, "t_same_size")
+    incremental.load_batch(spark, staging_copies(spark, small_dir, db), db, 1)
+    staging = staging_copies(spark, small_dir, db)
+    rows = spark.table(staging["stg_fx"]).withColumn("CotacaoVenda", F.col("CotacaoVenda") + 1).collect()
+    T.replace(spark.createDataFrame(rows, spark.table(staging["stg_fx"]).schema), staging["stg_fx"])
+    with pytest.raises(ValueError, match="already loaded"):
+        incremental.load_batch(spark, staging, db, 1)
+    assert spark.table(staging["stg_fx"]).count() == len(rows)
+
+
+def test_a_busy_day_is_split_over_writers(spark):
+    fact = spark.range(1000).selectExpr("id AS value", "IF(id < 900, 1, id % 5) AS date_id")
+    dealt = W.dealt_by_date(fact, fact.groupBy("date_id").count(), file_rows=50)
+    parts = dealt.groupBy("date_id", F.spark_partition_id().alias("part")).count()
+    assert parts.where("date_id = 1").count() > 5
+    assert parts.where("date_id = 2").count() == 1
+    assert dealt.exceptAll(fact).count() == 0 and dealt.count() == 1000
+
+
+@pytest.fixture
+def stored_fact(spark):
+    """A made-up fact of four days, partitioned by date: (asset_id, price) by date_id."""
+    table = f"{new_database(spark, 't_corrections')}.fact"
+    rows = [(1, 10, 1), (1, 10, 1), (2, 20, 1), (1, 11, 2), (2, 21, 3), (None, 5, 3), (1, 12, 4)]
+    T.replace(spark.createDataFrame(rows, "asset_id bigint, price int, date_id bigint"), table, ["date_id"],
+              T.run_folder(spark, table))
+    return table
+
+
+DELIVERY = [(1, 99, 1), (1, 98, 1), (3, 30, 3), (1, 50, 5)]
+CORRECTED = [(1, 99, 1), (1, 98, 1), (2, 20, 1), (1, 11, 2), (2, 21, 3), (None, 5, 3), (3, 30, 3), (1, 12, 4), (1, 50, 5)]
+
+
+def _content(spark, table):
+    return sorted(map(tuple, spark.table(table).collect()), key=repr)
+
+
+def test_corrections_rewrite_only_the_days_they_touch(spark, stored_fact):
+    untouched = set(spark.table(stored_fact).where("date_id IN (2, 4)").inputFiles())
+    delivery = spark.createDataFrame(DELIVERY, "asset_id bigint, price int, date_id bigint")
+    for _ in range(2):  # the second time changes nothing
+        corrections.replace_rows(delivery, stored_fact, ["asset_id", "date_id"])
+        assert _content(spark, stored_fact) == sorted(CORRECTED, key=repr)
+    assert untouched == set(spark.table(stored_fact).where("date_id IN (2, 4)").inputFiles())
+    corrections.replace_rows(delivery.limit(0), stored_fact, ["asset_id", "date_id"])
+    assert _content(spark, stored_fact) == sorted(CORRECTED, key=repr)
+
+
+def test_a_correction_that_stopped_is_finished_by_the_next(spark, stored_fact, monkeypatch):
+    delivery = spark.createDataFrame(DELIVERY, "asset_id bigint, price int, date_id bigint")
+
+    def fail(content, table):
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION (date_id = 1)")  # as if replaced half way
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(T, "replace_partitions", fail)
+        with pytest.raises(RuntimeError, match="made-up"):
+            corrections.replace_rows(delivery, stored_fact, ["asset_id", "date_id"])
+    corrections.replace_rows(delivery, stored_fact, ["asset_id", "date_id"])
+    assert _content(spark, stored_fact) == sorted(CORRECTED, key=repr)
+
+
+QUOTES = "cotacaoCompra string, cotacaoVenda string, dataHoraCotacao string"
+
+
+def test_quotes_that_arrive_during_a_load_wait_for_the_next(spark):
+    db = new_database(spark, "t_arrivals")
+    stage, target = f"{db}.stage", f"{db}.rates"
+
+    def quotes(*prices):
+        return spark.createDataFrame([(str(p), None, None) for p in prices], QUOTES)
+
+    def loads():
+        return sorted((r.load_no, int(r.buy_rate)) for r in spark.table(target).collect())
+
+    T.replace(quotes(1, 2, 2), stage)
+    assert fx.load_arrived(spark, stage, target, on_claimed=lambda: T.append(quotes(3), stage)) == 1
+    assert loads() == [(1, 1), (1, 2), (1, 2)] and spark.table(stage).count() == 1
+
+    def fail():
+        T.append(quotes(4), stage)
+        raise RuntimeError("made-up failure")
+
+    with pytest.raises(RuntimeError, match="made-up"):
+        fx.load_arrived(spark, stage, target, on_claimed=fail)
+    assert fx.load_arrived(spark, stage, target) == 2  # what was set aside before the failure
+    assert fx.load_arrived(spark, stage, target) == 3
+    assert fx.load_arrived(spark, stage, target) is None
+    assert loads() == [(1, 1), (1, 2), (1, 2), (2, 3), (3, 4)]
+
+    T.append(quotes(5), stage)  # a claim that stopped between its renames
+    spark.sql(f"CREATE TABLE {stage}__next LIKE {stage}")
+    spark.sql(f"ALTER TABLE {stage} RENAME TO {stage}__load_4")
+    assert fx.load_arrived(spark, stage, target) == 4
+    assert loads()[-1] == (4, 5) and spark.table(stage).isEmpty()
