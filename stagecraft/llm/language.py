@@ -2,12 +2,17 @@
 
 For each language a zstandard dictionary of raw text is laid before the compressor. Text of
 that language repeats its letter sequences, so it compresses best with the right one.
+
+A text is rejected if the chosen language leads by too little. The lead is taken in each half of the
+text, and the smaller one counts, so a text in two languages has none. How much is too little
+is learned from labelled texts of about the same length.
 """
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,15 +30,34 @@ _SHORT = 4000
 _PIECE_BYTES = 2048
 #: Bytes saved that make a language e times likelier than the next.
 _BYTES_PER_E = 3.0
-#: A text is rejected if the best dictionary saves less than this share over the second best.
-MIN_MARGIN = 0.001
-#: Shorter texts are never rejected for a narrow margin: a few words give no wide one.
-_JUDGED_BYTES = 1000
+#: Characters of a labelled text that are learned from, at most.
+LEARNED_CHARS = 20_000
+#: Every so many sampled texts, one is kept out of the dictionaries to measure leads on.
+_MEASURED = 3
+#: Texts of similar length whose leads are looked at together, and the share of them that may be rejected.
+_GROUP, TOLERATED = 100, 0.01
+#: Shorter texts have too few words to look at their halves.
+_HALVED_BYTES = 200
 
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = bytes(c for c in range(33, 127) if not chr(c).isalpha())
 
 
+@dataclass(frozen=True)
+class Languages:
+    """A dictionary for each language, and the least lead a text needs, by length.
+
+    ``leads`` holds (length in bytes, least lead) in ascending order; each goes for texts up to that
+    length, the last for all longer ones too.
+    """
+
+    dictionaries: dict[str, bytes]
+    leads: list[tuple[int, float]]
+
+    def least_lead(self, length: int) -> float:
+        place = bisect_left(self.leads, (length,))
+        return self.leads[min(place, len(self.leads) - 1)][1] if self.leads else 0.0
+
+
 def _plain(text: str) -> bytes:
     """Lower-case text without ASCII digits, punctuation and signs."""
     return text.lower().encode("utf-8", "replace").translate(None, _NO_LETTERS)
@@ -49,8 +73,21 @@ def _compressor(raw: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=ready, compression_params=settings)
 
 
-def learn_dictionaries(docs: DataFrame, text: Column, lang: Column) -> dict[str, bytes]:
-    """A dictionary for each value of ``lang`` from at most SAMPLE_TEXTS texts each.
+def _sizes(raw: bytes, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
+    """Compressed size of each half of ``raw`` (or of all, if short) with each compressor."""
+    half = -(-len(raw) // 2) if len(raw) >= _HALVED_BYTES else max(len(raw), 1)
+    return np.array([[sum(len(c.compress(part[i:i + _PIECE_BYTES])) for i in range(0, max(len(part), 1), _PIECE_BYTES))
+                      for c in compressors] for part in (raw[at:at + half] for at in range(0, max(len(raw), 1), half))], float)
+
+
+def _lead(sizes: np.ndarray, best: int) -> float:
+    """Bytes that language ``best`` saves over the best other one, in the half where it saves less."""
+    others = np.delete(sizes, best, axis=1)
+    return float((others.min(axis=1) - sizes[:, best]).min()) if others.size else np.inf
+
+
+def learn(docs: DataFrame, text: Column, lang: Column) -> Languages:
+    """Learn every value of ``lang`` from at most SAMPLE_TEXTS texts each.
 
     Rows with a null text or language teach nothing, and copies of a text count once. The choice
     of texts depends on their content alone. The result is bounded by the number of languages.
@@ -58,14 +95,37 @@ def learn_dictionaries(docs: DataFrame, text: Column, lang: Column) -> dict[str,
     known = docs.select(text.alias("text"), lang.alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     known = known.withColumn("_key", F.xxhash64("text"))
     chosen = _sample(known.select("lang", (F.length("text") > _SHORT).alias("_long"), "_key").distinct())
-    texts = known.join(F.broadcast(chosen), ["lang", "_key"]).groupBy("lang", "_place").agg(F.min("text").alias("text"))
+    texts = known.join(F.broadcast(chosen), ["lang", "_key"]).groupBy("lang", "_place").agg(
+        F.min(F.substring("text", 1, LEARNED_CHARS)).alias("text"))
 
     def gather(rows: pd.DataFrame) -> pd.DataFrame:
-        joined = b" ".join(_plain(t) for t in rows.sort_values("_place").text)
-        return pd.DataFrame({"lang": rows.lang.iloc[:1], "raw": [joined[:DICTIONARY_BYTES]]})
+        plain = [_plain(t) for t in rows.sort_values("_place").text]
+        taught = b" ".join(t for i, t in enumerate(plain) if i % _MEASURED)
+        return pd.DataFrame({"lang": rows.lang.iloc[:1], "raw": [taught[:DICTIONARY_BYTES]], "kept_out": [plain[::_MEASURED]]})
+
+    found = texts.groupBy("lang").applyInPandas(gather, "lang string, raw binary, kept_out array<binary>").collect()
+    found.sort(key=lambda r: r.lang)
+    dictionaries = {r.lang: bytes(r.raw) for r in found}
+    return Languages(dictionaries, _least_leads(list(dictionaries.values()), [[*map(bytes, r.kept_out)] for r in found]))
 
-    found = texts.groupBy("lang").applyInPandas(gather, "lang string, raw binary").collect()
-    return {r.lang: bytes(r.raw) for r in sorted(found, key=lambda r: r.lang)}
+
+def _least_leads(dictionaries: list[bytes], texts: list[list[bytes]]) -> list[tuple[int, float]]:
+    """By length, the lead that all but a tolerated share of rightly recognised ``texts`` (by language) have.
+
+    No length asks for more than the median one does. Too few texts to tell ask for no lead.
+    """
+    compressors = [_compressor(raw) for raw in dictionaries]
+    leads = []
+    for language, own in enumerate(texts):
+        for raw in own:
+            sizes = _sizes(raw, compressors)
+            if sizes.sum(axis=0).argmin() == language:
+                leads.append((len(raw), _lead(sizes, language)))
+    leads.sort()
+    n = len(leads) // _GROUP
+    groups = [leads[i * len(leads) // n:(i + 1) * len(leads) // n] for i in range(n)]
+    least = [sorted(lead for _, lead in group)[int(TOLERATED * len(group))] for group in groups]
+    return [(group[-1][0], min(lead, float(np.median(least)))) for group, lead in zip(groups, least, strict=True)]
 
 
 def _sample(keys: DataFrame) -> DataFrame:
@@ -83,34 +143,33 @@ def _sample(keys: DataFrame) -> DataFrame:
         F.col("_place") <= SAMPLE_TEXTS)
 
 
-def classify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text",
-             min_margin: float = MIN_MARGIN) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``rejected`` to ``docs``.
+def classify(docs: DataFrame, learned: Languages, text: str = "text") -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``rejected`` to ``docs``, in place of columns of these names.
 
     ``score`` is the share of the chosen language in weights that fall with the compressed
     size. A null text, or one without a letter, is ``und`` with score 0 and rejected; so is every
-    text if nothing was learned. Otherwise a text is rejected only if the two best languages
-    compress it to nearly the same size and it is long enough to tell. Equal sizes go to the first language in order of name.
+    text if nothing was learned. Otherwise a text is rejected if its language leads by less than
+    labelled texts of its length do. Equal sizes go to the first language in order of name.
     """
-    names = list(dictionaries)
+    names = list(learned.dictionaries)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        compressors = [_compressor(raw) for raw in dictionaries.values()]
+        compressors = [_compressor(raw) for raw in learned.dictionaries.values()]
         for texts in batches:
             rows = []
             for t in texts:
-                if t is None or not names or not _LETTER.search(t):
+                if t is None or not names or not any(map(str.isalpha, t)):
                     rows.append(("und", 0.0, True))
                     continue
                 raw = _plain(t)
-                pieces = [raw[i:i + _PIECE_BYTES] for i in range(0, max(len(raw), 1), _PIECE_BYTES)]
-                sizes = np.array([sum(len(c.compress(p)) for p in pieces) for c in compressors], float)
+                halves = _sizes(raw, compressors)
+                sizes = halves.sum(axis=0)
                 best = int(sizes.argmin())
                 weights = np.exp((sizes[best] - sizes) / _BYTES_PER_E)
-                second = np.partition(sizes, 1)[1] if len(sizes) > 1 else np.inf
-                narrow = len(raw) >= _JUDGED_BYTES and second - sizes[best] < min_margin * second
-                rows.append((names[best], float(weights[best] / weights.sum()), bool(narrow)))
+                narrow = _lead(halves, best) < learned.least_lead(len(raw))
+                rows.append((names[best], float(weights[best] / weights.sum()), narrow))
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
 
     guess = F.pandas_udf(predict, "lang_pred string, score double, rejected boolean")
-    return docs.withColumn("_guess", guess(F.col(text))).select(*docs.columns, "_guess.*")
+    kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "rejected")]
+    return docs.withColumn("_guess", guess(F.col(text))).select(*kept, "_guess.*")

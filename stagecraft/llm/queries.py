@@ -41,7 +41,7 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents").withColumn("held_out", _fold("doc_id", 4) == 2)
-    learned = language.learn_dictionaries(docs.where(~F.col("held_out")), F.col("text"), F.col("lang"))
+    learned = language.learn(docs.where(~F.col("held_out")), F.col("text"), F.col("lang"))
     return language.classify(docs.select("doc_id", "held_out", "text"), learned).drop("text")
 
 

@@ -107,13 +107,30 @@ def test_language_on_held_out_texts(spark):
     words = {"aa": ["kato", "mira", "lopu", "senta"], "bb": ["thrig", "wexol", "yarn", "qued"]}
     rows = [(i, " ".join(rng.choices(words[k], k=20)), k) for i in range(80) for k in words]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
-    learned = language.learn_dictionaries(docs.where("doc_id < 40"), F.col("text"), F.col("lang"))
+    learned = language.learn(docs.where("doc_id < 40"), F.col("text"), F.col("lang"))
     held = language.classify(docs.where("doc_id >= 40"), learned)
     assert held.where("lang_pred <> lang OR rejected").count() == 0
-    odd = language.classify(_docs(spark, [None, "", "12 !?"]), learned).collect()
+    odd = language.classify(_docs(spark, [None, "", "12 !?", "½ ²"]), learned).collect()
     assert {(r.lang_pred, r.score, r.rejected) for r in odd} == {("und", 0.0, True)}
 
 
+def test_texts_of_an_unknown_or_of_two_languages_are_rejected(spark):
+    rng = random.Random(6)
+    sounds = {"aa": "ka to mi ra lo pu sen ta", "bb": "thr ig wex ol yar qu ed nd", "cc": "zsu gyo cse ny ott fa le ve"}
+
+    def words(kind, n):  # made-up languages that share no syllables
+        return " ".join("".join(rng.choices(sounds[kind].split(), k=rng.randint(1, 4))) for _ in range(n))
+
+    known = [(words(k, rng.choice([8, 40, 150, 400])), k) for _ in range(500) for k in ("aa", "bb")]
+    learned = language.learn(spark.createDataFrame(known, "text string, lang string"), F.col("text"), F.col("lang"))
+    texts = ([(words(k, n), "clean") for _ in range(50) for k in ("aa", "bb") for n in (8, 60, 300)]
+             + [(words("cc", n), "unknown") for _ in range(50) for n in (60, 300)]
+             + [(words("aa", n) + " " + words("bb", n), "two") for _ in range(50) for n in (60, 300)])
+    found = language.classify(spark.createDataFrame(texts, "text string, kind string"), learned)
+    share = {r.kind: r.share for r in found.groupBy("kind").agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert share["clean"] <= 0.02 and share["unknown"] >= 0.8 and share["two"] >= 0.95
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     rng = random.Random(7)
     rows, labels = [], []
@@ -207,5 +224,37 @@ def test_empty_tables(spark):
     assert near_copies.near_copies(docs).count() == 0
     assert packing.pack(docs, tokenizer_path("word_bpe_49k.json"), 2).count() == 0
     assert fingerprints.with_next(docs).count() == 0
-    learned = language.learn_dictionaries(docs, F.col("text"), F.col("part"))
-    assert learned == {} and language.classify(docs, learned).count() == 0
+    learned = language.learn(docs, F.col("text"), F.col("part"))
+    assert learned == language.Languages({}, []) and language.classify(docs, learned).count() == 0
+
+
+def test_pages_with_odd_marks_keep_their_paragraphs():
+    after = "<p>One two three.</p><p>Four five six.</p>"
+    for odd in ("<title-card>", "<style-guide>", "<template-x>", "<object-view>", "<!-->", "<!--->", "<svg-box/>",
+                "<style>p {}</style>", "<!-- a -->"):
+        assert [text for _, text, _ in main_text.blocks(f"<body>{odd}{after}</body>")][-2:] == ["One two three.", "Four five six."]
+
+
+def test_ids_equal_the_library_on_signs_and_odd_capitals():
+    from tokenizers import Tokenizer
+
+    from stagecraft.llm.token_ids import word_encoder
+
+    path, rng = tokenizer_path("word_bpe_49k.json"), random.Random(4)
+    library = Tokenizer.from_file(path)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "İ", "Bİ,", "KAPALİ.", "Σ", "ΟΔΟΣ.", "word", "Two,", " ", "\n", "3.5"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 8))) for _ in range(1500)]
+    found = word_encoder(path).encode(texts)
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text, "a"), (1, text, "a"), (None, text, "b"), (None, text + " end", "b"), (2, "other words here", None),
+            (1, "a third text under a known id", "a"), (None, None, "c"), (None, "", "c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, row string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 5
+    assert kept.where("text LIKE 'word0%'").count() == 1
