@@ -36,6 +36,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _letters(word: str) -> bool:
+    """Whether the lower-cased word has nothing but letters."""
+    return word.lower().isalpha()
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary that drops white space and marks the ends of words."""
 
@@ -45,6 +50,10 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        # Texts that hold one of the vocabulary's own signs are encoded as a whole.
+        self._whole = Tokenizer.from_file(path)
+        signs = [re.escape(t.content) for t in self._whole.get_added_tokens_decoder().values()]
+        self._sign = re.compile("|".join(signs) or "(?!)", re.I)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -63,6 +72,8 @@ class WordEncoder:
         return out
 
     def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        whole = {i: t for i, t in enumerate(texts) if t and self._sign.search(t)}
+        texts = [None if i in whole else t for i, t in enumerate(texts)]
         lowered = [t if t is None or _CASE_EXCEPTIONS.search(t) else t.lower() for t in texts]
         words = pc.ascii_split_whitespace(pa.array(lowered, pa.large_string()).fill_null(""))
         numbered = words.flatten().dictionary_encode()
@@ -73,7 +84,10 @@ class WordEncoder:
         lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(ids))
         flat = lists.take(numbered.indices).flatten().to_numpy() if len(which) else ids
         ends = np.concatenate([[0], np.cumsum(lengths[which])])[np.asarray(words.offsets) - words.offsets[0].as_py()]
-        return [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        out = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        for i, text in whole.items():
+            out[i] = np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4")
+        return out
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         """The ids of each word as bytes."""
@@ -85,12 +99,12 @@ class WordEncoder:
         found = list(map(known.get, words))
         # A full stop or comma after letters is a token of its own, so only the letters are remembered.
         missing = [i for i, ids in enumerate(found) if ids is None]
-        parts = [(w[:-1], w[-1]) if w[-1] in _MARKS and w[:-1].isalpha() else (w, "")
+        parts = [(w[:-1], w[-1]) if w[-1] in _MARKS and _letters(w[:-1]) else (w, "")
                  for w in map(words.__getitem__, missing)]
         new = {w for w, _ in parts if w not in known}
-        plain = [w for w in new if w.isalpha()]
+        plain = [w for w in new if _letters(w)]
         self._learn_plain([plain[i:i + _WORDS_PER_CALL] for i in range(0, len(plain), _WORDS_PER_CALL)])
-        self._learn([w for w in new if not w.isalpha()])
+        self._learn([w for w in new if not _letters(w)])
         for i, (word, mark) in zip(missing, parts, strict=True):
             found[i] = known[word] + known[mark]
         return found
