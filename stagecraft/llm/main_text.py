@@ -33,7 +33,7 @@ _ENDS = {"p": {"p"}, "li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "t
 _HOLDS = frozenset("table ul ol dl select div section article main aside nav header footer form blockquote".split())
 _ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^>"'])*"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}(?<=/)>|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--(?:-?>|.*?(?:-->|\Z))|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>|<({_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|</?[a-zA-Z][^>]*>|<[!?/][^>]*>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
