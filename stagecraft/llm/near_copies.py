@@ -1,9 +1,10 @@
 """Groups of near-identical documents: MinHash bands propose, full shingle sets confirm.
 
 1. Every text becomes its set of word shingles; texts of equal sets are one from here on.
-2. Minima of universal hash functions over the set are cut into bands. Documents that agree
-   on a whole band share a bucket.
-3. Inside buckets, sets are compared in full. Large buckets are dealt out in blocks. The first
+2. Minima of universal hash functions over the set, its signature, are cut into bands. Documents
+   that agree on a whole band share a bucket.
+3. Inside buckets, documents whose signatures agree in at least half of the minima have their
+   sets compared in full. Large buckets are dealt out in blocks. The first
    pass compares within blocks of a few bands only, which joins the bulk of a large group; the
    second compares, in every band, whatever is still apart with all others of its bucket.
 4. Confirmed links are joined to components by alternating large-star and small-star steps.
@@ -27,6 +28,8 @@ from .tables import saved
 #: Bands of four minima. Two sets of similarity 0.8 miss every band once in 38,000 times.
 BANDS = 20
 _ROWS = 4
+#: Minima, of all, that two documents must share. Linked ones share fewer once in a hundred million times.
+_AGREEING = BANDS * _ROWS // 2
 #: Bands of the first pass.
 _FIRST_BANDS = 2
 #: Documents of a bucket that are compared in one block.
@@ -50,8 +53,8 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     rows = sets.select("id", F.posexplode("bands").alias("band", "key"))
     shared = rows.groupBy("band", "key").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
     buckets = saved(rows.join(shared, ["band", "key"]), "buckets")
-    texts = saved(docs.select(F.col("doc_id").alias("id"), "text").join(
-        buckets.select("id").distinct(), "id", "left_semi"), "candidate_texts")
+    candidates = sets.select("id", F.col("bands").alias("signature")).join(buckets.select("id").distinct(), "id", "left_semi")
+    texts = saved(docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id"), "candidate_texts")
 
     first = _links(_local_blocks(buckets.where(F.col("band") < _FIRST_BANDS)), texts, shingle_words, percent)
     first = saved(first, "links")
@@ -131,14 +134,15 @@ def _links(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
         for batch in _whole_blocks(batches):
             ids, first, where = np.unique(batch.id.to_numpy(), return_index=True, return_inverse=True)
             sets = shingle_sets(batch.text.iloc[first].tolist(), width)
+            signatures = np.stack(batch.signature.iloc[first].tolist()).astype("<i8").view("<u2")
             starts = np.flatnonzero(np.diff(batch.block.to_numpy(), prepend=batch.block.iloc[0] - 1))
             links: set[tuple[int, int]] = set()
             labels, asks = batch.label.to_numpy(), batch.asks.to_numpy()
             for a, b in zip(starts, [*starts[1:], len(batch)], strict=True):
-                links |= linked_labels([sets[i] for i in where[a:b]], labels[a:b], asks[a:b], percent)
+                links |= linked_labels([sets[i] for i in where[a:b]], signatures[where[a:b]], labels[a:b], asks[a:b], percent)
             yield pd.DataFrame(sorted(links), columns=["a", "b"], dtype="int64")
 
-    rows = blocks.join(texts, "id").select("block", "id", "label", "asks", "text")
+    rows = blocks.join(texts, "id").select("block", "id", "label", "asks", "text", "signature")
     return rows.repartition("block").sortWithinPartitions("block", "id").mapInPandas(compare, "a bigint, b bigint")
 
 
@@ -163,10 +167,12 @@ def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows
 
 
-def linked_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray, percent: int) -> set[tuple[int, int]]:
+def linked_labels(sets: list[np.ndarray], signatures: np.ndarray, labels: np.ndarray, asks: np.ndarray,
+                  percent: int) -> set[tuple[int, int]]:
     """Links between the labels of documents whose sets are alike, enough to join all that are.
 
-    Only documents that ask are compared, each with all others whose label is not joined yet.
+    Only documents that ask are compared, each with all others whose label is not joined yet and
+    whose signature agrees.
     """
     sizes = np.array([len(s) for s in sets])
     _, words = np.unique(np.concatenate(sets), return_inverse=True)
@@ -175,6 +181,7 @@ def linked_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray,
     labels, links = labels.copy(), set()
     for i in np.flatnonzero(asks):
         near = (labels != labels[i]) & (np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * percent)
+        near &= (signatures == signatures[i]).sum(axis=1) >= _AGREEING
         if not near.any():
             continue
         own = words[starts[i]:starts[i] + sizes[i]]
