@@ -19,7 +19,7 @@ END_ID = 2
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, or no language fits better."""
-    learned = language.learn_dictionaries(docs, F.col("text"), F.col("lang"))
+    learned = language.learn(docs, F.col("text"), F.col("lang"))
     return _pick(docs, language.classify(docs.select(F.struct("*").alias("doc"), "text"), learned), "NOT rejected")
 
 
@@ -30,9 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles."""
-    kept = near_copies.near_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """Keep one document of each group that shares most of its five-word shingles.
+
+    Every row counts as a document, so rows that repeat an id, or have none, are compared too.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    kept = near_copies.near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text")).where("kept")
+    return rows.join(kept, rows["row"] == kept["doc_id"], "left_semi").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
