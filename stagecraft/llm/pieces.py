@@ -13,6 +13,7 @@ merging the whole text would give.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,20 @@ MAX_REMEMBERED_PAIRS = 2_000_000
 #: How much worse than the worst piece an unknown character is.
 _UNKNOWN_PENALTY = 10.0
 _CUT = "\0"
+#: Room for a piece id in the number that stands for a pair.
+_PAIR_BITS = 32
+_NO_PIECE = ({}, -1)
+
+
+def _tree(pieces: dict[str, int]) -> dict:
+    """Pieces by their letters: each letter leads to what follows it and to the id that ends there, or -1."""
+    root: dict = {}
+    for piece, i in pieces.items():
+        node = root
+        for letter in piece[:-1]:
+            node = node.setdefault(letter, ({}, -1))[0]
+        node[piece[-1]] = (node[piece[-1]][0] if piece[-1] in node else {}, i)
+    return root
 
 
 class PieceCodec:
@@ -53,15 +68,12 @@ class PieceCodec:
             else:
                 scores[piece] = (model.get_score(i), i)
                 self._spelled.append(piece.replace(SPACE, " ").encode())
-        # A tree by characters; the entry "" of a node holds the score and id of the piece that ends there.
-        self._tree: dict = {}
-        for piece, entry in scores.items():
-            node = self._tree
-            for letter in piece:
-                node = node.setdefault(letter, {})
-            node[""] = entry
+        self._tree = _tree({p: i for p, (_, i) in scores.items()})
+        self._endings = _tree({p[::-1]: i for p, (_, i) in scores.items()})
+        self._names = {i: p for p, (_, i) in scores.items()}
+        self._scores = {i: s for s, i in scores.values()}
         self._ranks = {p: s for p, (s, _) in scores.items()} if all(s.is_integer() for s, _ in scores.values()) else None
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._longest = max(map(len, scores))
         self._unknown = min(s for s, _ in scores.values()) - _UNKNOWN_PENALTY
         # Paths meet before every space after a word if no piece spans such a place.
@@ -73,7 +85,7 @@ class PieceCodec:
     def stream(self, text: str) -> Iterator[list[int]]:
         """Ids of ``text`` (spaces already replaced) in runs, each as soon as it is final."""
         # For each boundary of the window: score, boundary before it, id (-1: unknown character).
-        window: dict[int, tuple[float, int, int]] = {0: (0.0, 0, 0)}
+        window: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}
         done = reach = 0
         for i in range(len(text)):
             if i - done >= self._longest:
@@ -88,23 +100,24 @@ class PieceCodec:
                         done = meet
             if i not in window:
                 continue
-            base, before, _ = window[i]
-            last, single, node = text[before:i], False, self._tree
+            base, _, last = window[i]
+            single, node = False, self._tree
             for end in range(i + 1, min(i + self._longest, len(text)) + 1):
-                node = node.get(text[end - 1])
-                if node is None:
+                found = node.get(text[end - 1])
+                if found is None:
                     break
-                if "" not in node:
+                node, piece = found
+                if piece < 0:
                     continue
                 if end == i + 1:
                     single = True
-                score, piece = node[""]
+                score = base + self._scores[piece]
                 if end not in window:
-                    better = self._ranks is None or self._stay_apart(last, text[i:end])
+                    better = self._ranks is None or self._stay_apart(last, piece)
                 else:
-                    better = self._ranks is None and base + score > window[end][0]
+                    better = self._ranks is None and score > window[end][0]
                 if better:
-                    window[end] = (base + score, i, piece)
+                    window[end] = (score, i, piece)
                     if end > reach:
                         reach = end
             if not single and (i + 1 not in window or base + self._unknown > window[i + 1][0]):
@@ -113,13 +126,65 @@ class PieceCodec:
         if len(text) > done:
             yield self._path(window, text, done, len(text))
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the letters of both pieces gives just these two (``left`` may be empty)."""
-        known = self._pairs.get((left, right))
+    def _merged_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Ids of words that each fit the window as a whole, by merges.
+
+        The same search, told by the piece that ends at a boundary. As that depends only on the letters
+        before, a word takes over the boundaries of the beginning it shares with the one before it.
+        """
+        pairs, tree = self._pairs, self._endings
+        # For each boundary: the piece before it, as the left half of a pair (None: out of reach), and where it starts.
+        lefts, starts, earlier = [0], [0], ""
+        for word in words:
+            same = 0
+            for a, b in zip(earlier, word, strict=False):
+                if a != b:
+                    break
+                same += 1
+            del lefts[same + 1:], starts[same + 1:]
+            for end in range(same, len(word)):
+                node, start, reached = tree, end + 1, None
+                for letter in word[end::-1]:
+                    found = node.get(letter)
+                    if found is None:
+                        break
+                    node, piece = found
+                    start -= 1
+                    if piece >= 0:
+                        left = lefts[start]
+                        if left is not None:
+                            apart = pairs.get(left | piece)
+                            if apart or apart is None and self._stay_apart((left >> _PAIR_BITS) - 1, piece):
+                                reached = (piece + 1) << _PAIR_BITS
+                                break
+                if reached is None and lefts[end] is not None and tree.get(word[end], _NO_PIECE)[1] < 0:
+                    reached, start = 0, end
+                lefts.append(reached)
+                starts.append(start)
+            ids, end = [], len(word)
+            while end:
+                start = starts[end]
+                if lefts[end]:
+                    ids.append((lefts[end] >> _PAIR_BITS) - 1)
+                else:
+                    ids += [self._bytes[b] for b in reversed(word[start:end].encode("utf-8", "replace"))]
+                end = start
+            ids.reverse()
+            yield ids
+            earlier = word
+
+    def _stay_apart(self, left: int, right: int) -> bool:
+        """Whether merging the letters of both pieces gives just these two.
+
+        ``left`` is -1 at the start and after an unknown character, which merges with nothing.
+        """
+        pair = (left + 1) << _PAIR_BITS | right
+        known = self._pairs.get(pair)
         if known is None:
             if len(self._pairs) >= MAX_REMEMBERED_PAIRS:
-                self._pairs = {}
-            known = self._pairs[left, right] = self._merged(left + right) == [p for p in (left, right) if p]
+                self._pairs.clear()
+            names = [self._names[i] for i in (left, right) if i >= 0]
+            known = self._pairs[pair] = self._merged("".join(names)) == names
         return known
 
     def _merged(self, letters: str) -> list[str]:
@@ -168,9 +233,14 @@ class PieceCodec:
         words = numbered.dictionary.to_pylist()
         if len(self._known) + len(words) > self._max:
             self._known = {}
-        for w in words:
+        new = sorted(w for w in words if w not in self._known)
+        if self._ranks is not None:
+            short = [w for w in new if len(w) <= 4 * self._longest]
+            for w, ids in zip(short, self._merged_words(short), strict=True):
+                self._known[w] = array("I", ids).tobytes()
+        for w in new:
             if w not in self._known:
-                self._known[w] = np.array([i for run in self.stream(w) for i in run], "<u4").tobytes()
+                self._known[w] = array("I", [i for run in self.stream(w) for i in run]).tobytes()
         known = [self._known[w] for w in words]
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         lists = pa.LargeListArray.from_arrays(
