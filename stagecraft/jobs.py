@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import fx, reports, sales, venues, warehouse
+from .plans import fx, reports, sales, sales_star, venues, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "sales-order-keys": sales.order_keys_job,
     "sales-max-length-profile": sales.max_length_profile_job,
     "sales-approx-profile": sales.approx_profile_job,
+    "sales-star": sales_star.sales_star_job,
     "sales-order-conflicts": sales.order_conflicts_job,
     "market-volume-by-calendar": reports.volume_by_calendar_job,
     "market-prices-in-reais": reports.prices_in_reais_job,

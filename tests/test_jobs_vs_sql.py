@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from stagecraft.plans import fx, reference_sql, reports, sales, venues, warehouse
+from stagecraft.plans import fx, reference_sql, reports, sales, sales_star, venues, warehouse
 from tests.oracle import assert_same
 
 JOBS = [
@@ -39,6 +39,7 @@ JOBS = [
     (sales.csv_round_trip_job, "sales_raw_rows"),
     (sales.jdbc_round_trip_job, "sales_staged"),
     (sales.order_conflicts_job, "sales_order_conflicts"),
+    (sales_star.sales_star_job, "sales_star"),
     (reports.volume_by_calendar_job, "market_volume_by_calendar"),
     (reports.prices_in_reais_job, "market_prices_in_reais"),
     (reports.monthly_overview_job, "asset_monthly_overview"),

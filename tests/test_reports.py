@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stagecraft.operators.documents import discovered_schema, json_structure
-from stagecraft.plans import reports
+from stagecraft.plans import reports, sales, sales_star
+from stagecraft.sources import tables as T
 from stagecraft.sources import files
-from stagecraft.workspace import new_folder
+from stagecraft.workspace import new_database, new_folder
 from tests.oracle import duck
 
 
@@ -62,3 +63,17 @@ def test_discovered_schema_reads_the_documents_back(spark):
     spark.createDataFrame([(t,) for t in texts], "value string").write.text(folder)
     rows = files.read_json(spark, folder, spark.sql(f"SELECT CAST(NULL AS {schema}) AS d").schema["d"].dataType).collect()
     assert sorted((r.a, r.b.c, r.d) for r in rows if r.a) == [(1, ["x"], None)] and len(rows) == 2
+
+
+def test_every_staged_order_row_is_loaded_or_set_aside(spark, small_dir):
+    db = new_database(spark, "t_sales_star")
+    staged = sales.clean_sales(spark.read.parquet(f"{small_dir}/sales_orders_raw.parquet"))
+    T.replace(staged, f"{db}.stage")
+    fact = sales_star.load_sales_star(spark, f"{db}.stage", db)
+    conflicts, without = spark.table(f"{db}.sales_conflicts"), spark.table(f"{db}.sales_without_id")
+    ids = staged.where("order_id IS NOT NULL")
+    assert fact.count() + conflicts.select("order_id").distinct().count() == ids.select("order_id").distinct().count()
+    assert without.exceptAll(staged).isEmpty() and without.count() == staged.where("order_id IS NULL").count()
+    assert conflicts.exceptAll(ids.join(conflicts.select("order_id").distinct(), "order_id", "left_semi")
+                               .select(conflicts.columns)).isEmpty() and conflicts.count() > 0
+    assert spark.table(f"{db}.dim_date").count() == 5844
