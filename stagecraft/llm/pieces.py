@@ -274,7 +274,7 @@ def piece_codec(path: str) -> PieceCodec:
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """Add ``ids`` (little-endian unsigned 32-bit), ``n_tokens`` and ``same`` to ``docs`` (text).
+    """Add ``ids`` (little-endian unsigned 32-bit), ``n_tokens`` and ``same`` to ``docs`` (text), in place of such columns.
 
     ``same`` tells whether decoding gives the text back; only texts that hold the visible space
     sign or a zero character do not. A null text has no ids.
@@ -288,4 +288,5 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                 "same": [codec.decode(x) == (t or "") for x, t in zip(found, batch, strict=True)]})
 
     done = F.pandas_udf(encode, "ids binary, n_tokens bigint, same boolean")
-    return docs.withColumn("_pieces", done(F.col("text"))).select(*docs.columns, "_pieces.*")
+    return docs.withColumn("_pieces", done(F.col("text"))).drop("ids", "n_tokens", "same").select(
+        "*", "_pieces.*").drop("_pieces")

@@ -66,8 +66,10 @@ def assign_shards(rows: DataFrame, key: str, shards: int, points: int = POINTS)
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard) to ``rows``.
 
     Only ``key`` and the number of rows decide. Rows of equal key follow each other in any order;
-    null keys share one position of the ring. Pass narrow rows: they are sorted within arcs.
+    null keys share one position of the ring. Pass narrow rows: they are sorted within arcs. Columns
+    called ``shard`` or ``slot`` are replaced.
     """
+    rows = rows.drop("shard", "slot")
     ring = ring_points(shards, points)
     ends = [position for position, _ in ring]
     place = F.pmod(F.xxhash64(F.col(key)), F.lit(_RING))

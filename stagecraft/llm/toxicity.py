@@ -155,7 +155,7 @@ def _fit(vocabulary: list[str], bags: list[tuple[int, list[list[int]]]], steps:
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Add ``score``, ``predicted`` (1 from ``threshold`` on) and ``offences`` to ``docs``.
+    """Add ``score``, ``predicted`` (1 from ``threshold`` on) and ``offences`` to ``docs``, in place of columns of these names.
 
     ``offences`` holds start, end and score of the sentences that score 0.5 or more, as offsets in
     code points. A null or empty text scores 0.
@@ -168,6 +168,6 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> Data
                 "offences": [[{"start": a, "end": b, "score": s} for a, b, s in f if s >= 0.5] for f in found]})
 
     rated = F.pandas_udf(rate, "score double, offences array<struct<start: int, end: int, score: double>>")
-    return docs.withColumn("_rated", rated(F.col("text"))).select(
-        *docs.columns, "_rated.score", (F.col("_rated.score") >= threshold).cast("int").alias("predicted"),
-        "_rated.offences")
+    return docs.withColumn("_rated", rated(F.col("text"))).drop("score", "predicted", "offences").select(
+        "*", "_rated.score", (F.col("_rated.score") >= threshold).cast("int").alias("predicted"),
+        "_rated.offences").drop("_rated")

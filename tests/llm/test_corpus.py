@@ -258,3 +258,14 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns and kept.count() == 5
     assert kept.where("text LIKE 'word0%'").count() == 1
+
+
+def test_new_columns_replace_those_of_the_same_name(spark):
+    docs = spark.createDataFrame([(1, "some words", 0, 0, 0)], "doc_id bigint, text string, score int, shard int, ids int")
+    model = toxicity.ToxicityModel({"words": -1.0}, -3.0)
+    for found, added in ((toxicity.score(docs, model), ["score", "predicted", "offences"]),
+                         (sharding.assign_shards(docs, "doc_id", 2), ["shard", "slot"]),
+                         (pieces.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model")), ["ids", "n_tokens", "same"]),
+                         (language.classify(docs, language.Languages({}, [])), ["lang_pred", "score", "rejected"])):
+        assert found.columns == [c for c in docs.columns if c not in added] + added
+        assert found.count() == 1 and found.first()[added[0]] is not None
