@@ -166,11 +166,12 @@ def test_open_head_and_self_closed_drawing_hide_no_text():
         assert labeller.main_blocks(full.replace("</head>", "")) == labeller.main_blocks(full) != []
 
 
-def test_neighbours_reach_the_wanted_recall(spark):
+@pytest.mark.parametrize("part_vectors", [5000, 20])
+def test_neighbours_reach_the_wanted_recall(spark, part_vectors):
     points = np.random.default_rng(1).normal(size=(3000, 8))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(3000, None), (3001, [0.0] * 8), (3002, [float("nan")] * 8)]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
-    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=5).toPandas()
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=5, part_vectors=part_vectors).toPandas()
     hits = 0
     for i in range(0, 3000, 100):
         distance = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
@@ -181,6 +182,29 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert hits >= 0.9 * 150
 
 
+def test_neighbours_among_repeated_vectors(spark):
+    """One vector fills most of the table, others come in threes; exact ties go to the smaller id."""
+    points = np.random.default_rng(2).normal(size=(400, 4))
+    rows = [(i, points[0 if i < 4000 else i % 400].tolist()) for i in range(5200)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 50"), k=3, part_vectors=50).toPandas()
+    table, hits = np.array([p for _, p in rows]), 0
+    for query, own in found.groupby("query_id"):
+        distance = np.sqrt(((table - table[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        assert own["rank"].tolist() == [1, 2, 3] and np.allclose(own.score, distance[own.vec_id])
+        hits += len(set(own.vec_id) & set(np.argsort(distance, kind="stable")[:3]))
+    assert found.query_id.nunique() == 52 and hits >= 0.9 * 156
+
+
+def test_neighbours_of_few_vectors(spark):
+    schema = "vec_id bigint, embedding array<double>"
+    none = spark.createDataFrame([], schema)
+    assert neighbours.nearest_neighbours(none, none).count() == 0
+    two = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0]), (4, [0.0, 0.0])], schema)
+    assert [r.vec_id for r in neighbours.nearest_neighbours(two, two).orderBy("query_id").collect()] == [2, 1]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rng = random.Random(2)
     texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(rng.randint(20, 800))) for _ in range(40)] + TEXTS
