@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,10 +40,16 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _WORD = re.compile(r"[a-z]+")
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Leaf blocks of a page: features of the elements above, text, characters in links."""
-    found, stack, text, linked, at = [], [], [], 0, 0
-    path: tuple[str, ...] = ()
+def blocks(page: str) -> list[tuple[frozenset[str], str, int]]:
+    """Leaf blocks of a page: features of the elements above, text, characters in links.
+
+    Open elements carry the features of all above them and are counted by tag, so that deep pages
+    need no walk over them at every tag.
+    """
+    found, text, linked, at = [], [], 0, 0
+    path: frozenset[str] = frozenset()
+    stack: list[tuple[str, frozenset[str]]] = []
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
@@ -55,9 +62,13 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     def say(part: str) -> None:
         nonlocal linked
         text.append(part)
-        if any(t == "a" for t, _ in stack):
+        if opened["a"]:
             linked += len(part)
 
+    def leave(depth: int) -> None:
+        opened.subtract(t for t, _ in stack[depth:])
+        del stack[depth:]
+
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             say(page[at:token.start()])
@@ -71,25 +82,29 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag == "br":
             text.append(" ")
         if token[2]:
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1 if opened[tag] else -1, -1, -1):
                 if stack[i][0] == tag:
-                    del stack[i:]
+                    leave(i)
                     break
                 if inline and stack[i][0] not in _INLINE:
                     break
         elif tag not in _VOID:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] in _ENDS.get(tag, ()):
-                    del stack[i:]
+            ended = [t for t in _ENDS.get(tag, ()) if opened[t]]
+            for i in range(len(stack) - 1 if ended else -1, -1, -1):
+                if stack[i][0] in ended:
+                    leave(i)
                 elif stack[i][0] in _HOLDS:
                     break
             if not inline:
                 while stack and stack[-1][0] in _INLINE:
-                    stack.pop()
+                    leave(len(stack) - 1)
             names = "" if inline else " ".join("".join(m) for m in _NAMES.findall(token[4] or "")).lower()
-            stack.append((tag, tuple(f".{w}" for w in _WORD.findall(names))))
+            own = {tag, *(f".{w}" for w in _WORD.findall(names))}
+            above = stack[-1][1] if stack else frozenset()
+            stack.append((tag, above if own <= above else above | own))
+            opened[tag] += 1
         if not inline:
-            path = tuple(f for t, names in stack for f in (t, *names))
+            path = stack[-1][1] if stack else frozenset()
     if at < len(page):
         say(page[at:])
     close()
@@ -114,7 +129,7 @@ class BlockLabeller:
         found = blocks(page)
         if not found:
             return []
-        above = functools.cache(lambda path: sum(self.weights.get(f, 0.0) for f in sorted(set(path))))
+        above = functools.cache(lambda path: sum(self.weights.get(f, 0.0) for f in sorted(path)))
         (same_0, to_1), (to_0, same_1) = self.pairs.tolist()
         best_0, best_1, back = 0.0, 0.0, []
         for path, text, linked in found:

@@ -166,6 +166,13 @@ def test_open_head_and_self_closed_drawing_hide_no_text():
         assert labeller.main_blocks(full.replace("</head>", "")) == labeller.main_blocks(full) != []
 
 
+def test_blocks_of_deep_pages():
+    """Unclosed elements and stray ends cost no walk over all that is open."""
+    deep = "<div>" * 50_000 + "<a href=x>link</a></section>" * 1000 + "<p>one<p>two" * 1000
+    found = main_text.blocks(deep)
+    assert found[-1] == (frozenset({"div", "p"}), "two", 0) and found[0] == (frozenset({"div"}), "link", 4)
+
+
 @pytest.mark.parametrize("part_vectors", [5000, 20])
 def test_neighbours_reach_the_wanted_recall(spark, part_vectors):
     points = np.random.default_rng(1).normal(size=(3000, 8))
