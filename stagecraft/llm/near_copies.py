@@ -32,8 +32,10 @@ _ROWS = 4
 _AGREEING = BANDS * _ROWS // 2
 #: Bands of the first pass.
 _FIRST_BANDS = 2
-#: Documents of a bucket that are compared in one block.
-BLOCK = 400
+#: Documents of a bucket, and shingles in all of them, that are compared in one block.
+BLOCK, BLOCK_SHINGLES = 400, 2_000_000
+#: A bucket with this share of all rows is hot; so there are at most a thousand.
+_HOT = 0.001
 #: Characters of text handled at a time while comparing.
 _BATCH_CHARS = 8_000_000
 
@@ -50,9 +52,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     sets = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_1", "set_2").agg(
         F.min("doc_id").alias("id"), F.min("n_shingles").alias("n"), F.first("bands").alias("bands"))
     sets = saved(sets, "sets")
-    rows = sets.select("id", F.posexplode("bands").alias("band", "key"))
-    shared = rows.groupBy("band", "key").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    buckets = saved(rows.join(shared, ["band", "key"]), "buckets")
+    rows = sets.select("id", "n", F.posexplode("bands").alias("band", "key"))
+    shared = rows.groupBy("band", "key").agg(
+        F.count("*").alias("_rows"), _blocks(F.count("*"), F.sum("n")).alias("_blocks"))
+    buckets = saved(_in_buckets(rows, saved(shared.where("_rows > 1"), "bucket_sizes")), "buckets")
     candidates = sets.select("id", F.col("bands").alias("signature")).join(buckets.select("id").distinct(), "id", "left_semi")
     texts = saved(docs.select(F.col("doc_id").alias("id"), "text").join(candidates, "id"), "candidate_texts")
 
@@ -90,10 +93,26 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
         sketch, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>")
 
 
+def _blocks(rows: Column, shingles: Column) -> Column:
+    """Number of blocks for so many documents with so many shingles in all."""
+    return F.ceil(F.greatest(rows / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _in_buckets(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Join ``rows`` with the row of ``sizes`` for their bucket; rows of other buckets go.
+
+    Hot buckets are looked up where their rows are, so none is gathered in one task.
+    """
+    keys = ["band", "key"]
+    total = sizes.agg(F.sum("_rows")).first()[0] or 0
+    hot = F.broadcast(sizes.where(F.col("_rows") >= max(2, _HOT * total)))
+    others = rows.join(hot.select(keys), keys, "left_anti")
+    return rows.join(hot, keys).unionByName(others.join(sizes, keys)).drop("_rows")
+
+
 def _local_blocks(buckets: DataFrame) -> DataFrame:
     """Deal each bucket out in blocks of about BLOCK documents, each once."""
-    sizes = buckets.groupBy("band", "key").agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
-    return buckets.join(sizes, ["band", "key"]).select(
+    return buckets.select(
         F.xxhash64("band", "key", F.pmod(F.xxhash64("id"), "_blocks")).alias("block"), "id",
         F.col("id").alias("label"), F.lit(True).alias("asks"))
 
@@ -104,15 +123,15 @@ def _open_blocks(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     The largest component of a bucket asks nothing; every other document of the bucket asks
     all. A block holds about BLOCK askers and BLOCK others.
     """
-    labelled = buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "key", "id", F.coalesce("component", "id").alias("label"))
-    parts = labelled.groupBy("band", "key", "label").agg(F.count("*").alias("_n"))
+    labelled = saved(buckets.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "key", "id", "n", F.coalesce("component", "id").alias("label")), "labelled")
+    parts = labelled.groupBy("band", "key", "label").agg(F.count("*").alias("_n"), F.sum("n").alias("_shingles"))
+    most = F.max(F.struct("_n", "label", "_shingles"))
+    askers = _blocks(F.sum("_n") - most["_n"], F.sum("_shingles") - most["_shingles"])
     sizes = parts.groupBy("band", "key").agg(
-        F.sum("_n").alias("_all"), F.max(F.struct("_n", "label")).alias("_most"), F.count("*").alias("_parts"))
-    sizes = sizes.where("_parts > 1").select(
-        "band", "key", F.col("_most.label").alias("_largest"), F.ceil(F.col("_all") / BLOCK).alias("_others"),
-        F.ceil((F.col("_all") - F.col("_most._n")) / BLOCK).alias("_askers"))
-    rows = labelled.join(sizes, ["band", "key"])
+        F.sum("_n").alias("_rows"), most["label"].alias("_largest"), F.count("*").alias("_parts"),
+        _blocks(F.sum("_n"), F.sum("_shingles")).alias("_others"), askers.alias("_askers"))
+    rows = saved(_in_buckets(labelled, saved(sizes.where("_parts > 1").drop("_parts"), "open_sizes")), "open_buckets")
     block = F.xxhash64("band", "key", "_i", "_j").alias("block")
     asked = rows.withColumn("_i", _upto("_askers")).withColumn("_j", F.pmod(F.xxhash64("id"), "_others").cast("int"))
     asking = rows.where("label <> _largest").withColumn(

@@ -81,7 +81,10 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {found[i] for i in range(1, 41)} == {1} and {found[i] for i in range(100, 120)} == {100}
 
 
-def test_near_copies_equal_all_pairs(spark):
+@pytest.mark.parametrize(("block", "shingles"), [(400, 2_000_000), (3, 100)])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, block, shingles):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", shingles)
     rng = random.Random(3)
     base = [[f"w{rng.randrange(300)}" for _ in range(60)] for _ in range(6)]
     texts = [" ".join(w if rng.random() > rate else f"v{rng.randrange(300)}" for w in words)
