@@ -3,12 +3,14 @@
 The period is cut into inclusive date windows that do not overlap and together cover it.
 Each window is one request, made on an executor inside one read task (several windows per
 task only when the number of parallel requests is capped). The service returns at most
-``top`` rows per request, so a window that comes back full raises instead of silently
-losing rows; use shorter windows then, or let full windows be fetched again in halves.
-
-The fetch itself is a callable ``fetch(start, end) -> list of row tuples``. ``HttpCsvFetch``
-is the one for an HTTP endpoint answering CSV: timeouts, bounded retries with backoff, and
-a check of the header line.
+``top`` rows per request. A window that comes back full is read on page by page if the fetch
+can skip rows. Otherwise it raises instead of silently losing rows; use shorter windows then,
+or let full windows be fetched again in halves.
+
+The fetch itself is a callable ``fetch(start, end) -> list of row tuples``. One with a true
+``paged`` attribute also takes the number of rows to skip: ``fetch(start, end, skip)``.
+``HttpCsvFetch`` is the one for an HTTP endpoint answering CSV: timeouts, bounded retries with
+backoff, and a check of the header line.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import time
 import urllib.error
 import urllib.request
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader, EqualTo, Filter, GreaterThan,
@@ -54,7 +56,8 @@ def date_windows(start, end, days: int) -> list[Window]:
 class HttpCsvFetch:
     """Fetch one window from a CSV-answering HTTP endpoint.
 
-    ``url_template`` is formatted with ``start``, ``end`` (as ``date_format``) and ``top``.
+    ``url_template`` is formatted with ``start``, ``end`` (as ``date_format``) and ``top``. With
+    ``skip`` in it too, full windows are read in pages; it must then ask for a fixed order of rows.
     Each request has a ``timeout``; failures are retried up to ``retries`` times with
     exponential backoff, except for answers that say the request itself is wrong. The first line
     must equal ``columns``. An empty field is NULL, a quoted one an empty text.
@@ -72,9 +75,13 @@ class HttpCsvFetch:
         self.backoff = backoff
         self.opener = opener
 
-    def url(self, start: dt.date, end: dt.date) -> str:
+    @property
+    def paged(self) -> bool:
+        return "{skip}" in self.url_template
+
+    def url(self, start: dt.date, end: dt.date, skip: int = 0) -> str:
         return self.url_template.format(start=start.strftime(self.date_format),
-                                        end=end.strftime(self.date_format), top=self.top)
+                                        end=end.strftime(self.date_format), top=self.top, skip=skip)
 
     def _get(self, url: str) -> str:
         open_url = self.opener or urllib.request.urlopen
@@ -91,8 +98,8 @@ class HttpCsvFetch:
                     time.sleep(self.backoff * (2 ** attempt))
         raise RuntimeError(f"giving up on {url} after {self.retries + 1} attempts") from last
 
-    def __call__(self, start: dt.date, end: dt.date) -> list[tuple]:
-        url = self.url(start, end)
+    def __call__(self, start: dt.date, end: dt.date, skip: int = 0) -> list[tuple]:
+        url = self.url(start, end, skip)
         rows = list(csv.reader(io.StringIO(self._get(url)), quoting=csv.QUOTE_NOTNULL))
         if not rows or [(c or "").strip() for c in rows[0]] != self.columns:
             raise HeaderMismatchError(f"{url}: header {rows[:1]} is not {self.columns}")
@@ -105,18 +112,25 @@ class _WindowPartition(InputPartition):
         self.windows = windows
 
 
-def fetch_window(fetch, lo: dt.date, hi: dt.date, top: int, split_full: bool = False) -> list[tuple]:
-    """Rows of one window. A window answered with ``top`` rows may be truncated: it raises,
-    or with ``split_full`` is fetched again as two halves (down to single days, which raise)."""
+def fetch_window(fetch, lo: dt.date, hi: dt.date, top: int, split_full: bool = False) -> Iterator[tuple]:
+    """Rows of one window. An answer of ``top`` rows may be truncated: a paged fetch is asked for
+    the rows after it. With any other the window raises, or with ``split_full`` is fetched again
+    as two halves (down to single days, which raise)."""
     rows = fetch(lo, hi)
+    skip = 0
+    while len(rows) >= top and getattr(fetch, "paged", False):
+        yield from rows
+        skip += len(rows)
+        rows = fetch(lo, hi, skip)
     if len(rows) < top:
-        return rows
+        yield from rows
+        return
     if not split_full or lo == hi:
         raise WindowFullError(f"window {lo}..{hi} returned {len(rows)} rows, the cap; "
                               "use shorter windows")
     mid = lo + dt.timedelta(days=(hi - lo).days // 2)
-    return (fetch_window(fetch, lo, mid, top, split_full)
-            + fetch_window(fetch, mid + dt.timedelta(days=1), hi, top, split_full))
+    yield from fetch_window(fetch, lo, mid, top, split_full)
+    yield from fetch_window(fetch, mid + dt.timedelta(days=1), hi, top, split_full)
 
 
 def windows_within(windows: Sequence[Window], condition: Filter) -> list[Window]:
@@ -155,8 +169,7 @@ class _WindowReader(DataSourceReader):
 
     def read(self, partition: _WindowPartition):
         for lo, hi in partition.windows:
-            rows = fetch_window(self.fetch, lo, hi, self.top, self.split_full)
-            for row in rows:
+            for row in fetch_window(self.fetch, lo, hi, self.top, self.split_full):
                 head = (self.day_of(row),) if self.day_of else (lo.isoformat(),) if self.with_window else ()
                 yield head + tuple(row)
 
@@ -203,8 +216,8 @@ def read_windows(spark: SparkSession, fetch: Callable[[dt.date, dt.date], list[t
     ``max_parallel`` caps the number of tasks (and so of concurrent requests); windows are
     then grouped, in order, into that many tasks. With ``with_window`` each row starts with
     its window's first day (``window_start`` string), for idempotent per-window staging.
-    A window answered with ``top`` rows raises, unless ``split_full_windows`` asks for it to
-    be fetched again in halves.
+    A window answered with ``top`` rows is read on in pages if ``fetch`` is paged. Otherwise it
+    raises, unless ``split_full_windows`` asks for it to be fetched again in halves.
 
     With ``day_of``, which gives the day of a row, rows start with a ``day`` column instead. Conditions
     on it reach the service: only the days they admit are fetched, provided the session has

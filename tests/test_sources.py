@@ -163,6 +163,30 @@ def test_full_window_raises(spark):
     assert WindowFullError
 
 
+class PagedService:
+    """Made-up quote service: seven quotes per day, two of them equal, three at most per answer."""
+
+    paged = True
+
+    def __call__(self, start, end, skip=0):
+        days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+        return [("1,0", f"1,{max(i, 1)}", f"{d} 10:00:00") for d in days for i in range(7)][skip:skip + 3]
+
+
+@pytest.mark.parametrize("window_days", [1, 3])  # 21 quotes fill their last page
+def test_full_windows_are_read_in_pages(spark, window_days):
+    df = read_period(spark, PagedService(), "2024-01-01", "2024-01-06", window_days, "a string, b string, t string", top=3)
+    wanted = [q for d in range(1, 7) for q in [("1,0", f"1,{max(i, 1)}", f"2024-01-0{d} 10:00:00") for i in range(7)]]
+    assert sorted(map(tuple, df.collect())) == sorted(wanted)
+
+
+def test_http_fetch_asks_for_later_pages():
+    cols = ["cotacaoCompra", "cotacaoVenda", "dataHoraCotacao"]
+    fetch = HttpCsvFetch("http://x/q?s={start}&e={end}&top={top}&skip={skip}", cols, top=50)
+    assert fetch.paged and not HttpCsvFetch("http://x/q?s={start}&e={end}&top={top}", cols).paged
+    assert fetch.url(dt.date(2024, 1, 2), dt.date(2024, 1, 3), 100) == "http://x/q?s=01-02-2024&e=01-03-2024&top=50&skip=100"
+
+
 class FakeOpener:
     """Made-up HTTP responses: fails a given number of times, then answers CSV."""
 
