@@ -89,3 +89,21 @@ def test_conditions_on_the_day_reach_the_service(spark, service, condition, days
     everything = read_windows(spark, fetch, date_windows("2024-01-01", "2024-01-31", 10), "buy string, sell string, at string",
                               day_of=lambda row: DAY(row[2][:10]))
     assert sorted(r.day for r in everything.where(condition).collect()) == found  # the same without the setting
+
+
+class BusyService:
+    """A made-up service: five quotes a day, of which it returns two at most per request."""
+
+    paged = True
+
+    def __call__(self, lo, hi, skip=0):
+        days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+        return [("5,1", f"5,{i}", f"{d} 13:00:00.000") for d in days for i in range(5)][skip:skip + 2]
+
+
+def test_missing_days_are_filled_from_all_pages(spark):
+    fact = f"{new_database(spark, 't_busy')}.fx"
+    held = spark.sql("SELECT DATE'2024-03-05' AS Data, 5.1BD AS CotacaoCompra, 5.2BD AS CotacaoVenda")
+    T.replace(fx_fact(held).withColumn("origin", F.lit("staging")), fact)
+    assert fx.fill_missing_days(spark, BusyService(), fact, "2024-03-04", "2024-03-07", top=2) == 15
+    assert spark.table(fact).groupBy("date_id").count().where("count = 5").count() == 3
