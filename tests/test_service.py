@@ -107,3 +107,11 @@ def test_missing_days_are_filled_from_all_pages(spark):
     T.replace(fx_fact(held).withColumn("origin", F.lit("staging")), fact)
     assert fx.fill_missing_days(spark, BusyService(), fact, "2024-03-04", "2024-03-07", top=2) == 15
     assert spark.table(fact).groupBy("date_id").count().where("count = 5").count() == 3
+
+
+def test_followed_days_are_taken_from_all_pages(spark):
+    target, offsets = new_folder(spark, "t_busy"), new_folder(spark, "t_busy_offsets")
+    for last in ("2024-01-03", "2024-01-07"):
+        fx_service_stream(spark, BusyService(), lambda day=DAY(last): day, "2024-01-01", target, offsets, top=2).awaitTermination()
+    found = spark.read.parquet(target).groupBy("quote_date").count().collect()
+    assert sorted(map(tuple, found)) == [(d, 5) for d in _days("2024-01-01", "2024-01-07")]
