@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import runs
 from .components import connected_components
 from .shingles import hash_family, minima, shingle_sets
 from .tables import saved
@@ -80,7 +81,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = hash_family(BANDS * _ROWS)
         none = np.empty(0, np.int64)
-        for batch in batches:
+        for batch in _in_runs(batches):
             sets = shingle_sets(batch.text.tolist(), width)
             with np.errstate(over="ignore"):
                 yield pd.DataFrame({
@@ -93,6 +94,13 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
         sketch, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>")
 
 
+def _in_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in smaller ones, each with a bounded amount of text."""
+    for batch in batches:
+        for run in runs(batch.text.tolist()):
+            yield batch.iloc[run]
+
+
 def _blocks(rows: Column, shingles: Column) -> Column:
     """Number of blocks for so many documents with so many shingles in all."""
     return F.ceil(F.greatest(rows / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
@@ -169,7 +177,7 @@ def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Join and cut a stream of rows sorted by block so that no block is torn."""
     held: list[pd.DataFrame] = []
     chars = 0
-    for batch in batches:
+    for batch in _in_runs(batches):
         held.append(batch)
         chars += int(batch.text.str.len().sum())
         if chars < _BATCH_CHARS:

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from .batches import runs
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Texts are split in runs of about so many characters, which bounds the memory of a batch.
-BATCH_CHARS = 4_000_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -25,14 +25,7 @@ def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
     Words are what ASCII white space separates, with A-Z in lower case. A text of fewer words
     has one shingle, all its words; a text without words, or null, has none.
     """
-    out: list[np.ndarray] = []
-    start = chars = 0
-    for i, text in enumerate(texts):
-        chars += len(text or "")
-        if chars >= BATCH_CHARS or i == len(texts) - 1:
-            out += _sets(texts[start:i + 1], width)
-            start, chars = i + 1, 0
-    return out
+    return [found for run in runs(texts) for found in _sets(texts[run], width)]
 
 
 def _sets(texts: list[str | None], width: int) -> list[np.ndarray]:

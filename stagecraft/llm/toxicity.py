@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import runs
+
 #: Labelled documents used for fitting, at most.
 SAMPLE_DOCS = 20_000
 #: Words and beginnings that tell the labels apart best, at most; all others count as neutral.
@@ -53,11 +55,20 @@ class ToxicityModel:
 
     def mentions(self, texts: list[str | None]) -> np.ndarray:
         """Whether each text holds any word with a weight; each distinct word is tried once."""
-        words = pc.ascii_split_whitespace(pc.utf8_lower(pa.array(texts, pa.large_string()).fill_null("")))
-        numbered = words.flatten().dictionary_encode()
-        hit = np.array([bool(_sentence_features(w, self.weights)) for w in numbered.dictionary.to_pylist()], bool)
-        hits = np.concatenate([[0], np.cumsum(hit[numbered.indices.to_numpy()])])
-        return np.diff(hits[np.asarray(words.offsets) - words.offsets[0].as_py()]) > 0
+        numbered, ends = [], []
+        for run in runs(texts):
+            words = pc.ascii_split_whitespace(pc.utf8_lower(pa.array(texts[run], pa.large_string()).fill_null("")))
+            numbered.append(words.flatten().dictionary_encode())
+            ends.append(np.asarray(words.offsets) - words.offsets[0].as_py())
+        if not numbered:
+            return np.empty(0, bool)
+        numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+        hit = np.array([bool(_sentence_features(w, self.weights)) for w in numbered[0].dictionary.to_pylist()], bool)
+        found = []
+        for part, at in zip(numbered, ends, strict=True):
+            hits = np.concatenate([[0], np.cumsum(hit[part.indices.to_numpy()])])
+            found.append(np.diff(hits[at]) > 0)
+        return np.concatenate(found)
 
     def sentences(self, text: str | None) -> list[tuple[int, int, float]]:
         """Start, end and score of each sentence that holds a word with a weight."""

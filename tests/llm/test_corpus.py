@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -303,3 +305,24 @@ def test_new_columns_replace_those_of_the_same_name(spark):
                          (language.classify(docs, language.Languages({}, [])), ["lang_pred", "score", "rejected"])):
         assert found.columns == [c for c in docs.columns if c not in added] + added
         assert found.count() == 1 and found.first()[added[0]] is not None
+
+
+def test_memory_does_not_grow_with_the_batch():
+    texts = [" ".join(f"word{i % 997}" for i in range(50_000))] * 60  # 24 million characters
+    usual = pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    try:
+        found = toxicity.ToxicityModel({"other": 1.0}, 0.0).mentions(texts + ["none", None])
+    finally:
+        pa.set_memory_pool(usual)
+    assert pool.max_memory() < 60_000_000, pool.max_memory()
+    assert found.tolist() == [False] * 62
+
+
+def test_blocks_of_one_large_batch_are_compared_in_turn():
+    rows = pd.DataFrame({"block": np.repeat(np.arange(100), 3), "text": ["made-up text " * 20_000] * 300})
+    parts = list(near_copies._whole_blocks(iter([rows])))
+    assert max(part.text.str.len().sum() for part in parts) < 16_000_000
+    assert pd.concat(parts).block.tolist() == rows.block.tolist()
+    assert sum(part.block.nunique() for part in parts) == 100
