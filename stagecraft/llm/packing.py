@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
+from .batches import runs
 from .token_ids import word_encoder
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -29,6 +30,14 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
+def _in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """Ids and texts of the documents, a bounded number of characters at a time."""
+    for batch in batches:
+        keys, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
+        for run in runs(texts):
+            yield keys[run], texts[run]
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096) -> DataFrame:
     """Cut every document of ``docs`` (doc_id, text) into sequences.
 
@@ -45,9 +54,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096) -> D
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         end, places = np.array([end_id], dtype="<u4").tobytes(), {}
-        for batch in batches:
+        for keys, texts in _in_runs(batches):
             columns: list[list] = [[] for _ in range(7)]
-            for key, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
+            for key, ids in zip(keys, encoder.encode(texts), strict=True):
                 raw, start = ids.tobytes() + end, 0
                 total = len(raw) // 4
                 for length in piece_lengths(total, longest):

@@ -17,9 +17,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered per Python worker; at the bound the memory starts afresh.
-MAX_REMEMBERED_WORDS = 1_200_000
+MAX_REMEMBERED_WORDS = 600_000
 #: Characters of text split at a time, which bounds the memory of a batch.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 #: Words joined into one text for the library.
 _WORDS_PER_CALL = 200
 #: Marks that are split from the letters before them.

@@ -87,6 +87,18 @@ def _noisy_or(scores: list[float]) -> float:
     return float(1 - np.prod([1 - s for s in scores])) if scores else 0.0
 
 
+def _word_counts(labels: list[int], texts: list[str | None]) -> Iterator[pd.DataFrame]:
+    """Clean and toxic texts that hold each word or beginning, counted for each run of texts; '' stands for all texts."""
+    for run in runs(texts):
+        counts: dict[str, list[int]] = {}
+        for label, text in zip(labels[run], texts[run], strict=True):
+            seen = set(_WORD.findall((text or "").lower()))
+            for w in {"", *(f for x in seen for f in _features(x))}:
+                counts.setdefault(w, [0, 0])[int(label == 1)] += 1
+        clean, toxic = zip(*counts.values(), strict=True)
+        yield pd.DataFrame({"word": list(counts), "clean": clean, "toxic": toxic})
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
@@ -99,12 +111,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts: dict[str, list[int]] = {}
-            for label, text in zip(batch.toxic, batch.text, strict=True):
-                seen = set(_WORD.findall((text or "").lower()))
-                for w in {"", *(f for x in seen for f in _features(x))}:
-                    counts.setdefault(w, [0, 0])[int(label == 1)] += 1
-            yield pd.DataFrame([(w, *n) for w, n in counts.items()], columns=["word", "clean", "toxic"])
+            yield from _word_counts(batch.toxic.tolist(), batch.text.tolist())
 
     counts = sample.mapInPandas(words, "word string, clean bigint, toxic bigint").groupBy("word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))

@@ -326,3 +326,20 @@ def test_blocks_of_one_large_batch_are_compared_in_turn():
     assert max(part.text.str.len().sum() for part in parts) < 16_000_000
     assert pd.concat(parts).block.tolist() == rows.block.tolist()
     assert sum(part.block.nunique() for part in parts) == 100
+
+
+def test_words_of_one_large_batch_are_counted_in_turn():
+    texts = [" ".join(["Made", "up", *(f"{chr(97 + i)}word" for i in range(20))]) * 10_000 for _ in range(8)]
+    parts = list(toxicity._word_counts([0, 1] * 4, texts))
+    assert len(parts) > 1
+    counts = pd.concat(parts).groupby("word").sum()
+    assert counts.loc[["", "made", "up ", "aword "]].to_numpy().tolist() == [[4, 4]] * 4
+
+
+def test_large_batches_are_packed_in_turn():
+    texts = ["made-up text " * 100_000] * 9 + [None]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(10)), "text": texts})
+    parts = list(packing._in_runs(iter([batch])))
+    assert max(sum(len(t or "") for t in part) for _, part in parts) < 6_000_000
+    assert [k for keys, _ in parts for k in keys] == list(range(10))
+    assert [t for _, part in parts for t in part] == texts
