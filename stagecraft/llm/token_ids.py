@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +59,7 @@ class WordEncoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._max = max_words
-        self._ids: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text has none."""
@@ -77,55 +78,70 @@ class WordEncoder:
         lowered = [t if t is None or _CASE_EXCEPTIONS.search(t) else t.lower() for t in texts]
         words = pc.ascii_split_whitespace(pa.array(lowered, pa.large_string()).fill_null(""))
         numbered = words.flatten().dictionary_encode()
-        known = self._look_up(numbered.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        ids = np.frombuffer(b"".join(known), dtype="<u4")
-        which = numbered.indices.to_numpy()
-        lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(ids))
-        flat = lists.take(numbered.indices).flatten().to_numpy() if len(which) else ids
-        ends = np.concatenate([[0], np.cumsum(lengths[which])])[np.asarray(words.offsets) - words.offsets[0].as_py()]
+        lists = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        flat = lists.take(numbered.indices).flatten().to_numpy()
+        lengths = np.diff(lists.offsets.to_numpy())[numbered.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.asarray(words.offsets) - words.offsets[0].as_py()]
         out = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
         for i, text in whole.items():
             out[i] = np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4")
         return out
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes."""
-        if len(self._ids) + len(words) > self._max:
-            self._ids = {}
-        known = self._ids
-        if "" not in known:
-            self._learn(["", *_MARKS])
-        found = list(map(known.get, words))
-        # A full stop or comma after letters is a token of its own, so only the letters are remembered.
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        parts = [(w[:-1], w[-1]) if w[-1] in _MARKS and _letters(w[:-1]) else (w, "")
-                 for w in map(words.__getitem__, missing)]
-        new = {w for w, _ in parts if w not in known}
+    def _forget(self) -> None:
+        """Start the memory afresh: the number of each word, and the ids of all words in a row with their ends."""
+        self._numbers: dict[str, int] = {}
+        self._ids, self._ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        self._learn(["", *_MARKS])
+
+    def _look_up(self, words: list[str]) -> pa.LargeListArray:
+        """The ids of each word."""
+        if len(self._numbers) + len(words) > self._max:
+            self._forget()
+        known = self._numbers
+        # Each word is a remembered one and a mark or nothing, which has number 0.
+        parts = np.zeros((len(words), 2), np.int64)
+        parts[:, 0] = np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(parts[:, 0] < 0)
+        unknown = [words[i] for i in missing.tolist()]
+        # A full stop or comma after a letter is a token of its own, so only what is before it is remembered.
+        marks = [w[-1] if w[-1] in _MARKS and _letters(w[-2:-1]) else "" for w in unknown]
+        stems = [w[:-1] if mark else w for w, mark in zip(unknown, marks, strict=True)]
+        new = {w for w in stems if w not in known}
         plain = [w for w in new if _letters(w)]
         self._learn_plain([plain[i:i + _WORDS_PER_CALL] for i in range(0, len(plain), _WORDS_PER_CALL)])
-        self._learn([w for w in new if not _letters(w)])
-        for i, (word, mark) in zip(missing, parts, strict=True):
-            found[i] = known[word] + known[mark]
-        return found
+        self._learn(list(new.difference(plain)))
+        parts[missing, 0] = np.fromiter(map(known.__getitem__, stems), np.int64, len(stems))
+        parts[missing, 1] = np.fromiter(map(known.__getitem__, marks), np.int64, len(marks))
+        found = pa.LargeListArray.from_arrays(self._ends, self._ids).take(pa.array(parts.ravel()))
+        return pa.LargeListArray.from_arrays(found.offsets[::2], found.values)
 
     def _learn_plain(self, groups: list[list[str]]) -> None:
         """Learn words of letters alone, which all end in exactly one end-of-word token."""
         encoded = self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        learned: list[str] = []
+        ids, lengths = [], []
         for words, e in zip(groups, encoded, strict=True):
-            ids = np.array(e.ids, dtype="<u4")
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            own = np.array(e.ids, dtype="<u4")
+            ends = np.flatnonzero(self._ends_word[own]) + 1
             if len(ends) != len(words):
                 self._learn(words)
                 continue
-            raw, start = ids.tobytes(), 0
-            for w, end in zip(words, (ends * 4).tolist(), strict=True):
-                self._ids[w] = raw[start:end]
-                start = end
+            learned += words
+            ids.append(own)
+            lengths.append(np.diff(ends, prepend=0))
+        self._remember(learned, ids, lengths)
 
     def _learn(self, words: list[str]) -> None:
-        for w, e in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self._ids[w] = np.array(e.ids, dtype="<u4").tobytes()
+        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        ids = [np.array(e.ids, dtype="<u4") for e in encoded]
+        self._remember(words, ids, [np.array([len(x) for x in ids], np.int64)])
+
+    def _remember(self, words: list[str], ids: list[np.ndarray], lengths: list[np.ndarray]) -> None:
+        """Add new words with the ids of all of them in a row and the number of ids of each."""
+        if words:
+            self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words)), strict=True))
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(lengths))])
+            self._ids = np.concatenate([self._ids, *ids])
 
 
 @functools.cache

@@ -284,6 +284,25 @@ def test_ids_equal_the_library_on_signs_and_odd_capitals():
     assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_known_words_before_a_mark_are_not_encoded_again(monkeypatch):
+    from tokenizers import Tokenizer
+
+    from stagecraft.llm.token_ids import WordEncoder
+
+    path, rng = tokenizer_path("word_bpe_49k.json"), random.Random(8)
+    encoder, library = WordEncoder(path, max_words=60), Tokenizer.from_file(path)
+    parts = ["don't", "it's", "'re", "a1b", "e\u0301", "\u0301", "\u00a0", "word", "Ünit", "٣", "½", "-", "!", ".", ",", " ", " ", "\n"]
+    for _ in range(200):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(8)]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [
+            library.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder, learned = WordEncoder(path), []
+    encoder.encode(["we don't know"])
+    monkeypatch.setattr(encoder, "_learn", learned.extend)
+    want = library.encode("know, we don't, don't.", add_special_tokens=False).ids
+    assert encoder.encode(["know, we don't, don't."])[0].tolist() == want and learned == []
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     import corpus_pipeline
 
