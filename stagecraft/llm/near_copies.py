@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .batches import runs
+from .batches import runs, text_runs
 from .components import connected_components
 from .shingles import hash_family, minima, shingle_sets
 from .tables import saved
@@ -78,19 +79,19 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     """Size, two checksums and band keys of every document's shingle set."""
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = hash_family(BANDS * _ROWS)
         none = np.empty(0, np.int64)
-        for batch in _in_runs(batches):
-            sets = shingle_sets(batch.text.tolist(), width)
+        for run in text_runs(batches):
+            sets = shingle_sets(run["text"].to_pylist(), width)
             with np.errstate(over="ignore"):
-                yield pd.DataFrame({
-                    "doc_id": batch.doc_id.astype("Int64"), "n_shingles": [len(s) for s in sets],
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": run["doc_id"].cast(pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                     "set_1": np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
                     "set_2": np.array([(s * s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
-                    "bands": [minima(s, a, b).view("<i8") if len(s) else none for s in sets]})
+                    "bands": pa.array([minima(s, a, b).view("<i8") if len(s) else none for s in sets], pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         sketch, "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, bands array<bigint>")
 
 
@@ -157,8 +158,8 @@ def _upto(n: str) -> Column:
 def _links(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Compare the full sets of each block; a row (a, b) for each two labels found linked."""
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _whole_blocks(batches):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_blocks(run.to_pandas() for run in text_runs(batches)):
             ids, first, where = np.unique(batch.id.to_numpy(), return_index=True, return_inverse=True)
             sets = shingle_sets(batch.text.iloc[first].tolist(), width)
             signatures = np.stack(batch.signature.iloc[first].tolist()).astype("<i8").view("<u2")
@@ -167,10 +168,11 @@ def _links(blocks: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
             labels, asks = batch.label.to_numpy(), batch.asks.to_numpy()
             for a, b in zip(starts, [*starts[1:], len(batch)], strict=True):
                 links |= linked_labels([sets[i] for i in where[a:b]], signatures[where[a:b]], labels[a:b], asks[a:b], percent)
-            yield pd.DataFrame(sorted(links), columns=["a", "b"], dtype="int64")
+            found = np.array(sorted(links), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
 
     rows = blocks.join(texts, "id").select("block", "id", "label", "asks", "text", "signature")
-    return rows.repartition("block").sortWithinPartitions("block", "id").mapInPandas(compare, "a bigint, b bigint")
+    return rows.repartition("block").sortWithinPartitions("block", "id").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import new_folder
-from .batches import runs
+from .batches import text_runs
 from .token_ids import word_encoder
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -32,10 +32,8 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 
 def _in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     """Ids and texts of the documents, a bounded number of characters at a time."""
-    for batch in batches:
-        keys, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-        for run in runs(texts):
-            yield keys[run], texts[run]
+    for run in text_runs(batches):
+        yield run["doc_id"].to_pylist(), run["text"].to_pylist()
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, longest: int = 4096) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .batches import runs
+from .batches import BATCH_CHARS, runs, text_runs
 
 #: Labelled documents used for fitting, at most.
 SAMPLE_DOCS = 20_000
@@ -109,11 +109,12 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         F.xxhash64("doc_id"), "doc_id", "toxic").limit(SAMPLE_DOCS)
     sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("toxic", "text")
 
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield from _word_counts(batch.toxic.tolist(), batch.text.tolist())
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches, BATCH_CHARS):
+            for counts in _word_counts(run["toxic"].to_pylist(), run["text"].to_pylist()):
+                yield pa.RecordBatch.from_pandas(counts, preserve_index=False)
 
-    counts = sample.mapInPandas(words, "word string, clean bigint, toxic bigint").groupBy("word").agg(
+    counts = sample.mapInArrow(words, "word string, clean bigint, toxic bigint").groupBy("word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     totals = counts.where("word = ''").first()
     if totals is None or not totals.clean or not totals.toxic:
@@ -125,15 +126,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     vocabulary = sorted(r.word for r in chosen.orderBy(F.desc("z"), "word").limit(VOCABULARY).collect())
     place = {w: i for i, w in enumerate(vocabulary)}
 
-    def sentences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for label, text in zip(batch.toxic, batch.text, strict=True):
-                found = [sorted(place[f] for f in _sentence_features(s, place)) for s in _SENTENCE.split(text or "")]
-                rows.append((int(label == 1), [f for f in found if f]))
-            yield pd.DataFrame(rows, columns=["toxic", "sentences"])
+    def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in text_runs(batches):
+            found = [[sorted(place[f] for f in _sentence_features(s, place)) for s in _SENTENCE.split(text or "")]
+                     for text in run["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "toxic": pa.array([int(label == 1) for label in run["toxic"].to_pylist()], pa.int32()),
+                "sentences": pa.array([[f for f in text if f] for text in found], pa.list_(pa.list_(pa.int32())))})
 
-    bags = sample.mapInPandas(sentences, "toxic int, sentences array<array<int>>").collect()
+    bags = sample.mapInArrow(sentences, "toxic int, sentences array<array<int>>").collect()
     return _fit(vocabulary, [(r.toxic, r.sentences) for r in bags])
 
 
@@ -178,14 +179,17 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> Data
     ``offences`` holds start, end and score of the sentences that score 0.5 or more, as offsets in
     code points. A null or empty text scores 0.
     """
-    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+    offence = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
+
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (batch[run].to_pylist() for batch in batches for run in runs(batch)):
             found = [model.sentences(t) if any_ else [] for t, any_ in zip(texts, model.mentions(texts), strict=True)]
-            yield pd.DataFrame({
-                "score": [_noisy_or([s for *_, s in f]) for f in found],
-                "offences": [[{"start": a, "end": b, "score": s} for a, b, s in f if s >= 0.5] for f in found]})
+            scores = [_noisy_or([s for *_, s in f]) for f in found]
+            offences = [[{"start": a, "end": b, "score": s} for a, b, s in f if s >= 0.5] for f in found]
+            yield pa.StructArray.from_arrays(
+                [pa.array(scores, pa.float64()), pa.array(offences, pa.list_(offence))], names=["score", "offences"])
 
-    rated = F.pandas_udf(rate, "score double, offences array<struct<start: int, end: int, score: double>>")
+    rated = F.arrow_udf(rate, "score double, offences array<struct<start: int, end: int, score: double>>")
     return docs.withColumn("_rated", rated(F.col("text"))).drop("score", "predicted", "offences").select(
         "*", "_rated.score", (F.col("_rated.score") >= threshold).cast("int").alias("predicted"),
         "_rated.offences").drop("_rated")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -362,3 +363,16 @@ def test_large_batches_are_packed_in_turn():
     assert max(sum(len(t or "") for t in part) for _, part in parts) < 6_000_000
     assert [k for keys, _ in parts for k in keys] == list(range(10))
     assert [t for _, part in parts for t in part] == texts
+
+
+def test_only_a_run_of_texts_leaves_arrow_at_a_time():
+    texts = ["made-up text " * 40_000] * 24 + [None]  # 12 million characters
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(25)), "text": texts})
+    tracemalloc.start()
+    try:
+        chars = sum(len(t or "") for _, part in packing._in_runs(iter([batch])) for t in part)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert chars == 24 * 520_000
+    assert peak < 6_000_000, peak
