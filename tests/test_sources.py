@@ -7,6 +7,7 @@ import io
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagecraft.plans.sales import embedded_database_url
 from stagecraft.sources import files, jdbc, tables
@@ -36,6 +37,28 @@ def test_csv_overwrite_replaces_the_folder(spark):
     assert len([n for n in files.list_files(spark, folder) if n.startswith("part-")]) == 2
 
 
+def test_csv_write_computes_shuffled_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(i):
+        computed.add(1)
+        return i
+
+    df = spark.range(100).select(F.udf(seen, "bigint")("id").alias("i")).repartition(3)
+    folder = new_folder(spark, "t_csv_once")
+    files.write_csv(df, folder)
+    assert files.read_csv(spark, folder, "i bigint").count() == 100
+    assert computed.value == 100
+
+
+def test_csv_write_of_no_rows_leaves_a_readable_folder(spark):
+    folder = new_folder(spark, "t_csv_none")
+    for i, df in enumerate([spark.createDataFrame([], "a string"), spark.range(9).where("id > 9").repartition(3)]):
+        files.write_csv(df, f"{folder}/{i}")
+        assert len([n for n in files.list_files(spark, f"{folder}/{i}") if n.startswith("part-")]) == 1
+        assert files.read_csv(spark, f"{folder}/{i}", infer=False).columns == df.columns
+
+
 def test_csv_round_trip_keeps_microseconds(spark):
     rows = [(dt.datetime(2024, 1, 2, 13, 5, 10, 123456), 1), (dt.datetime(2024, 1, 2, 13, 5, 10), 2),
             (None, 3)]
