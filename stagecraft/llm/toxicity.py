Toxicity: look closer only at words that open like a known one (op7_toxic_documents, pipeline)

Symptom: Finding toxic words took most of the Python time, though few texts hold any.
Evidence: For every word of every sentence a set with the word and its beginnings was built and looked up. In a profile this was half of the time.
Fix: A word's first four letters are looked up first. Only words that open like a known word or beginning are taken apart; the scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 679 -> 539 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 44 -> 44 MB; at 6 GB of input CPU 3202 -> 2498 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.15 GB, longest task 77 -> 54 s, peak JVM execution memory of a task 37 -> 37 MB; with hot keys, at 0.6 GB of input CPU 367 -> 349 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -8,8 +8,9 @@ explains the documents' labels. Its sentence scores then say where the offence i
 from __future__ import annotations
 
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -42,8 +43,14 @@ def _features(word: str) -> set[str]:
     return {f"{word} ", *(word[:n] for n in _STEMS if len(word) >= n)}
 
 
-def _sentence_features(sentence: str, known: Container[str]) -> set[str]:
-    return {f for w in _WORD.findall(sentence.lower()) for f in _features(w) if f in known}
+def _openings(known: Iterable[str]) -> set[str]:
+    """The first letters of known words and beginnings. A word that opens otherwise holds none of them."""
+    return {f[:_STEMS[0]] for f in known}
+
+
+def _sentence_features(sentence: str, known: Container[str], openings: set[str]) -> set[str]:
+    return {f for w in _WORD.findall(sentence.lower()) if f"{w} "[:_STEMS[0]] in openings
+            for f in _features(w) if f in known}
 
 
 @dataclass(frozen=True)
@@ -53,6 +60,10 @@ class ToxicityModel:
     weights: dict[str, float]
     bias: float
 
+    @cached_property
+    def openings(self) -> set[str]:
+        return _openings(self.weights)
+
     def mentions(self, texts: list[str | None]) -> np.ndarray:
         """Whether each text holds any word with a weight; each distinct word is tried once."""
         numbered, ends = [], []
@@ -63,7 +74,7 @@ class ToxicityModel:
         if not numbered:
             return np.empty(0, bool)
         numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
-        hit = np.array([bool(_sentence_features(w, self.weights)) for w in numbered[0].dictionary.to_pylist()], bool)
+        hit = np.array([bool(_sentence_features(w, self.weights, self.openings)) for w in numbered[0].dictionary.to_pylist()], bool)
         found = []
         for part, at in zip(numbered, ends, strict=True):
             hits = np.concatenate([[0], np.cumsum(hit[part.indices.to_numpy()])])
@@ -75,7 +86,7 @@ class ToxicityModel:
         found, start = [], 0
         text = text or ""
         for end in [m.end() for m in _SENTENCE.finditer(text)] + [len(text)]:
-            held = _sentence_features(text[start:end], self.weights)
+            held = _sentence_features(text[start:end], self.weights, self.openings)
             if held:
                 total = self.bias + sum(self.weights[f] for f in sorted(held))
                 found.append((start, end, float(1 / (1 + np.exp(-total)))))
@@ -125,10 +136,11 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = counts.where("word <> ''").where(n >= MIN_DOCS).select("word", z.alias("z")).where(F.col("z") >= _MIN_Z)
     vocabulary = sorted(r.word for r in chosen.orderBy(F.desc("z"), "word").limit(VOCABULARY).collect())
     place = {w: i for i, w in enumerate(vocabulary)}
+    openings = _openings(place)
 
     def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches):
-            found = [[sorted(place[f] for f in _sentence_features(s, place)) for s in _SENTENCE.split(text or "")]
+            found = [[sorted(place[f] for f in _sentence_features(s, place, openings)) for s in _SENTENCE.split(text or "")]
                      for text in run["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "toxic": pa.array([int(label == 1) for label in run["toxic"].to_pylist()], pa.int32()),

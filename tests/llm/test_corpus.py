@@ -316,6 +316,19 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert kept.where("text LIKE 'word0%'").count() == 1
 
 
+def test_only_words_that_open_like_known_ones_are_looked_at(monkeypatch):
+    looked_at, features = [], toxicity._features
+    monkeypatch.setattr(toxicity, "_features", lambda word: looked_at.append(word) or features(word))
+    # Made-up insults: two short whole words and two beginnings.
+    model = toxicity.ToxicityModel({"ab ": 3.0, "bah ": 3.0, "vile": 3.0, "ärger": 3.0}, 0.0)
+    text = "Ab abc sun. BAH! Bahn, vil 4vilest_one\nÄrgert ärge tree? A."
+    assert [text[start:end].strip(" .!?,\n") for start, end, _ in model.sentences(text)] == [
+        "Ab abc sun", "BAH", "Bahn, vil 4vilest_one", "Ärgert ärge tree"]
+    assert looked_at == ["ab", "bah", "vilest", "ärgert", "ärge"]
+    assert model.mentions([text, "abc bahn vil ärge", "", None]).tolist() == [True, False, False, False]
+    assert toxicity.ToxicityModel({}, 0.0).sentences(text) == []
+
+
 def test_new_columns_replace_those_of_the_same_name(spark):
     docs = spark.createDataFrame([(1, "some words", 0, 0, 0)], "doc_id bigint, text string, score int, shard int, ids int")
     model = toxicity.ToxicityModel({"words": -1.0}, -3.0)
