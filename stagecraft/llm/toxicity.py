Toxicity: count the words of the labelled sample once (op7_toxic_documents, pipeline)

Symptom: Learning toxic words split and counted the sample's texts twice.
Evidence: The number of toxic and clean texts and the choice of words each ran the whole count, 58 and 46 task seconds over 51,282 documents.
Fix: The counts are saved once, without words too rare to be chosen, and both steps read them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 679 -> 539 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 44 -> 44 MB; at 6 GB of input CPU 3202 -> 2498 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.15 GB, longest task 77 -> 54 s, peak JVM execution memory of a task 37 -> 37 MB; with hot keys, at 0.6 GB of input CPU 367 -> 349 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .batches import BATCH_CHARS, runs, text_runs
+from .tables import saved
 
 #: Labelled documents used for fitting, at most.
 SAMPLE_DOCS = 20_000
@@ -125,15 +126,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             for counts in _word_counts(run["toxic"].to_pylist(), run["text"].to_pylist()):
                 yield pa.RecordBatch.from_pandas(counts, preserve_index=False)
 
-    counts = sample.mapInArrow(words, "word string, clean bigint, toxic bigint").groupBy("word").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    n = F.col("toxic") + F.col("clean")
+    counts = saved(sample.mapInArrow(words, "word string, clean bigint, toxic bigint").groupBy("word").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where((F.col("word") == "") | (n >= MIN_DOCS)), "words")
     totals = counts.where("word = ''").first()
     if totals is None or not totals.clean or not totals.toxic:
         return ToxicityModel({}, 0.0)
     share = totals.toxic / (totals.toxic + totals.clean)
-    n = F.col("toxic") + F.col("clean")
     z = (F.col("toxic") - n * share) / F.sqrt(n * share * (1 - share))
-    chosen = counts.where("word <> ''").where(n >= MIN_DOCS).select("word", z.alias("z")).where(F.col("z") >= _MIN_Z)
+    chosen = counts.where("word <> ''").select("word", z.alias("z")).where(F.col("z") >= _MIN_Z)
     vocabulary = sorted(r.word for r in chosen.orderBy(F.desc("z"), "word").limit(VOCABULARY).collect())
     place = {w: i for i, w in enumerate(vocabulary)}
     openings = _openings(place)

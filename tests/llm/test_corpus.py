@@ -329,6 +329,22 @@ def test_only_words_that_open_like_known_ones_are_looked_at(monkeypatch):
     assert toxicity.ToxicityModel({}, 0.0).sentences(text) == []
 
 
+def test_words_are_counted_once_to_learn_toxicity(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        read.add(1)
+        return text
+
+    # Made-up texts; every fourth holds an insult.
+    rows = [(i, "sun tree vileword" if i % 4 == 0 else "sun tree", int(i % 4 == 0)) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    texts = docs.select("doc_id", F.udf(seen)("text").alias("text"))
+    model = toxicity.learn(texts, docs.select("doc_id", "toxic"))
+    assert "vileword " in model.weights and "sun " not in model.weights
+    assert read.value == 200  # once to count words, once to find them in sentences
+
+
 def test_new_columns_replace_those_of_the_same_name(spark):
     docs = spark.createDataFrame([(1, "some words", 0, 0, 0)], "doc_id bigint, text string, score int, shard int, ids int")
     model = toxicity.ToxicityModel({"words": -1.0}, -3.0)
